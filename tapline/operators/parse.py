@@ -63,7 +63,7 @@ def _arrow_type(t: T.DataType) -> pa.DataType:
     if isinstance(t, T.BooleanType):
         return pa.bool_()
     if isinstance(t, T.ArrayType):
-        return pa.large_list(_arrow_type(t.elementType))
+        return pa.list_(_arrow_type(t.elementType))
     if isinstance(t, T.StructType):
         return pa.struct([pa.field(f.name, _arrow_type(f.dataType)) for f in t.fields])
     raise TypeError(t)
@@ -85,12 +85,8 @@ def _to_arrow(values: list, t: T.DataType) -> pa.Array:
                 flat.extend(v)
             offsets.append(len(flat))
         child = _to_arrow(flat, t.elementType)
-        arr = pa.LargeListArray.from_arrays(pa.array(offsets, type=pa.int64()), child)
-        if not all(valid):
-            mask = pa.array([not x for x in valid], type=pa.bool_())
-            arr = pa.LargeListArray.from_arrays(
-                pa.array(offsets, type=pa.int64()), child, mask=mask)
-        return arr
+        mask = None if all(valid) else pa.array([not x for x in valid], type=pa.bool_())
+        return pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), child, mask=mask)
     return pa.array(values, type=at)
 
 
