@@ -27,7 +27,7 @@ def forum_date(c: ColumnOrName) -> Column:
     accepted; an impossible day (``Feb 30``) gives null.
     """
     head = F.regexp_extract(_col(c), _DATE_RE, 1)
-    return F.try_to_date(F.nullif(head, F.lit("")), F.lit("MMM d, yyyy"))
+    return F.try_to_date(F.nullif(head, F.lit("")), "MMM d, yyyy")
 
 
 def forum_time(c: ColumnOrName) -> Column:

@@ -127,10 +127,13 @@ class PostReader(_Reader):
     All text has entities decoded.  See ``POST_FIELDS`` for the result.
     """
 
+    track = True
+
     def __init__(self, text: str):
         super().__init__(text)
-        self.track = "LbTrigger" in text
         self.author_href = self.author_name = None
+        self.drop: list[str] = []
+        self.location_link: tuple | None = None
         self._author_done = self._body_seen = False
         self.panel: list[str] = []
         self.number_text = self.time_abbr = self.time_title = None
@@ -190,6 +193,12 @@ class PostReader(_Reader):
             if "LbTrigger" in cls and self.inside("content"):
                 m.add("thumb")
                 self._thumb_img = []
+            if (a.get("itemprop") == "address" and self.inside("info")
+                    and self.location_link is None):
+                m.add("loc")
+                self._buf["loc"] = []
+        if _is_card_clutter(tag, a, cls):
+            m.add("drop")
         return m
 
     def on_start(self, tag, a, raw):
@@ -241,6 +250,10 @@ class PostReader(_Reader):
     def on_end(self, tag, a, marks, start, end):
         if not marks:
             return
+        if "drop" in marks:
+            self.drop.append(self.text[start:end])
+        if "loc" in marks:
+            self.location_link = (self.text[start:end], "".join(self._buf.pop("loc", [])))
         if "author" in marks:
             self.author_name = "".join(self._buf.pop("author", []))
         if "dd" in marks:
@@ -258,7 +271,7 @@ class PostReader(_Reader):
             self.out[-1].append("\n" + block + "\n" if block else "\n")
 
     def handle_data(self, data):
-        for key in ("author", "dd", "postnum", "abbr"):
+        for key in ("author", "dd", "postnum", "abbr", "loc"):
             if key in self._buf and self.inside(key):
                 self._buf[key].append(data)
         if self.inside("body"):
@@ -275,12 +288,26 @@ class PostReader(_Reader):
         return (self.author_href, self.author_name, self.panel, self.number_text,
                 self.time_abbr, self.time_title, "".join(self.own).strip(),
                 "".join(self.out[0]).strip(), self.images, self.embeds,
-                self.mentions, self.quote_links, self.thumbs)
+                self.mentions, self.quote_links, self.thumbs, self.drop,
+                self.location_link)
 
 
 POST_FIELDS = ("author_href", "author_name", "panel", "number_text", "time_abbr",
                "time_title", "own_text", "quoted_text", "images", "embeds",
-               "mentions", "quote_links", "thumbs")
+               "mentions", "quote_links", "thumbs", "drop", "location_link")
+
+
+def _is_card_clutter(tag: str, a: dict, cls: set) -> bool:
+    """Parts of a post that a digest card leaves out: the likes bar, the
+    member title, the avatar, the metadata bar, "new" marks and blobs of
+    media that were inlined as links."""
+    if tag == "div":
+        ident = a.get("id") or ""
+        return (ident.startswith("likes-post-") or ident in ("pic_blob", "media_blob")
+                or "avatarHolder" in cls or "messageMeta" in cls)
+    if tag in ("em", "h3"):
+        return "userTitle" in cls
+    return tag == "strong" and "newIndicator" in cls
 
 
 def read_post(html: str | None):
@@ -301,6 +328,9 @@ def read_post(html: str | None):
     * mentions: ``data-user`` values of content ``a.username`` links.
     * quote_links: ``(start_tag, href)`` of ``a.AttributionLink``.
     * thumbs: ``(element_source, href, img_src)`` of ``a.LbTrigger``.
+    * drop: sources of the elements a digest card leaves out.
+    * location_link: ``(element_source, text)`` of the author's location
+      link, or None.
     """
     if html is None:
         return None
@@ -320,6 +350,9 @@ class PageReader(_Reader):
         self.starter_href = self.starter_name = None
         self.start_abbr = self.start_title = None
         self.has_list = self.has_title = False
+        self.notices: list[str] = []
+        self.chrome: list[str] = []
+        self.list_span: tuple | None = None
         self.posts: list[tuple] = []
         self._list_at: int | None = None
         self._buf: dict[str, list[str]] = {}
@@ -332,9 +365,16 @@ class PageReader(_Reader):
                 and self._post_number is None):
             m.add("pnum")
             self._buf["pnum"] = []
+        if tag == "div" and {"PanelScroller", "Notices"} <= cls:
+            m.add("notice")
+        if ((tag == "header") or (tag == "div" and a.get("id") == "loginBar")
+                or (tag == "div" and "quickReply" in cls)
+                or (tag == "a" and a.get("title") == "Open quick navigation")):
+            m.add("chrome")
         if tag == "ol" and "messageList" in cls and not self.has_list:
             self.has_list = True
             self._list_at = len(self.stack) + 1
+            self._list_inner = self._pos() + len(self.get_starttag_text() or "")
             m.add("list")
         elif (tag == "li" and self._list_at == len(self.stack)
               and (a.get("id") or "").startswith("post-")):
@@ -372,6 +412,13 @@ class PageReader(_Reader):
             self._post_number = None
         if "list" in marks:
             self._list_at = None
+            close = self.text.rfind("</", 0, end)
+            inner_end = close if close >= self._list_inner else end
+            self.list_span = (self._list_inner, inner_end)
+        if "notice" in marks:
+            self.notices.append(self.text[start:end])
+        if "chrome" in marks:
+            self.chrome.append(self.text[start:end])
         for key in ("nav", "starter", "sabbr"):
             if key in marks:
                 val = "".join(self._buf.pop(key, []))
@@ -385,7 +432,8 @@ class PageReader(_Reader):
 
 
 PAGE_FIELDS = ("canonical", "nav", "starter_href", "starter_name", "start_abbr",
-               "start_title", "has_title", "has_list", "posts")
+               "start_title", "has_title", "has_list", "posts", "notices", "chrome",
+               "list_start", "list_end")
 
 
 def read_page(html: str | None):
@@ -394,12 +442,17 @@ def read_page(html: str | None):
     posts lists ``(id_text, element_source, number_text)`` for each ``li``
     whose id starts with ``post-`` and that sits directly in the first
     ``ol.messageList``; number_text is its first ``a.postNumber`` text.
+    notices and chrome are the sources of the notice panel and of the
+    header, login bar, quick reply and quick navigation; list_start and
+    list_end are the 0-based offsets of the message list's content.
     """
     if html is None:
         return None
     r = PageReader(html).run()
+    span = r.list_span or (None, None)
     return (r.canonical, r.nav, r.starter_href, r.starter_name, r.start_abbr,
-            r.start_title, r.has_title, r.has_list, r.posts)
+            r.start_title, r.has_title, r.has_list, r.posts, r.notices, r.chrome,
+            span[0], span[1])
 
 
 # --------------------------------------------------------------------------

@@ -274,19 +274,6 @@ def resolve_threads(requests: DataFrame, threads: DataFrame, pages: DataFrame) -
     return out.unionByName(unmatched.withColumn("base_url", F.lit(None).cast("string")))
 
 
-RESOLVE_THREADS_SQL = """
-WITH m AS (SELECT DISTINCT r.request, t.name FROM requests r JOIN forum_threads t
-           ON lower(t.name) = lower(r.request) OR t.url = r.request),
-s AS (SELECT name, min(url) AS page_url FROM thread_pages
-      WHERE number >= 1 AND html IS NOT NULL GROUP BY 1),
-c AS (SELECT name, min(url) AS cat_url FROM forum_threads GROUP BY 1)
-SELECT m.request, m.name, coalesce(s.page_url, c.cat_url) AS base_url
-FROM m LEFT JOIN s ON s.name = m.name LEFT JOIN c ON c.name = m.name
-UNION ALL
-SELECT DISTINCT request, NULL, NULL FROM requests WHERE request NOT IN (SELECT request FROM m)
-"""
-
-
 def register_threads(threads: DataFrame, pages: DataFrame) -> DataFrame:
     """Add threads seen on stored first pages to the catalog as ongoing.
 

@@ -81,14 +81,14 @@ GUESS_LEDGER_SQL = """
 WITH own AS (
   SELECT id, username, timestamp, thread_page, thread_name,
          array_to_string(list_filter(string_split(text, chr(10)),
-                         l -> NOT starts_with(l, '> ') AND NOT starts_with(l, '[')), chr(10)) AS t
+                         lambda l: NOT starts_with(l, '> ') AND NOT starts_with(l, '[')), chr(10)) AS t
   FROM forum_posts WHERE text IS NOT NULL),
 tok AS (
   SELECT o.*, list_filter(regexp_split_to_array(t, '[\\s\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+'),
-                          x -> regexp_full_match(x, '\\+?[0-9]+')) AS d FROM own o),
+                          lambda x: regexp_full_match(x, '\\+?[0-9]+')) AS d FROM own o),
 num AS (
-  SELECT tok.*, list_filter(list_transform(d, x -> CASE WHEN length(ltrim(ltrim(x, '+'), '0')) BETWEEN 1 AND 4
-                 THEN CAST(ltrim(ltrim(x, '+'), '0') AS INTEGER) END), v -> v BETWEEN 1 AND 1000) AS g
+  SELECT tok.*, list_filter(list_transform(d, lambda x: CASE WHEN length(ltrim(ltrim(x, '+'), '0')) BETWEEN 1 AND 4
+                 THEN CAST(ltrim(ltrim(x, '+'), '0') AS INTEGER) END), lambda v: v BETWEEN 1 AND 1000) AS g
   FROM tok)
 SELECT g[i] AS guess, username, timestamp, id AS post_id, thread_page, '#' || CAST(i AS VARCHAR) AS "order",
        thread_name

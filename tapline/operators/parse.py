@@ -42,6 +42,8 @@ POST_TYPE = _st(
     ("mentions", _arr(_S)),
     ("quote_links", _arr(_st(("tag", _S), ("href", _S)))),
     ("thumbs", _arr(_st(("source", _S), ("href", _S), ("img_src", _S)))),
+    ("drop", _arr(_S)),
+    ("location_link", _st(("source", _S), ("text", _S))),
 )
 
 PAGE_TYPE = _st(
@@ -49,6 +51,8 @@ PAGE_TYPE = _st(
     ("start_abbr", _S), ("start_title", _S), ("has_title", T.BooleanType()),
     ("has_list", T.BooleanType()),
     ("posts", _arr(_st(("id_text", _S), ("html", _S), ("number_text", _S)))),
+    ("notices", _arr(_S)), ("chrome", _arr(_S)),
+    ("list_start", T.IntegerType()), ("list_end", T.IntegerType()),
 )
 
 LIKES_TYPE = _arr(_st(("member_href", _S), ("time_text", _S)))
@@ -62,6 +66,8 @@ def _arrow_type(t: T.DataType) -> pa.DataType:
         return pa.large_string()
     if isinstance(t, T.BooleanType):
         return pa.bool_()
+    if isinstance(t, T.IntegerType):
+        return pa.int32()
     if isinstance(t, T.ArrayType):
         return pa.list_(_arrow_type(t.elementType))
     if isinstance(t, T.StructType):
