@@ -215,7 +215,7 @@ def thread_digest_job(spark: SparkSession, root: str, path: str | None = None) -
     digests = D.build_digests(sel, cards, W.build_page_shells(s.thread_pages))
     out = path or new_run_dir(spark, "thread_digest_job")
     D.write_digests(digests, out)
-    return (spark.read.option("wholetext", True).text(out)
+    return (spark.read.text(out, wholetext=True)
             .select("thread_name", "selection", "part", F.col("value").alias("html")))
 
 
@@ -224,5 +224,5 @@ def write_digests(spark: SparkSession, root: str, path: str | None = None) -> Da
     digests = build_digests(spark, root)
     out = path or new_run_dir(spark, "write_digests")
     D.write_digests(digests, out)
-    return (spark.read.option("wholetext", True).text(out)
+    return (spark.read.text(out, wholetext=True)
             .select("thread_name", "selection", "part", F.length("value").alias("chars")))
