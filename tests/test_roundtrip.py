@@ -12,7 +12,8 @@ from tapline.sources.tables import Store
 def test_page_split_reproduces_post_html(spark, data_dir):
     s = Store(spark, f"{data_dir}/sf0.01")
     split = X.page_posts(I.newest_snapshots(s.thread_pages), keep=["name"])
-    j = split.join(s.post_html, split["post_id"] == s.post_html["id"])
+    stored = s.post_html
+    j = split.join(stored, split["post_id"] == stored["id"])
     assert j.count() > 0
     assert j.where(F.col("post_html") != F.col("html")).count() == 0
 
