@@ -15,11 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_likes(likes: DataFrame) -> DataFrame:
-    """A like is a (post, user) pair; stored copies of a pair count once."""
-    return likes.select("post_id", "user_id").dropDuplicates(["post_id", "user_id"])
-
-
 def int_percent(num: Column, den: Column) -> Column:
     """``num * 100`` divided by ``den``, truncated toward zero; 0 if ``den``
     is 0.  Negative results stay negative."""
@@ -28,10 +23,75 @@ def int_percent(num: Column, den: Column) -> Column:
 
 
 def liked_posts(posts: DataFrame, likes: DataFrame) -> DataFrame:
-    """Each distinct like with the liked post's thread, author and gif flag."""
-    p = posts.select(F.col("id").alias("post_id"), "thread_name",
-                     F.col("user_id").alias("author"), (F.col("gifs") > 0).alias("gif"))
-    return distinct_likes(likes).withColumnRenamed("user_id", "liker").join(p, "post_id")
+    """Each distinct like with the liked post's thread, author and gif flag.
+
+    Copies of a (post, liker) pair are dropped after the join: the join
+    already clusters rows by post id, so the de-duplication needs no shuffle
+    of its own.
+    """
+    p = posts.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("post_id"), "thread_name",
+        F.col("user_id").alias("author"), (F.col("gifs") > 0).alias("gif"))
+    l = likes.where(F.col("post_id").isNotNull()).select(
+        "post_id", F.col("user_id").alias("liker"))
+    return l.join(p, "post_id").dropDuplicates(["post_id", "liker"])
+
+
+def like_roles(posts: DataFrame, likes: DataFrame) -> DataFrame:
+    """Per thread and user: likes received, those on gif posts, likes given.
+
+    Each like yields two rows, one for the post's author and one for the
+    liker, so a single aggregation (partial on the map side, then one
+    shuffle of per-partition sums) produces all three counts from one scan
+    and one join of the likes.
+    """
+    role = "r"
+    lp = liked_posts(posts, likes)
+    rows = lp.select("thread_name", F.explode(F.array(
+        F.struct(F.col("author").alias("user_id"), F.lit(1).alias("rec"),
+                 F.col("gif").cast("int").alias("grec"), F.lit(0).alias("given")),
+        F.struct(F.col("liker").alias("user_id"), F.lit(0).alias("rec"),
+                 F.lit(0).alias("grec"), F.lit(1).alias("given")))).alias(role))
+    return (rows.where(F.col(f"{role}.user_id").isNotNull())
+            .groupBy("thread_name", F.col(f"{role}.user_id").alias("user_id"))
+            .agg(F.sum(f"{role}.rec").cast("bigint").alias("likes_rec"),
+                 F.sum(f"{role}.grec").cast("bigint").alias("likes_from_gifs"),
+                 F.sum(f"{role}.given").cast("bigint").alias("likes_given")))
+
+
+def liked_per_thread(posts: DataFrame, likes: DataFrame) -> DataFrame:
+    """Number of distinct posts of each thread with at least one like.
+
+    A semi join against the liked post ids (de-duplicated map-side before
+    the shuffle) keeps each post once, then one row per thread remains.
+    """
+    ids = likes.where(F.col("post_id").isNotNull()).select(F.col("post_id").alias("id")).distinct()
+    return (posts.select("id", "thread_name").join(ids, "id", "left_semi")
+            .groupBy("thread_name").agg(F.count(F.lit(1)).alias("liked")))
+
+
+def post_activity(posts: DataFrame) -> DataFrame:
+    """Per thread and known author: posts, media sums, distinct pages, last
+    post time and the name on the highest-id post.
+
+    Two grouping levels, page then user, count distinct pages without the
+    row expansion a distinct aggregate would add; both levels aggregate
+    partially before shuffling, so a prolific author is reduced per task.
+    """
+    per_page = (posts.where(F.col("user_id").isNotNull())
+                .groupBy("thread_name", "user_id", "thread_page")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum("gifs").alias("gifs"),
+                     F.sum("pics").alias("pics"), F.sum("other_media").alias("media"),
+                     F.max("timestamp").alias("last_ts"),
+                     F.max(F.struct("id", "username")).alias("top")))
+    return (per_page.groupBy("thread_name", "user_id")
+            .agg(F.sum("n").cast("bigint").alias("post_count"),
+                 F.sum("gifs").cast("bigint").alias("gifs"),
+                 F.sum("pics").cast("bigint").alias("pics"),
+                 F.sum("media").cast("bigint").alias("media"),
+                 F.count("thread_page").cast("bigint").alias("pages"),
+                 F.max("last_ts").alias("last_ts"),
+                 F.max("top").getField("username").alias("post_name")))
 
 
 def participation_stats(users: DataFrame, posts: DataFrame, likes: DataFrame,
@@ -44,44 +104,32 @@ def participation_stats(users: DataFrame, posts: DataFrame, likes: DataFrame,
       posts); it may be negative or above 100.
     Both are 0 for a zero divisor.  Only users with a post in the thread
     appear; the name is the member name, else the name on their latest post.
+
+    Every input is reduced to one row per (thread, user) or per thread
+    before the joins, so the joins only meet small aggregated tables.
     """
-    lp = liked_posts(posts, likes)
-    rec = (lp.groupBy("thread_name", F.col("author").alias("user_id"))
-           .agg(F.count(F.lit(1)).alias("likes_rec"),
-                F.count_if("gif").alias("likes_from_gifs")))
-    given = (lp.groupBy("thread_name", F.col("liker").alias("user_id"))
-             .agg(F.count(F.lit(1)).alias("likes_given")))
-    liked = lp.groupBy("thread_name").agg(F.count_distinct("post_id").alias("liked"))
-    act = (posts.where(F.col("user_id").isNotNull())
-           .groupBy("thread_name", "user_id")
-           .agg(F.count_distinct("id").alias("post_count"),
-                F.sum("gifs").alias("gifs"), F.sum("pics").alias("pics"),
-                F.sum("other_media").alias("media"),
-                F.count_distinct("thread_page").alias("pages"),
-                F.max("timestamp").alias("last_ts"),
-                F.max_by("username", "id").alias("post_name")))
-    names = users.groupBy(F.col("id").alias("user_id")).agg(F.max("username").alias("member_name"))
-    enrolled = (participants.select("thread_name", "user_id").distinct()
-                .withColumn("participant", F.lit(True)))
+    act = post_activity(posts)
+    likes_by_user = like_roles(posts, likes)
+    liked = liked_per_thread(posts, likes)
+    names = users.where(F.col("id").isNotNull()).select(
+        F.col("id").alias("user_id"), F.col("username").alias("member_name"))
+    # A (thread, user) pair is enrolled at most once, so this join keeps rows.
+    enrolled = participants.select("thread_name", "user_id", F.lit(True).alias("participant"))
     keys = ["thread_name", "user_id"]
-    j = (act.join(rec, keys, "left").join(given, keys, "left")
-         .join(liked, "thread_name", "left")
+    j = (act.join(likes_by_user, keys, "left").join(liked, "thread_name", "left")
          .join(names, "user_id", "left").join(enrolled, keys, "left"))
+
     def z(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
 
     likes_rec, from_gifs, likes_given = z("likes_rec"), z("likes_from_gifs"), z("likes_given")
-    post_count = F.col("post_count").cast("bigint")
     return j.select(
         "thread_name", "user_id",
         F.coalesce("member_name", "post_name").alias("username"),
         int_percent(from_gifs, likes_rec).alias("gif_like_pct"),
-        int_percent(likes_given, z("liked") - post_count).alias("like_rate_pct"),
+        int_percent(likes_given, z("liked") - F.col("post_count")).alias("like_rate_pct"),
         likes_given.alias("likes_given"), likes_rec.alias("likes_rec"),
-        from_gifs.alias("likes_from_gifs"), post_count.alias("post_count"),
-        F.col("gifs").cast("bigint").alias("gifs"), F.col("pics").cast("bigint").alias("pics"),
-        F.col("media").cast("bigint").alias("media"),
-        F.col("pages").cast("bigint").alias("pages"),
+        from_gifs.alias("likes_from_gifs"), "post_count", "gifs", "pics", "media", "pages",
         F.date_format("last_ts", "yyyy-MM-dd HH:mm").alias("last_post"),
         F.coalesce("participant", F.lit(False)).alias("participant"))
 
