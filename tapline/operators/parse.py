@@ -5,9 +5,9 @@ maps Arrow record batches through one reader of
 :mod:`tapline.functions.markup` with ``mapInArrow``: no shuffle, one pass per
 document, and the rows never leave their partition.  Callers select the
 columns they need first, because column pruning cannot see through the
-Python stage.  At scale, parse once and store the result
-(:func:`tapline.plans.store.parsed_posts_table`) rather than re-parsing
-for every report.
+Python stage.  Jobs that use a parse result more than once write it to
+their keyed store first (see :func:`tapline.plans.jobs.parse_threads_batch`
+and :mod:`tapline.streaming.ingest`) rather than parsing again per use.
 """
 
 from __future__ import annotations

@@ -160,7 +160,9 @@ def parse_threads_batch(spark: SparkSession, root: str, store: str | None = None
             .where(F.col("status").isin("new", "behind")).select("name", "start_page"))
     kept = I.newest_snapshots(pages).join(work, "name").where(
         F.col("number") >= F.col("start_page")).drop("start_page")
-    fresh = I.parse_snapshot_posts(kept)
+    # Parse once: the parsed posts feed three writes, and re-running the
+    # markup parse for each would triple the most expensive step.
+    fresh = ks.write("parsed", I.parse_snapshot_posts(kept), 1)
     ks.append("errors", I.bad_time_rows(fresh))
     win = I.winning_parsed(fresh)
     ks.write("post_html", s.post_html.join(win.select("id"), "id", "left_anti").unionByName(
