@@ -12,19 +12,34 @@ merge, so iterating batches never grows the plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMITS = T.StructType([T.StructField("table", T.StringType(), False),
                          T.StructField("version", T.LongType(), False)])
 
+_BUCKET_COMMITS = T.StructType([T.StructField("table", T.StringType(), False),
+                                T.StructField("bucket", T.IntegerType(), False),
+                                T.StructField("version", T.LongType(), False)])
+
+# Partition column of bucketed tables.
+BUCKET = "bucket"
+
+
+def bucket_of(col: str, buckets: int) -> Column:
+    """The bucket (0 .. buckets-1) of a key column: a stable hash, so a key
+    always lands in the same bucket."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
 
 class KeyedStore:
     """A folder of versioned tables on shared storage."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        # Bucket versions per as_of, read once and kept in step with writes.
+        self._buckets: dict[int | None, dict[tuple[str, int], int]] = {}
 
     def path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v={version:012d}"
@@ -65,6 +80,74 @@ class KeyedStore:
          .write.mode("append").parquet(f"{self.root}/_commits"))
         return self.spark.read.schema(df.schema).parquet(self.path(table, version))
 
+    # -- bucketed tables ---------------------------------------------------
+    # A bucketed table is split by ``bucket_of(key)`` into a fixed number of
+    # buckets, each with its own version.  A batch that touches a few keys
+    # writes new versions of their buckets only, so the cost of a merge
+    # follows the batch, not the table.  The bucket count is fixed when the
+    # table is created, which bounds the commit rows read per table.
+
+    def write_buckets(self, table: str, df: DataFrame, version: int,
+                      buckets: list[int]) -> None:
+        """Write ``df`` — whose ``bucket`` column holds only values in
+        ``buckets`` — as ``version`` of those buckets and commit them.
+        A bucket left with no rows is committed empty."""
+        (df.write.mode("overwrite").partitionBy(BUCKET)
+         .parquet(self.path(table, version)))
+        rows = [(table, int(b), int(version)) for b in buckets]
+        if rows:
+            (self.spark.createDataFrame(rows, _BUCKET_COMMITS)
+             .write.mode("append").parquet(f"{self.root}/_bucket_commits"))
+        for as_of, known in self._buckets.items():
+            if as_of is None or as_of >= version:
+                for b in buckets:
+                    key = (table, int(b))
+                    known[key] = max(known.get(key, version), version)
+
+    def refresh(self) -> None:
+        """Forget the bucket versions read so far (call when another writer
+        may have committed since)."""
+        self._buckets.clear()
+
+    def bucket_versions(self, table: str, as_of: int | None = None,
+                        buckets: list[int] | None = None) -> dict[int, int]:
+        """Latest committed version of each bucket of ``table``, at most
+        ``as_of``; one entry per bucket, so the result is bounded by the
+        table's bucket count."""
+        if as_of not in self._buckets:
+            try:
+                c = self.spark.read.schema(_BUCKET_COMMITS).parquet(
+                    f"{self.root}/_bucket_commits")
+                if as_of is not None:
+                    c = c.where(F.col("version") <= as_of)
+                latest = c.groupBy("table", "bucket").agg(F.max("version")).collect()
+            except Exception:
+                latest = []
+            self._buckets[as_of] = {(r[0], r[1]): r[2] for r in latest}
+        wanted = None if buckets is None else {int(b) for b in buckets}
+        return {b: v for (t, b), v in self._buckets[as_of].items()
+                if t == table and (wanted is None or b in wanted)}
+
+    def read_buckets(self, tables: list[str], schema: T.StructType, as_of: int | None = None,
+                     buckets: list[int] | None = None) -> DataFrame:
+        """Rows of the latest version of each bucket.  For each bucket the
+        first of ``tables`` with a commit for it is used, so a table of
+        changed buckets can be laid over a base table."""
+        chosen: dict[int, str] = {}
+        for t in tables:
+            for b, v in self.bucket_versions(t, as_of, buckets).items():
+                chosen.setdefault(b, self.path(t, v))
+        paths = [f"{p}/{BUCKET}={b}" for b, p in sorted(chosen.items())]
+        paths = [p for p in paths if self._exists(p)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to an append-only table such as the error log."""
         df.write.mode("append").parquet(f"{self.root}/{table}")
