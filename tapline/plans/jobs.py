@@ -132,6 +132,10 @@ def copy_tables(spark: SparkSession, root: str, target: str | None = None,
     return read_table(spark, dest, "thread_pages")
 
 
+# DuckDB SQL of the returned copy: the stored pages, row for row.
+COPY_TABLES_SQL = "SELECT * FROM thread_pages"
+
+
 def guess_ledger(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Contest guesses of every post, also written as a headerless CSV:
     guess, username, time, post id, page, #order."""

@@ -50,6 +50,13 @@ def scan_pages(pages: DataFrame) -> DataFrame:
             .distinct())
 
 
+# DuckDB SQL of the stored pages that can hold posts, each identical row once.
+SCAN_PAGES_SQL = """
+SELECT DISTINCT name, number, url, html, fetched_at FROM thread_pages
+WHERE number >= 1 AND html IS NOT NULL
+"""
+
+
 def latest_snapshots(pages: DataFrame) -> DataFrame:
     """One row per (name, number): the snapshot fetched last.
 
