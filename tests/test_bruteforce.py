@@ -159,6 +159,67 @@ def _norm(rows):
                    for r in rows), key=repr)
 
 
+def _localize(html: str, same_thread: set) -> str:
+    def fix(m):
+        tag = m.group(0)
+        if not re.search(r'class="[^"]*\bAttributionLink\b', tag):
+            return tag
+        h = re.search(r'href="goto/post\?id=(\d+)#post-(\d+)"', tag)
+        if not h or h.group(1) != h.group(2) or int(h.group(1)) not in same_thread:
+            return tag
+        return tag.replace(h.group(0), f'href="#{h.group(1)}"')
+    return re.sub(r"<a\b[^>]*>", fix, html)
+
+
+def expected_joined(root: str) -> dict[str, list[tuple]]:
+    """Rules that join the markup with other stored tables."""
+    html = pd.read_parquet(f"{root}/post_html.parquet")
+    posts = pd.read_parquet(f"{root}/forum_posts.parquet")
+    parts = pd.read_parquet(f"{root}/participants.parquet")
+    enrolled = set(zip(parts.thread_name, parts.user_id))
+    ids = {t: set(g.id) for t, g in html.groupby("thread_name")}
+    own, media, local = {}, [], []
+    for r in html[html.html.notna()].itertuples():
+        p = Post()
+        p.feed(r.html)
+        p.close()
+        own[r.id] = _utrim("".join(p.text))
+        gifs = sum(1 for _, g, q in p.imgs if g and not q)
+        pics = sum(1 for _, g, q in p.imgs if not g and not q)
+        other = 0
+        for src, prov, q in p.frames:
+            if q:
+                continue
+            prov = _provider(src, prov)
+            url = (src or "").replace("embed/", "watch?v=") if prov == "youtube" else src
+            if prov in ("imgur", "instagram"):
+                gifs, pics = (gifs + 1, pics) if (".gif" in url or "-gif." in url) \
+                    else (gifs, pics + 1)
+            else:
+                other += 1
+        media.append((r.id, gifs, pics, other))
+        local.append((r.id, _localize(r.html, ids.get(r.thread_name, set()))))
+    hints = []
+    for r in posts.itertuples():
+        text = own.get(r.id, "").lower()
+        ok = ("hint" in text or "target" in text) and not pd.isna(r.user_id) \
+            and (r.thread_name, r.user_id) in enrolled
+        hints.append((r.id, 1 if ok else 0))
+    return {"media_counts": media, "localize_quote_links": local, "flag_hints": hints}
+
+
+@pytest.mark.parametrize("store", ["sf0.01", "odd"])
+def test_joined_rules_match_plain_python(spark, data_dir, store):
+    from tapline.plans import jobs
+
+    root = f"{data_dir}/{store}"
+    want = expected_joined(root)
+    for name, fn in (("media_counts", XP.media_counts), ("flag_hints", jobs.flag_hints),
+                     ("localize_quote_links", XP.localize_quote_links)):
+        got = [tuple(r) for r in fn(spark, root).collect()]
+        assert _norm(got) == _norm(want[name]), name
+
+
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def case(request, data_dir):
     root = f"{data_dir}/{request.param}"
