@@ -81,10 +81,14 @@ def user_backfill(spark: SparkSession, root: str, store: str | None = None) -> D
     applied in order of their first post.
     """
     s = Store(spark, root)
+    ks = _store(spark, "user_backfill", store)
     fresh = I.parse_snapshot_posts(I.newest_snapshots(s.thread_pages))
-    sightings = X.distinct_authors(I.author_sightings(fresh)).where(F.col("id").isNotNull())
+    # Settling reads the sightings several times; write them once (one row
+    # per distinct user record) so the pages are parsed once.
+    sightings = ks.write("sightings", X.distinct_authors(I.author_sightings(fresh))
+                         .where(F.col("id").isNotNull()), 1)
     merged = M.merge_users(s.forum_users, M.settle_sightings(sightings))
-    return _store(spark, "user_backfill", store).write("forum_users", merged, 1)
+    return ks.write("forum_users", merged, 1)
 
 
 def add_participants(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
