@@ -56,26 +56,30 @@ def build_digests(selected: DataFrame, cards: DataFrame, shells: DataFrame) -> D
 
     ``selected`` has ``selection``, ``thread_name``, ``id``, ``thread_page``
     and an ``ord`` sort key; ``cards`` has ``id`` and ``card``; ``shells``
-    has ``name`` and ``html``.  Each part ends with a footer counting its
-    posts and those of the whole selection.
+    has ``name`` and ``html``.  Each part ends with a footer naming the
+    part and counting its posts.  Parts are built by one aggregation, so
+    the cards (and the markup parse behind them) are computed once.
     """
     s = (selected.join(cards, "id")
          .withColumn("part", ((F.coalesce("thread_page", F.lit(1)) - 1)
                               / F.lit(PAGES_PER_PART)).cast("int") + 1))
     parts = (s.groupBy("thread_name", "selection", "part")
              .agg(F.expr("listagg(card, '\n<br/>\n') WITHIN GROUP (ORDER BY ord)").alias("body"),
-                  F.count(F.lit(1)).alias("posts")))
-    totals = s.groupBy("thread_name", "selection").agg(F.count(F.lit(1)).alias("total"))
-    j = (parts.join(totals, ["thread_name", "selection"])
-         .join(shells.select(F.col("name").alias("thread_name"), F.col("html").alias("shell")),
-               "thread_name", "left"))
-    footer = F.concat(F.lit('\n<footer><div id="copyright">'), F.col("posts").cast("string"),
-                      F.lit(" posts in this part, "), F.col("total").cast("string"),
-                      F.lit(" in the selection</div></footer>\n"))
+                  F.count(F.lit(1)).alias("posts"),
+                  F.min("thread_page").alias("first_page"),
+                  F.max("thread_page").alias("last_page")))
+    j = parts.join(shells.select(F.col("name").alias("thread_name"), F.col("html").alias("shell")),
+                   "thread_name", "left")
+    pages = F.when(F.col("first_page").isNull(), F.lit("")).otherwise(F.concat(
+        F.lit(", pages "), F.col("first_page").cast("string"), F.lit(" to "),
+        F.col("last_page").cast("string")))
+    footer = F.concat(F.lit('\n<footer><div id="copyright">Part '), F.col("part").cast("string"),
+                      pages, F.lit(": "), F.col("posts").cast("string"),
+                      F.lit(" posts</div></footer>\n"))
     filled = F.concat(F.col("body"), footer)
     html = F.when(F.col("shell").isNotNull(), F.replace("shell", F.lit(SHELL_SLOT), filled)) \
         .otherwise(F.concat(F.lit("<html><body><ol>"), filled, F.lit("</ol></body></html>")))
-    return j.select("thread_name", "selection", "part", "posts", "total", html.alias("html"))
+    return j.select("thread_name", "selection", "part", "posts", html.alias("html"))
 
 
 def write_digests(digests: DataFrame, path: str) -> None:
