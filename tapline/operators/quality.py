@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapline.functions import columns as C
-from tapline.operators.extract import page_posts
 from tapline.operators.parse import parse_pages, parse_posts
 
 # Declared keys of the stored tables.
@@ -105,20 +104,26 @@ def quarantine_pages(pages: DataFrame) -> DataFrame:
     Snapshots with no html (``no_html``) or no message list (``no_posts``),
     and posts whose permalink time is missing or not a valid
     ``MMM d, yyyy at h:mm AM/PM`` (``bad_time``).  Page 0 is a template and
-    is not checked.
+    is not checked.  One scan and one parse of each page: page-level rows
+    and the page's posts travel together through an outer explode.
     """
-    snaps = pages.where(F.col("number") >= 1)
-    no_html = snaps.where(F.col("html").isNull()).select(
-        F.lit(None).cast("bigint").alias("post_id"), "url",
-        F.lit("no_html").alias("notes"), "fetched_at")
-    with_html = snaps.where(F.col("html").isNotNull())
-    parsed = parse_pages(with_html, keep=["url", "fetched_at"])
-    no_list = parsed.where(~F.col("pg.has_list")).select(
-        F.lit(None).cast("bigint").alias("post_id"), "url",
-        F.lit("no_posts").alias("notes"), "fetched_at")
-    posts = page_posts(with_html, keep=["url", "fetched_at"])
-    times = parse_posts(posts, html_col="post_html", keep=["url", "fetched_at", "post_id"])
-    raw = F.coalesce("p.time_abbr", "p.time_title")
-    bad = times.where(C.forum_time(raw).isNull()).select(
-        "post_id", "url", F.lit("bad_time").alias("notes"), "fetched_at")
-    return no_html.unionByName(no_list).unionByName(bad)
+    snaps = pages.where(F.col("number") >= 1).select("url", "fetched_at", "html")
+    parsed = parse_pages(snaps, keep=["url", "fetched_at"])
+    rows = parsed.select(
+        "url", "fetched_at", F.col("pg").isNull().alias("no_html"),
+        F.coalesce(F.col("pg.has_list"), F.lit(False)).alias("has_list"),
+        F.explode_outer("pg.posts").alias("e"))
+    rows = rows.select("url", "fetched_at", "no_html", "has_list",
+                       F.col("e.id_text").try_cast("bigint").alias("post_id"),
+                       F.col("e.html").alias("post_html"))
+    times = parse_posts(rows, html_col="post_html",
+                        keep=["url", "fetched_at", "no_html", "has_list", "post_id"])
+    bad_time = (F.col("p").isNotNull()
+                & C.forum_time(F.coalesce("p.time_abbr", "p.time_title")).isNull())
+    note = (F.when(F.col("no_html"), F.lit("no_html"))
+            .when(~F.col("has_list"), F.lit("no_posts"))
+            .when(bad_time, F.lit("bad_time")))
+    page_level = F.col("no_html") | ~F.col("has_list")
+    return (times.select(F.when(~page_level, F.col("post_id")).alias("post_id"), "url",
+                         note.alias("notes"), "fetched_at")
+            .where(F.col("notes").isNotNull()))
\ No newline at end of file

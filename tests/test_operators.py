@@ -177,3 +177,21 @@ def test_pair_partners(spark):
                                    ("T", 3, 5), ("T", 3, 6), ("T", 4, 1)], T.TEAMS)
     got = rows(M.pair_partners(parts, teams), "user_id", "partner_id", "partner", "list_order")
     assert got == [(1, 2, "n2", 2), (2, 1, "n1", 2), (3, 4, "n4", 1), (4, 3, "n3", 1)]
+
+
+def test_quarantine_pages(spark):
+    from tapline.operators import quality as Q
+
+    t = dt.datetime(2019, 1, 1)
+    good = page([post_li(1, 1), post_li(2, 2, time="Feb 30, 2018 at 1:00 PM"),
+                 post_li(3, 3, time="sometime")])
+    # made up for the test: an error page without a message list
+    error_page = "<html><body><div class='errorPanel'>Oops</div></body></html>"
+    pages = spark.createDataFrame([
+        ("R", 0, "u0", None, None, None, t), ("R", 1, "u1", good, 3, 3, t),
+        ("R", 2, "u2", None, None, None, t), ("R", 3, "u3", error_page, None, None, t),
+        ("R", 4, "u4", page([]), None, None, t)], T.PAGES)
+    got = sorted((tuple(r) for r in Q.quarantine_pages(pages)
+                  .select("post_id", "url", "notes").collect()), key=repr)
+    assert got == sorted([(None, "u2", "no_html"), (None, "u3", "no_posts"),
+                          (2, "u1", "bad_time"), (3, "u1", "bad_time")], key=repr)
