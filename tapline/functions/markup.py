@@ -235,7 +235,7 @@ class PostReader(_Reader):
             if "username" in cls and "data-user" in a:
                 self.mentions.append(a["data-user"])
             if "AttributionLink" in cls:
-                self.quote_links.append((raw, a.get("href")))
+                self.quote_links.append((raw, a.get("href"), self.counts.get("quote", 0)))
         elif tag == "br" and self.inside("body"):
             self.out[-1].append("\n")
 
@@ -326,7 +326,9 @@ def read_post(html: str | None):
       iframes; provider is ``data-s9e-mediaembed`` of the outermost of the
       two nearest wrapping spans, the inner span, or the iframe.
     * mentions: ``data-user`` values of content ``a.username`` links.
-    * quote_links: ``(start_tag, href)`` of ``a.AttributionLink``.
+    * quote_links: ``(start_tag, href, depth)`` of ``a.AttributionLink``;
+      depth is the number of quote blocks around the link (1 for a quote
+      of another post, 2 for a quote inside that quote, ...).
     * thumbs: ``(element_source, href, img_src)`` of ``a.LbTrigger``.
     * drop: sources of the elements a digest card leaves out.
     * location_link: ``(element_source, text)`` of the author's location

@@ -40,7 +40,7 @@ POST_TYPE = _st(
     ("embeds", _arr(_st(("src", _S), ("provider", _S), ("quoted", T.BooleanType()),
                         ("tag", _S)))),
     ("mentions", _arr(_S)),
-    ("quote_links", _arr(_st(("tag", _S), ("href", _S)))),
+    ("quote_links", _arr(_st(("tag", _S), ("href", _S), ("depth", T.IntegerType())))),
     ("thumbs", _arr(_st(("source", _S), ("href", _S), ("img_src", _S)))),
     ("drop", _arr(_S)),
     ("location_link", _st(("source", _S), ("text", _S))),

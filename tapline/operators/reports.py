@@ -289,3 +289,30 @@ def value_counts(df: DataFrame, col: str, out: str = "n") -> DataFrame:
 VALUE_COUNTS_SQL = """
 SELECT location, count(*) AS n FROM forum_users GROUP BY location ORDER BY location NULLS FIRST
 """
+
+
+def haul_latency(participants: DataFrame, posts: DataFrame, threads: DataFrame) -> DataFrame:
+    """Per participant who named a haul post: the round's start date, the
+    haul post's time and the days between them.
+
+    A haul post that is not stored gives no row; a round missing from the
+    catalog gives null start date and days.  Joins only: the participants
+    with a haul meet the posts on the post id and the catalog on the name.
+    """
+    hauls = participants.where(F.col("haul_id").isNotNull()).select(
+        "thread_name", "user_id", "haul_id")
+    p = posts.select(F.col("id").alias("haul_id"), F.col("timestamp").alias("haul_time"))
+    t = threads.select(F.col("name").alias("thread_name"), "start_date")
+    j = hauls.join(p, "haul_id").join(t, "thread_name", "left")
+    return j.select("thread_name", "user_id", "haul_id", "start_date", "haul_time",
+                    F.datediff(F.to_date("haul_time"), F.col("start_date")).alias("days_to_haul"))
+
+
+HAUL_LATENCY_SQL = """
+SELECT b.thread_name, b.user_id, b.haul_id, t.start_date, p.timestamp AS haul_time,
+       CAST(datediff('day', t.start_date, CAST(p.timestamp AS DATE)) AS INTEGER) AS days_to_haul
+FROM participants b
+JOIN forum_posts p ON p.id = b.haul_id
+LEFT JOIN forum_threads t ON t.name = b.thread_name
+WHERE b.haul_id IS NOT NULL
+"""

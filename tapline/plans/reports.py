@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapline.operators import quotes as QG
 from tapline.operators import reports as R
 from tapline.sources.tables import Store
 
@@ -40,3 +41,15 @@ def last_like(spark: SparkSession, root: str) -> DataFrame:
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Frequency of each member location, for inspection."""
     return R.value_counts(Store(spark, root).forum_users, "location")
+
+
+def haul_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Days from each round's start to each participant's haul post."""
+    s = Store(spark, root)
+    return R.haul_latency(s.participants, s.forum_posts, s.forum_threads)
+
+
+def quote_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Per thread, who quotes whom and how often."""
+    s = Store(spark, root)
+    return QG.quote_graph(s.forum_posts, s.post_html)

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from tapline.plans import extraction as XP
+from tapline.plans import reports as RP
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 WS = "[\\s\u0085   -     　]"
@@ -29,6 +30,7 @@ class Post(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.stack, self.text, self.imgs, self.frames = [], [], [], []
         self.body_depth, self.body_done = None, False
+        self.author, self.links = None, []
 
     def _in(self, pred):
         return any(pred(t, a) for t, a in self.stack)
@@ -54,6 +56,12 @@ class Post(HTMLParser):
                 if not prov and t == "span" and x.get("data-s9e-mediaembed"):
                     prov = x["data-s9e-mediaembed"]
             self.frames.append((a.get("src"), prov, quoted))
+        if tag == "a" and self.author is None and self._in(
+                lambda t, x: t == "h3" and "userText" in _cls(x)):
+            self.author = a.get("href")
+        if tag == "a" and "AttributionLink" in _cls(a):
+            depth = sum(1 for t, x in self.stack if t == "div" and "bbCodeQuote" in _cls(x))
+            self.links.append((a.get("href"), depth))
         if tag not in VOID:
             self.stack.append((tag, a))
 
@@ -205,7 +213,22 @@ def expected_joined(root: str) -> dict[str, list[tuple]]:
         ok = ("hint" in text or "target" in text) and not pd.isna(r.user_id) \
             and (r.thread_name, r.user_id) in enrolled
         hints.append((r.id, 1 if ok else 0))
-    return {"media_counts": media, "localize_quote_links": local, "flag_hints": hints}
+    authors = {r.id: r.user_id for r in posts.itertuples() if not pd.isna(r.user_id)}
+    graph: dict[tuple, int] = {}
+    for r in html[html.html.notna()].itertuples():
+        p = Post()
+        p.feed(r.html)
+        p.close()
+        who = re.search(r"members/(?:[^/]*\.)?(-?\d+)/?", p.author or "")
+        for href, depth in p.links:
+            m = re.fullmatch(r"goto/post\?id=(\d+)#post-(\d+)", href or "")
+            if depth != 1 or not who or not m or m.group(1) != m.group(2) \
+                    or int(m.group(1)) not in authors:
+                continue
+            key = (r.thread_name, int(who.group(1)), int(authors[int(m.group(1))]))
+            graph[key] = graph.get(key, 0) + 1
+    return {"media_counts": media, "localize_quote_links": local, "flag_hints": hints,
+            "quote_graph": [k + (v,) for k, v in graph.items()]}
 
 
 @pytest.mark.parametrize("store", ["sf0.01", "odd"])
@@ -215,7 +238,8 @@ def test_joined_rules_match_plain_python(spark, data_dir, store):
     root = f"{data_dir}/{store}"
     want = expected_joined(root)
     for name, fn in (("media_counts", XP.media_counts), ("flag_hints", jobs.flag_hints),
-                     ("localize_quote_links", XP.localize_quote_links)):
+                     ("localize_quote_links", XP.localize_quote_links),
+                     ("quote_graph", RP.quote_graph)):
         got = [tuple(r) for r in fn(spark, root).collect()]
         assert _norm(got) == _norm(want[name]), name
 

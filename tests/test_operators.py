@@ -195,3 +195,18 @@ def test_quarantine_pages(spark):
                   .select("post_id", "url", "notes").collect()), key=repr)
     assert got == sorted([(None, "u2", "no_html"), (None, "u3", "no_posts"),
                           (2, "u1", "bad_time"), (3, "u1", "bad_time")], key=repr)
+
+
+def test_quote_graph_counts_direct_quotes_only(spark):
+    from tapline.operators.quotes import quote_graph
+
+    nested = quote("bob", 2, quote("carol", 3, "inner") + "outer")
+    h = html_df(spark, [
+        (1, "T", post_li(1, 1, user_id=10, body=nested + " reply")),
+        (4, "T", post_li(4, 4, user_id=10, body=quote("bob", 2, "x") + quote("dan", 9, "y"))),
+        (5, "T", post_li(5, 5, user_id=12, body=quote("bob", 2, "z")))])
+    p = posts_df(spark, [(2, 11, "", 2, "T", 0, 0), (3, 13, "", 3, "T", 0, 0),
+                         (1, 10, "", 1, "T", 0, 0), (4, 10, "", 4, "T", 0, 0),
+                         (5, 12, "", 5, "T", 0, 0)])
+    assert rows(quote_graph(p, h), "thread_name", "user_id", "quoted_user_id", "quotes") == [
+        ("T", 10, 11, 2), ("T", 12, 11, 1)]
