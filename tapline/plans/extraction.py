@@ -121,3 +121,8 @@ def clean_pages(spark: SparkSession, root: str) -> DataFrame:
 def build_page_shells(spark: SparkSession, root: str) -> DataFrame:
     """One empty page shell per thread, for digests."""
     return W.build_page_shells(Store(spark, root).thread_pages)
+
+
+def extract_likes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per liker listed on each fetched like page."""
+    return X.extract_likes(Store(spark, root).like_pages)

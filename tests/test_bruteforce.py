@@ -258,3 +258,20 @@ def test_matches_plain_python(spark, case, name):
     root, want = case
     got = [tuple(r) for r in getattr(XP, name)(spark, root).collect()]
     assert _norm(got) == _norm(want[name])
+
+
+@pytest.mark.parametrize("store", ["sf0.01", "odd"])
+def test_extract_likes_matches_plain_python(spark, data_dir, store):
+    root = f"{data_dir}/{store}"
+    pages = pd.read_parquet(f"{root}/like_pages.parquet")
+    want = []
+    for r in pages.itertuples():
+        for item in re.split(r'<li class="[^"]*\bmemberListItem\b[^"]*">', r.html)[1:]:
+            who = re.search(r'href="members/(?:[^/"]*\.)?(-?\d+)/?"', item)
+            when = re.search(r'<div class="extra">(.*?)</div>', item, re.S)
+            raw = re.sub(r"<[^>]*>", "", when.group(1)) if when else None
+            want.append((r.post_id, int(who.group(1)) if who else None,
+                         _forum_time(H.unescape(raw) if raw else None),
+                         r.fetched_at.to_pydatetime()))
+    got = [tuple(x) for x in XP.extract_likes(spark, root).collect()]
+    assert _norm(got) == _norm(want)
