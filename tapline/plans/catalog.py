@@ -97,6 +97,22 @@ def plan_lookup_fetches(spark: SparkSession, root: str, base: str = FORUM_BASE)
     return K.plan_lookup_fetches(missing, s.participants, refresh, base)
 
 
+# DuckDB SQL of the lookup fetch plan at the default forum address.
+PLAN_LOOKUP_FETCHES_SQL = f"""
+WITH missing AS ({K.MISSING_USERS_SQL}),
+refresh AS ({K.LIKE_REFRESH_BATCH_SQL}),
+names AS (SELECT user_id, arg_max(username, thread_name) AS name FROM participants GROUP BY 1)
+SELECT 'profile' AS kind, m.user_id AS ref,
+       CASE WHEN n.name IS NOT NULL
+            THEN '{FORUM_BASE}members/' || replace(lower(n.name), ' ', '-') || '.'
+                 || CAST(m.user_id AS VARCHAR) || '/'
+            ELSE '{FORUM_BASE}members/' || CAST(m.user_id AS VARCHAR) || '/' END AS url
+FROM missing m LEFT JOIN names n USING (user_id)
+UNION ALL
+SELECT 'likes', id, '{FORUM_BASE}posts/' || CAST(id AS VARCHAR) || '/likes' FROM refresh
+"""
+
+
 def select_all_posts(spark: SparkSession, root: str) -> DataFrame:
     """Every stored post with its markup, for the all-posts digest."""
     s = Store(spark, root)
