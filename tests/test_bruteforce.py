@@ -275,3 +275,65 @@ def test_extract_likes_matches_plain_python(spark, data_dir, store):
                          r.fetched_at.to_pydatetime()))
     got = [tuple(x) for x in XP.extract_likes(spark, root).collect()]
     assert _norm(got) == _norm(want)
+
+
+def _date(s):
+    m = re.match(r"([A-Za-z]{3}) (\d{1,2}), (\d{4})", s or "")
+    if not m or m.group(1).lower() not in MONTHS:
+        return None
+    try:
+        return dt.date(int(m.group(3)), MONTHS[m.group(1).lower()], int(m.group(2)))
+    except ValueError:
+        return None
+
+
+def _text(fragment):
+    return H.unescape(re.sub(r"<[^>]*>", "", fragment))
+
+
+def expected_pages_and_profiles(root: str) -> dict[str, list[tuple]]:
+    pages = pd.read_parquet(f"{root}/thread_pages.parquet")
+    index = []
+    for r in pages[(pages.number >= 1) & pages.html.notna()].itertuples():
+        nav = re.search(r'<span class="pageNavHeader">\s*Page\s+\d+\s+of\s+(\d+)', r.html)
+        items = list(re.finditer(r'<li id="post-(\d+)"', r.html)) \
+            if 'class="messageList"' in r.html else []
+        num = None
+        if items:
+            m = re.search(r'class="[^"]*postNumber[^"]*"[^>]*>\s*#\s*(\d+)',
+                          r.html[items[-1].start():])
+            num = int(m.group(1)) if m else None
+        index.append((r.name, r.number, r.fetched_at.to_pydatetime(),
+                      int(nav.group(1)) if nav else 1, num,
+                      int(items[-1].group(1)) if items else None))
+    html = pd.read_parquet(f"{root}/post_html.parquet")
+    dates = []
+    for r in html[html.html.notna()].itertuples():
+        i = r.html.find('class="messageUserInfo"')
+        m = re.search(r"<dd>(.*?)</dd>", r.html[i:], re.S) if i >= 0 else None
+        raw = _text(m.group(1)) if m else None
+        dates.append((r.id, raw, _date(raw)))
+    profiles = []
+    for r in pd.read_parquet(f"{root}/profile_pages.parquet").itertuples():
+        can = re.search(r'<link rel="canonical" href="[^"]*members/[^"]*\.(\d+)/"', r.html)
+        name = re.search(r'<h1 class="username"[^>]*>(.*?)</h1>', r.html, re.S)
+        addr = re.search(r'<a [^>]*itemprop="address"[^>]*>(.*?)</a>', r.html, re.S)
+        info = r.html.find('class="section infoBlock"')
+        joined = None
+        for d in (re.findall(r"<dd>(.*?)</dd>", r.html[info:], re.S) if info >= 0 else []):
+            if ", 20" in _text(d) and ":" not in _text(d):
+                joined = _date(_text(d))
+                break
+        profiles.append((int(can.group(1)) if can else None,
+                         _text(name.group(1)) if name else None,
+                         _text(addr.group(1)) if addr else None, joined))
+    return {"index_pages": index, "normalize_dates": dates, "extract_profiles": profiles}
+
+
+@pytest.mark.parametrize("store", ["sf0.01", "odd"])
+def test_pages_and_profiles_match_plain_python(spark, data_dir, store):
+    root = f"{data_dir}/{store}"
+    want = expected_pages_and_profiles(root)
+    for name in want:
+        got = [tuple(r) for r in getattr(XP, name)(spark, root).collect()]
+        assert _norm(got) == _norm(want[name]), name
