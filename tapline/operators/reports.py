@@ -193,7 +193,8 @@ def tenure(participants: DataFrame, users: DataFrame) -> DataFrame:
                 .agg(F.count_distinct("thread_name").alias("rounds"),
                      F.min("thread_name").alias("first_round"),
                      F.max("thread_name").alias("latest_round")))
-    names = users.groupBy(F.col("id").alias("user_id")).agg(F.max("username").alias("username"))
+    # Member ids are unique, so the names join needs no aggregation first.
+    names = users.select(F.col("id").alias("user_id"), "username")
     return (per_user.join(names, "user_id")
             .select("user_id", "username", "rounds", "first_round", "latest_round"))
 
@@ -215,10 +216,12 @@ def possible_senders(participants: DataFrame, users: DataFrame,
     """Participants not yet ruled out as the analyst's sender, per thread,
     with their post count and last post there.  Participants who never
     posted in the thread, or are not members, drop out."""
+    # A (thread, user) pair is enrolled once and post ids are unique, so no
+    # de-duplication (and no shuffle for it) is needed before counting.
     open_ = (participants.where(F.col("my_sender").isNull())
-             .select("thread_name", "user_id").distinct())
+             .select("thread_name", "user_id"))
     act = (posts.where(F.col("user_id").isNotNull()).groupBy("thread_name", "user_id")
-           .agg(F.count_distinct("id").alias("post_count"),
+           .agg(F.count("id").alias("post_count"),
                 F.max("timestamp").alias("last_post")))
     members = users.select(F.col("id").alias("user_id"), "username", "location")
     return (open_.join(act, ["thread_name", "user_id"]).join(members, "user_id")
