@@ -188,9 +188,11 @@ def tenure(participants: DataFrame, users: DataFrame) -> DataFrame:
     """Rounds joined per member, with first and latest round by name order.
 
     Names compare as binary strings, so ``Fest18`` sorts before ``SSF07``.
+    A member is enrolled in a round at most once, so counting rows counts
+    rounds without a distinct aggregation's extra shuffle.
     """
     per_user = (participants.groupBy("user_id")
-                .agg(F.count_distinct("thread_name").alias("rounds"),
+                .agg(F.count("thread_name").alias("rounds"),
                      F.min("thread_name").alias("first_round"),
                      F.max("thread_name").alias("latest_round")))
     # Member ids are unique, so the names join needs no aggregation first.
