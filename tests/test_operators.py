@@ -210,3 +210,23 @@ def test_quote_graph_counts_direct_quotes_only(spark):
                          (5, 12, "", 5, "T", 0, 0)])
     assert rows(quote_graph(p, h), "thread_name", "user_id", "quoted_user_id", "quotes") == [
         ("T", 10, 11, 2), ("T", 12, 11, 1)]
+
+
+def test_merges_applied_twice_change_nothing(spark, data_dir, scratch):
+    from tapline.plans import jobs
+    from tapline.sources.tables import Store
+
+    root = f"{data_dir}/odd"
+    s = Store(spark, root)
+    users = s.forum_users
+    seen = X.extract_profiles(s.profile_pages)
+    once = M.merge_users(users, seen)
+    assert once.exceptAll(M.merge_users(once, seen)).count() == 0
+    rosters = X.detect_rosters(s.thread_pages)
+    parts = M.add_participants(s.participants, rosters)
+    again = M.add_participants(parts, rosters)
+    assert parts.count() == again.count() and parts.exceptAll(again).count() == 0
+    first = jobs.upsert_pages(spark, root, store=f"{scratch}/pages")
+    second = jobs.upsert_pages(spark, root, store=f"{scratch}/pages")
+    assert first.count() == second.count()
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
