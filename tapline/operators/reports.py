@@ -37,6 +37,41 @@ def liked_posts(posts: DataFrame, likes: DataFrame) -> DataFrame:
     return l.join(p, "post_id").dropDuplicates(["post_id", "liker"])
 
 
+def likes_received(posts: DataFrame, likes: DataFrame) -> DataFrame:
+    """Per thread and author: likes on their posts, and those on posts
+    with gifs.  Guest posts (no author id) are left out."""
+    return (liked_posts(posts, likes).where(F.col("author").isNotNull())
+            .groupBy("thread_name", F.col("author").alias("user_id"))
+            .agg(F.count(F.lit(1)).alias("likes_rec"),
+                 F.count_if("gif").alias("likes_from_gifs")))
+
+
+LIKES_RECEIVED_SQL = """
+SELECT p.thread_name, p.user_id, count(*) AS likes_rec,
+       count(*) FILTER (WHERE p.gifs > 0) AS likes_from_gifs
+FROM (SELECT DISTINCT post_id, user_id FROM forum_likes WHERE post_id IS NOT NULL) l
+JOIN forum_posts p ON p.id = l.post_id
+WHERE p.user_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+def likes_given(posts: DataFrame, likes: DataFrame) -> DataFrame:
+    """Per thread and member: likes they gave to the thread's posts."""
+    return (liked_posts(posts, likes).where(F.col("liker").isNotNull())
+            .groupBy("thread_name", F.col("liker").alias("user_id"))
+            .agg(F.count(F.lit(1)).alias("likes_given")))
+
+
+LIKES_GIVEN_SQL = """
+SELECT p.thread_name, l.user_id, count(*) AS likes_given
+FROM (SELECT DISTINCT post_id, user_id FROM forum_likes
+      WHERE post_id IS NOT NULL AND user_id IS NOT NULL) l
+JOIN forum_posts p ON p.id = l.post_id
+GROUP BY 1, 2
+"""
+
+
 def like_roles(posts: DataFrame, likes: DataFrame) -> DataFrame:
     """Per thread and user: likes received, those on gif posts, likes given.
 
@@ -70,6 +105,13 @@ def liked_per_thread(posts: DataFrame, likes: DataFrame) -> DataFrame:
             .groupBy("thread_name").agg(F.count(F.lit(1)).alias("liked")))
 
 
+LIKED_POSTS_SQL = """
+SELECT thread_name, count(*) AS liked FROM forum_posts
+WHERE id IN (SELECT post_id FROM forum_likes WHERE post_id IS NOT NULL)
+GROUP BY 1
+"""
+
+
 def post_activity(posts: DataFrame) -> DataFrame:
     """Per thread and known author: posts, media sums, distinct pages, last
     post time and the name on the highest-id post.
@@ -94,6 +136,15 @@ def post_activity(posts: DataFrame) -> DataFrame:
                  F.max("top").getField("username").alias("post_name")))
 
 
+POST_ACTIVITY_SQL = """
+SELECT thread_name, user_id, count(*) AS post_count, CAST(sum(gifs) AS BIGINT) AS gifs,
+       CAST(sum(pics) AS BIGINT) AS pics, CAST(sum(other_media) AS BIGINT) AS media,
+       count(DISTINCT thread_page) AS pages, max(timestamp) AS last_ts,
+       arg_max(username, id) AS post_name
+FROM forum_posts WHERE user_id IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def participation_stats(users: DataFrame, posts: DataFrame, likes: DataFrame,
                         participants: DataFrame) -> DataFrame:
     """Per thread and poster: likes given and received, media, pages, last

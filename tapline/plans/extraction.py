@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapline.operators import extract as X
+from tapline.operators import ingest as I
 from tapline.operators import rewrite as W
 from tapline.sources.tables import Store, scan_pages as scan
 
@@ -126,3 +127,13 @@ def build_page_shells(spark: SparkSession, root: str) -> DataFrame:
 def extract_likes(spark: SparkSession, root: str) -> DataFrame:
     """One row per liker listed on each fetched like page."""
     return X.extract_likes(Store(spark, root).like_pages)
+
+
+def extract_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts of the latest stored snapshot of every page, with their markup.
+
+    One row per post element of each kept page; an id on two kept pages
+    appears twice (the merge jobs pick the later-fetched page).
+    """
+    fresh = I.parse_snapshot_posts(I.newest_snapshots(Store(spark, root).thread_pages))
+    return fresh.select(*I.POST_COLUMNS, "html")

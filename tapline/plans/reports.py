@@ -15,6 +15,29 @@ def participation_stats(spark: SparkSession, root: str) -> DataFrame:
     return R.participation_stats(s.forum_users, s.forum_posts, s.forum_likes, s.participants)
 
 
+def likes_received(spark: SparkSession, root: str) -> DataFrame:
+    """Likes received per thread and author, and those on gif posts."""
+    s = Store(spark, root)
+    return R.likes_received(s.forum_posts, s.forum_likes)
+
+
+def likes_given(spark: SparkSession, root: str) -> DataFrame:
+    """Likes given per thread and member."""
+    s = Store(spark, root)
+    return R.likes_given(s.forum_posts, s.forum_likes)
+
+
+def liked_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts with at least one like, per thread."""
+    s = Store(spark, root)
+    return R.liked_per_thread(s.forum_posts, s.forum_likes)
+
+
+def post_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per thread and author: posts, media, pages, last post time."""
+    return R.post_activity(Store(spark, root).forum_posts)
+
+
 def latest_round(spark: SparkSession, root: str) -> DataFrame:
     """The greatest round name among participants."""
     return R.latest_round(Store(spark, root).participants)

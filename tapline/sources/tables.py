@@ -38,16 +38,19 @@ class Store:
         return read_table(self.spark, self.root, name)
 
 
-def scan_pages(pages: DataFrame) -> DataFrame:
+def scan_pages(pages: DataFrame, thread: str | None = None,
+               from_page: int | None = None) -> DataFrame:
     """Stored pages that can hold posts, each identical row once.
 
     Page 0 is the thread template and null html has nothing to parse.
     Different snapshots of one page all stay: they differ in ``fetched_at``.
-    The filters sit below the distinct, so they reach the Parquet scan.
+    ``thread`` and ``from_page`` narrow the scan to one thread from a page
+    on.  The filters sit below the distinct, so they reach the Parquet scan.
     """
-    return (pages.where((F.col("number") >= 1) & F.col("html").isNotNull())
-            .select("name", "number", "url", "html", "fetched_at")
-            .distinct())
+    cond = (F.col("number") >= max(1, from_page or 1)) & F.col("html").isNotNull()
+    if thread is not None:
+        cond = cond & (F.col("name") == thread)
+    return pages.where(cond).select("name", "number", "url", "html", "fetched_at").distinct()
 
 
 # DuckDB SQL of the stored pages that can hold posts, each identical row once.

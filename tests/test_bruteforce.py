@@ -337,3 +337,24 @@ def test_pages_and_profiles_match_plain_python(spark, data_dir, store):
     for name in want:
         got = [tuple(r) for r in getattr(XP, name)(spark, root).collect()]
         assert _norm(got) == _norm(want[name]), name
+
+
+@pytest.mark.parametrize("store", ["sf0.01", "odd"])
+def test_extract_posts_matches_plain_python(spark, data_dir, store):
+    root = f"{data_dir}/{store}"
+    pages = pd.read_parquet(f"{root}/thread_pages.parquet")
+    pages = pages[pages.number >= 1].sort_values("fetched_at").groupby(
+        ["name", "number"]).tail(1)
+    want = []
+    for r in pages[pages.html.notna()].itertuples():
+        if 'class="messageList"' not in r.html:
+            continue
+        items = list(re.finditer(r'<li id="post-(\d+)"', r.html))
+        for i, m in enumerate(items):
+            seg = r.html[m.start():items[i + 1].start() if i + 1 < len(items) else None]
+            n = re.search(r'class="[^"]*postNumber[^"]*"[^>]*>\s*#\s*(\d+)', seg)
+            num = int(n.group(1)) if n else None
+            want.append((int(m.group(1)), r.name, num, None if num is None else (num - 1) // 20 + 1))
+    got = [tuple(x) for x in XP.extract_posts(spark, root)
+           .select("id", "thread_name", "num", "thread_page").collect()]
+    assert _norm(got) == _norm(want)
