@@ -9,6 +9,9 @@ Within a part the cards follow the selection's order.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,11 +85,19 @@ def build_digests(selected: DataFrame, cards: DataFrame, shells: DataFrame) -> D
     return j.select("thread_name", "selection", "part", "posts", html.alias("html"))
 
 
-def write_digests(digests: DataFrame, path: str) -> None:
-    """Write one HTML document per thread, selection and part under
-    ``path/thread_name=…/selection=…/part=…``, replacing earlier versions
-    of the documents written (dynamic partition overwrite)."""
+def write_digests(digests: DataFrame, path: str) -> str:
+    """Write one HTML document per thread, selection and part under a new
+    run folder ``path/run=<id>/thread_name=…/selection=…/part=…`` and
+    return that folder.
+
+    Run ids sort by time, so the newest run folder holds the current
+    documents and replaces the earlier ones for readers; earlier runs are
+    left in place, never deleted.  Each document is written by one task.
+    """
+    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+    out = f"{path.rstrip('/')}/run={run}"
     (digests.select("thread_name", "selection", "part", "html")
      .repartition("thread_name", "selection", "part")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("thread_name", "selection", "part").text(path))
+     .write.mode("errorifexists")
+     .partitionBy("thread_name", "selection", "part").text(out))
+    return out

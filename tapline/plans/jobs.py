@@ -127,7 +127,8 @@ def copy_tables(spark: SparkSession, root: str, target: str | None = None,
     """
     dest = f"{(target or new_run_dir(spark, 'copy_tables')).rstrip('/')}/{namespace}"
     for name in tables:
-        read_table(spark, root, name).write.mode("overwrite").parquet(table_path(dest, name))
+        # A copy never replaces data: an existing target table is an error.
+        read_table(spark, root, name).write.mode("errorifexists").parquet(table_path(dest, name))
     for name in tables:
         a = read_table(spark, root, name).count()
         b = read_table(spark, dest, name).count()
@@ -148,7 +149,7 @@ def guess_ledger(spark: SparkSession, root: str, path: str | None = None) -> Dat
     (guesses.select("guess", "username",
                     F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss").alias("time"),
                     "post_id", "thread_page", "order")
-     .write.mode("overwrite").option("header", False).csv(out))
+     .write.mode("errorifexists").option("header", False).csv(out))
     return guesses
 
 
@@ -223,8 +224,7 @@ def thread_digest_job(spark: SparkSession, root: str, path: str | None = None) -
     sel = digest_selections(s)
     cards = D.render_post_cards(sel, s.post_html, s.forum_posts, s.forum_users)
     digests = D.build_digests(sel, cards, W.build_page_shells(s.thread_pages))
-    out = path or new_run_dir(spark, "thread_digest_job")
-    D.write_digests(digests, out)
+    out = D.write_digests(digests, path or new_run_dir(spark, "thread_digest_job"))
     return (spark.read.text(out, wholetext=True)
             .select("thread_name", "selection", "part", F.col("value").alias("html")))
 
@@ -232,7 +232,6 @@ def thread_digest_job(spark: SparkSession, root: str, path: str | None = None) -
 def write_digests(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write the all-posts digests and return one row per written part."""
     digests = build_digests(spark, root)
-    out = path or new_run_dir(spark, "write_digests")
-    D.write_digests(digests, out)
+    out = D.write_digests(digests, path or new_run_dir(spark, "write_digests"))
     return (spark.read.text(out, wholetext=True)
             .select("thread_name", "selection", "part", F.length("value").alias("chars")))

@@ -1,27 +1,33 @@
 """Keyed tables on plain Parquet: whole-version writes plus a commit log.
 
 Parquet cannot update rows in place, so a merge computes the new table as
-a DataFrame and writes it as a new version folder ``<table>/v=<n>``.  Only
-after the write succeeds is ``(table, n)`` appended to ``_commits``;
-readers take the highest committed version.  A job that dies mid-write
-leaves an uncommitted folder that the next run overwrites, and replaying a
-batch with the same version number rewrites the same folder, so merges
-are safe to repeat.  Writing the new version also cuts the lineage of the
-merge, so iterating batches never grows the plan.
+a DataFrame and writes it as a new version of the table.  Every write goes
+to a folder of its own, ``<table>/v=<n>/a=<attempt>``, that did not exist
+before; nothing is ever overwritten or deleted.  Only after the write
+succeeds is ``(table, n, attempt)`` appended to ``_commits``; readers take
+the highest committed version.  A job that dies mid-write leaves an
+uncommitted folder that readers never see, and replaying a batch writes the
+same version again under a new attempt, so merges are safe to repeat.
+Writing the new version also cuts the lineage of the merge, so iterating
+batches never grows the plan.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMITS = T.StructType([T.StructField("table", T.StringType(), False),
-                         T.StructField("version", T.LongType(), False)])
+                         T.StructField("version", T.LongType(), False),
+                         T.StructField("attempt", T.StringType(), False)])
 
 _BUCKET_COMMITS = T.StructType([T.StructField("table", T.StringType(), False),
                                 T.StructField("bucket", T.IntegerType(), False),
-                                T.StructField("version", T.LongType(), False)])
+                                T.StructField("version", T.LongType(), False),
+                                T.StructField("attempt", T.StringType(), False)])
 
 # Partition column of bucketed tables.
 BUCKET = "bucket"
@@ -39,10 +45,10 @@ class KeyedStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         # Bucket versions per as_of, read once and kept in step with writes.
-        self._buckets: dict[int | None, dict[tuple[str, int], int]] = {}
+        self._buckets: dict[int | None, dict[tuple[str, int], tuple[int, str]]] = {}
 
-    def path(self, table: str, version: int) -> str:
-        return f"{self.root}/{table}/v={version:012d}"
+    def folder(self, table: str, version: int, attempt: str) -> str:
+        return f"{self.root}/{table}/v={version:012d}/a={attempt}"
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -50,35 +56,47 @@ class KeyedStore:
         except Exception:
             return None
 
-    def latest_version(self, table: str) -> int | None:
+    def _committed(self, table: str) -> dict[int, str]:
+        """Version -> attempt of every committed version of ``table`` (one
+        attempt per version; replays of a version hold the same rows)."""
         commits = self._commits()
         if commits is None:
-            return None
-        row = commits.where(F.col("table") == table).agg(F.max("version")).first()
-        return None if row is None else row[0]
+            return {}
+        rows = (commits.where(F.col("table") == table).groupBy("version")
+                .agg(F.max("attempt")).collect())
+        return {r[0]: r[1] for r in rows}
+
+    def latest_version(self, table: str) -> int | None:
+        return max(self._committed(table), default=None)
+
+    def committed_paths(self, table: str) -> list[str]:
+        """Folders of every committed version of ``table``, oldest first."""
+        return [self.folder(table, v, a) for v, a in sorted(self._committed(table).items())]
 
     def read(self, table: str, version: int | None = None,
              schema: T.StructType | None = None) -> DataFrame | None:
         """The table at ``version`` (default: latest committed), or None."""
-        v = self.latest_version(table) if version is None else version
-        if v is None:
+        committed = self._committed(table)
+        v = max(committed, default=None) if version is None else version
+        if v is None or v not in committed:
             return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.path(table, v))
+        return reader.parquet(self.folder(table, v, committed[v]))
 
     def write(self, table: str, df: DataFrame, version: int,
               partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as ``version`` of ``table``, commit it, and return
         the written table read back (so later steps start from the file)."""
-        writer = df.write.mode("overwrite")
+        attempt = uuid.uuid4().hex
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(table, version))
-        (self.spark.createDataFrame([(table, int(version))], _COMMITS)
+        writer.parquet(self.folder(table, version, attempt))
+        (self.spark.createDataFrame([(table, int(version), attempt)], _COMMITS)
          .write.mode("append").parquet(f"{self.root}/_commits"))
-        return self.spark.read.schema(df.schema).parquet(self.path(table, version))
+        return self.spark.read.schema(df.schema).parquet(self.folder(table, version, attempt))
 
     # -- bucketed tables ---------------------------------------------------
     # A bucketed table is split by ``bucket_of(key)`` into a fixed number of
@@ -92,9 +110,10 @@ class KeyedStore:
         """Write ``df`` — whose ``bucket`` column holds only values in
         ``buckets`` — as ``version`` of those buckets and commit them.
         A bucket left with no rows is committed empty."""
-        (df.write.mode("overwrite").partitionBy(BUCKET)
-         .parquet(self.path(table, version)))
-        rows = [(table, int(b), int(version)) for b in buckets]
+        attempt = uuid.uuid4().hex
+        (df.write.mode("errorifexists").partitionBy(BUCKET)
+         .parquet(self.folder(table, version, attempt)))
+        rows = [(table, int(b), int(version), attempt) for b in buckets]
         if rows:
             (self.spark.createDataFrame(rows, _BUCKET_COMMITS)
              .write.mode("append").parquet(f"{self.root}/_bucket_commits"))
@@ -102,7 +121,8 @@ class KeyedStore:
             if as_of is None or as_of >= version:
                 for b in buckets:
                     key = (table, int(b))
-                    known[key] = max(known.get(key, version), version)
+                    if key not in known or known[key][0] <= version:
+                        known[key] = (int(version), attempt)
 
     def refresh(self) -> None:
         """Forget the bucket versions read so far (call when another writer
@@ -110,22 +130,23 @@ class KeyedStore:
         self._buckets.clear()
 
     def bucket_versions(self, table: str, as_of: int | None = None,
-                        buckets: list[int] | None = None) -> dict[int, int]:
-        """Latest committed version of each bucket of ``table``, at most
-        ``as_of``; one entry per bucket, so the result is bounded by the
-        table's bucket count."""
+                        buckets: list[int] | None = None) -> dict[int, tuple[int, str]]:
+        """Latest committed ``(version, attempt)`` of each bucket of
+        ``table``, version at most ``as_of``; one entry per bucket, so the
+        result is bounded by the table's bucket count."""
         if as_of not in self._buckets:
             try:
                 c = self.spark.read.schema(_BUCKET_COMMITS).parquet(
                     f"{self.root}/_bucket_commits")
                 if as_of is not None:
                     c = c.where(F.col("version") <= as_of)
-                latest = c.groupBy("table", "bucket").agg(F.max("version")).collect()
+                latest = (c.groupBy("table", "bucket")
+                          .agg(F.max(F.struct("version", "attempt")).alias("m")).collect())
             except Exception:
                 latest = []
-            self._buckets[as_of] = {(r[0], r[1]): r[2] for r in latest}
+            self._buckets[as_of] = {(r[0], r[1]): (r[2][0], r[2][1]) for r in latest}
         wanted = None if buckets is None else {int(b) for b in buckets}
-        return {b: v for (t, b), v in self._buckets[as_of].items()
+        return {b: va for (t, b), va in self._buckets[as_of].items()
                 if t == table and (wanted is None or b in wanted)}
 
     def read_buckets(self, tables: list[str], schema: T.StructType, as_of: int | None = None,
@@ -135,8 +156,8 @@ class KeyedStore:
         changed buckets can be laid over a base table."""
         chosen: dict[int, str] = {}
         for t in tables:
-            for b, v in self.bucket_versions(t, as_of, buckets).items():
-                chosen.setdefault(b, self.path(t, v))
+            for b, (v, a) in self.bucket_versions(t, as_of, buckets).items():
+                chosen.setdefault(b, self.folder(t, v, a))
         paths = [f"{p}/{BUCKET}={b}" for b, p in sorted(chosen.items())]
         paths = [p for p in paths if self._exists(p)]
         if not paths:
