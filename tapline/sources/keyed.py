@@ -56,29 +56,32 @@ class KeyedStore:
         except Exception:
             return None
 
-    def _committed(self, table: str) -> dict[int, str]:
-        """Version -> attempt of every committed version of ``table`` (one
-        attempt per version; replays of a version hold the same rows)."""
+    def _committed(self, table: str, version: int | None = None) -> dict[int, str]:
+        """Version -> attempt of the committed versions of ``table`` (only
+        ``version`` if given); one attempt per version, as replays of a
+        version hold the same rows."""
         commits = self._commits()
         if commits is None:
             return {}
-        rows = (commits.where(F.col("table") == table).groupBy("version")
-                .agg(F.max("attempt")).collect())
-        return {r[0]: r[1] for r in rows}
+        c = commits.where(F.col("table") == table)
+        if version is not None:
+            c = c.where(F.col("version") == version)
+        return {r[0]: r[1] for r in c.groupBy("version").agg(F.max("attempt")).collect()}
 
     def latest_version(self, table: str) -> int | None:
-        return max(self._committed(table), default=None)
-
-    def committed_paths(self, table: str) -> list[str]:
-        """Folders of every committed version of ``table``, oldest first."""
-        return [self.folder(table, v, a) for v, a in sorted(self._committed(table).items())]
+        commits = self._commits()
+        if commits is None:
+            return None
+        return commits.where(F.col("table") == table).agg(F.max("version")).first()[0]
 
     def read(self, table: str, version: int | None = None,
              schema: T.StructType | None = None) -> DataFrame | None:
         """The table at ``version`` (default: latest committed), or None."""
-        committed = self._committed(table)
-        v = max(committed, default=None) if version is None else version
-        if v is None or v not in committed:
+        v = self.latest_version(table) if version is None else version
+        if v is None:
+            return None
+        committed = self._committed(table, v)
+        if v not in committed:
             return None
         reader = self.spark.read
         if schema is not None:
