@@ -358,3 +358,63 @@ def test_extract_posts_matches_plain_python(spark, data_dir, store):
     got = [tuple(x) for x in XP.extract_posts(spark, root)
            .select("id", "thread_name", "num", "thread_page").collect()]
     assert _norm(got) == _norm(want)
+
+
+def _mentions(segment):
+    content = segment.find('class="messageContent"')
+    if content < 0:
+        return []
+    tags = re.findall(r"<a [^>]*data-user=\"[^\"]*\"[^>]*>", segment[content:])
+    return [H.unescape(re.search(r'data-user="([^"]*)"', t).group(1)) for t in tags
+            if re.search(r'class="[^"]*\busername\b', t)]
+
+
+def expected_first_pages(root: str) -> dict[str, list[tuple]]:
+    pages = pd.read_parquet(f"{root}/thread_pages.parquet")
+    first = pages[pages.number == 1].sort_values("fetched_at").groupby("name").tail(1)
+    rosters = []
+    for r in first[first.html.notna()].itertuples():
+        if 'class="messageList"' not in r.html:
+            continue
+        items = list(re.finditer(r'<li id="post-(\d+)"', r.html))
+        best = None
+        for i, m in enumerate(items):
+            ms = _mentions(r.html[m.start():items[i + 1].start() if i + 1 < len(items) else None])
+            pid = int(m.group(1))
+            if len(ms) > 8 and (best is None or (len(ms), -pid) > (best[1], -best[0])):
+                best = (pid, len(ms), ms)
+        seen, pos = set(), 0
+        for x in (best[2] if best else []):
+            uid, _, name = x.partition(", ")
+            uid = int(uid) if re.fullmatch(r"-?\d+", uid) else None
+            if uid in (-1, 3611):
+                continue
+            pos += 1
+            if uid not in seen:
+                seen.add(uid)
+                rosters.append((r.name, uid, name, pos, best[0]))
+    titled = pages[(pages.number == 1) & pages.html.notna()]
+    titled = titled[titled.html.str.contains('class="titleBar"', regex=False)]
+    threads = []
+    for r in titled.sort_values("fetched_at").groupby("name").tail(1).itertuples():
+        can = re.search(r'<link rel="canonical" href="[^"]*\.(\d+)/"', r.html)
+        bar = r.html[r.html.find('class="titleBar"'):]
+        bar = bar[:bar.find("</div>")]
+        org = re.search(r'<a href="([^"]*)"[^>]*class="username"[^>]*>(.*?)</a>', bar)
+        oid = re.search(r"members/(?:[^/]*\.)?(\d+)/", org.group(1)) if org else None
+        abbr = re.search(r"<abbr[^>]*>(.*?)</abbr>", bar)
+        span = re.search(r'<span class="DateTime" title="([^"]*)"', bar)
+        raw = H.unescape(abbr.group(1)) if abbr else (H.unescape(span.group(1)) if span else None)
+        threads.append((r.name, int(can.group(1)) if can else None,
+                        H.unescape(org.group(2)) if org else None,
+                        int(oid.group(1)) if oid else None, _date(raw)))
+    return {"detect_rosters": rosters, "extract_threads": threads}
+
+
+@pytest.mark.parametrize("store", ["sf0.01", "odd"])
+def test_first_pages_match_plain_python(spark, data_dir, store):
+    root = f"{data_dir}/{store}"
+    want = expected_first_pages(root)
+    for name in want:
+        got = [tuple(r) for r in getattr(XP, name)(spark, root).collect()]
+        assert _norm(got) == _norm(want[name]), name
