@@ -372,3 +372,44 @@ JOIN forum_posts p ON p.id = b.haul_id
 LEFT JOIN forum_threads t ON t.name = b.thread_name
 WHERE b.haul_id IS NOT NULL
 """
+
+
+def member_regions(users: DataFrame, region_map: DataFrame) -> DataFrame:
+    """Region of each member: the stored region, else the region of the
+    state their location names (``North Vale``) or abbreviates at the end
+    (``Town, NV``); null when none applies.
+
+    The state table is a fixed lookup (one row per state; it does not grow
+    with the forum), so both lookups are broadcast.
+    """
+    by_state = F.broadcast(region_map.groupBy(F.lower("state").alias("loc_key"))
+                           .agg(F.min("region").alias("state_region")))
+    by_abbrev = F.broadcast(region_map.groupBy(F.upper("abbrev").alias("abbrev_key"))
+                            .agg(F.min("region").alias("abbrev_region")))
+    loc = F.trim("location")
+    u = users.select("id", "region", F.lower(loc).alias("loc_key"),
+                     F.upper(F.regexp_extract(loc, r",\s*([A-Za-z]{2})$", 1)).alias("abbrev_key"))
+    j = u.join(by_state, "loc_key", "left").join(by_abbrev, "abbrev_key", "left")
+    return j.select("id", F.coalesce("region", "state_region", "abbrev_region").alias("region"))
+
+
+def region_participation(participants: DataFrame, users: DataFrame,
+                         region_map: DataFrame) -> DataFrame:
+    """Participants of each round per region (null: region unknown, or the
+    member is not in the users table)."""
+    regions = member_regions(users, region_map).withColumnRenamed("id", "user_id")
+    return (participants.select("thread_name", "user_id").join(regions, "user_id", "left")
+            .groupBy("thread_name", "region").agg(F.count(F.lit(1)).alias("participants")))
+
+
+REGION_PARTICIPATION_SQL = r"""
+WITH st AS (SELECT lower(state) AS k, min(region) AS region FROM region_map GROUP BY 1),
+ab AS (SELECT upper(abbrev) AS k, min(region) AS region FROM region_map GROUP BY 1),
+u AS (SELECT id, region, trim(location) AS loc FROM forum_users),
+r AS (SELECT u.id, coalesce(u.region, st.region, ab.region) AS region FROM u
+      LEFT JOIN st ON st.k = lower(u.loc)
+      LEFT JOIN ab ON ab.k = upper(regexp_extract(u.loc, ',\s*([A-Za-z]{2})$', 1)))
+SELECT p.thread_name, r.region, count(*) AS participants
+FROM participants p LEFT JOIN r ON r.id = p.user_id
+GROUP BY 1, 2
+"""

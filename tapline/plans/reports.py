@@ -76,3 +76,9 @@ def quote_graph(spark: SparkSession, root: str) -> DataFrame:
     """Per thread, who quotes whom and how often."""
     s = Store(spark, root)
     return QG.quote_graph(s.forum_posts, s.post_html)
+
+
+def region_participation(spark: SparkSession, root: str) -> DataFrame:
+    """Participants of each round per region of the member's location."""
+    s = Store(spark, root)
+    return R.region_participation(s.participants, s.forum_users, s.region_map)
