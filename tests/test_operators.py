@@ -230,3 +230,16 @@ def test_merges_applied_twice_change_nothing(spark, data_dir, scratch):
     second = jobs.upsert_pages(spark, root, store=f"{scratch}/pages")
     assert first.count() == second.count()
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+
+
+def test_member_regions(spark):
+    # made-up places for the test
+    rmap = spark.createDataFrame([("North Vale", "NV", "West"), ("Corran", "CR", "Northeast")],
+                                 T.REGION_MAP)
+    users = spark.createDataFrame([
+        (1, "a", "  north vale ", None, None), (2, "b", "Smalltown, cr", None, None),
+        (3, "c", "Greater Elsewhere Area", None, None), (4, "d", None, None, None),
+        (5, "e", "Corran", "Stored", None), (6, "f", "Town,NV", None, None)], T.USERS)
+    assert rows(R.member_regions(users, rmap), "id", "region") == sorted(
+        [(1, "West"), (2, "Northeast"), (3, None), (4, None), (5, "Stored"), (6, "West")],
+        key=lambda r: r[0])
