@@ -13,7 +13,10 @@ def build_session(master: str | None = None, app_name: str = "tapline",
     """Create (or reuse) a session with the settings the jobs rely on.
 
     AQE stays on so that skewed threads and authors get split at run time and
-    small shuffles get coalesced.  The UI is off: jobs run unattended.
+    small shuffles get coalesced.  Coalescing stops at 64 KB partitions
+    rather than 1 MB: markup compresses well, so a shuffle holding many
+    pages is small on disk yet costly to parse, and the parse should stay
+    spread over the cores.  The UI is off: jobs run unattended.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +26,7 @@ def build_session(master: str | None = None, app_name: str = "tapline",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
     if shuffle_partitions:
