@@ -38,3 +38,22 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     assert "PushedFilters: [IsNotNull(timestamp)" in plan
     assert "ReadSchema: struct<id:bigint,timestamp:timestamp_ntz,thread_name:string>" in plan \
         or "ReadSchema: struct<id:bigint,thread_name:string,timestamp:timestamp_ntz>" in plan
+
+
+def test_flagship_reads_likes_twice_and_expands_nothing(spark, data_dir):
+    plan = _plan(reports.participation_stats(spark, f"{data_dir}/sf0.01"))
+    likes_scans = [ln for ln in plan.splitlines()
+                   if "FileScan" in ln and "forum_likes" in ln]
+    assert len(likes_scans) == 2
+    assert "Expand" not in plan
+
+
+def test_enrichment_and_quarantine_parse_each_document_once(spark, data_dir):
+    from tapline.operators import enrich as E
+    from tapline.operators import quality as Q
+
+    s = Store(spark, f"{data_dir}/sf0.01")
+    assert _plan(E.enrich_posts(s.forum_posts, s.post_html, s.participants)) \
+        .count("MapInArrow") == 1
+    # one pass over pages, one over the posts split from them
+    assert _plan(Q.quarantine_pages(s.thread_pages)).count("MapInArrow") == 2
