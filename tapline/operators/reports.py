@@ -145,6 +145,25 @@ FROM forum_posts WHERE user_id IS NOT NULL GROUP BY 1, 2
 """
 
 
+def label_participants(posts: DataFrame, participants: DataFrame) -> DataFrame:
+    """Each member who posted in a thread, marked enrolled in that round or
+    not: the distinct (thread, author) pairs left-joined to the rosters."""
+    posters = (posts.where(F.col("user_id").isNotNull())
+               .select("thread_name", "user_id").distinct())
+    enrolled = participants.select("thread_name", "user_id", F.lit(True).alias("e"))
+    return (posters.join(enrolled, ["thread_name", "user_id"], "left")
+            .select("thread_name", "user_id",
+                    F.coalesce("e", F.lit(False)).alias("participant")))
+
+
+LABEL_PARTICIPANTS_SQL = """
+SELECT DISTINCT p.thread_name, p.user_id,
+       EXISTS (SELECT 1 FROM participants b WHERE b.thread_name = p.thread_name
+               AND b.user_id = p.user_id) AS participant
+FROM forum_posts p WHERE p.user_id IS NOT NULL
+"""
+
+
 def participation_stats(users: DataFrame, posts: DataFrame, likes: DataFrame,
                         participants: DataFrame) -> DataFrame:
     """Per thread and poster: likes given and received, media, pages, last

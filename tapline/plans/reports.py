@@ -38,6 +38,12 @@ def post_activity(spark: SparkSession, root: str) -> DataFrame:
     return R.post_activity(Store(spark, root).forum_posts)
 
 
+def label_participants(spark: SparkSession, root: str) -> DataFrame:
+    """Each poster of each thread, marked enrolled in that round or not."""
+    s = Store(spark, root)
+    return R.label_participants(s.forum_posts, s.participants)
+
+
 def latest_round(spark: SparkSession, root: str) -> DataFrame:
     """The greatest round name among participants."""
     return R.latest_round(Store(spark, root).participants)
