@@ -418,3 +418,16 @@ def test_first_pages_match_plain_python(spark, data_dir, store):
     for name in want:
         got = [tuple(r) for r in getattr(XP, name)(spark, root).collect()]
         assert _norm(got) == _norm(want[name]), name
+
+
+@pytest.mark.parametrize("store", ["sf0.01", "odd"])
+def test_distinct_authors_matches_grouped_sightings(spark, data_dir, store):
+    root = f"{data_dir}/{store}"
+    sightings = XP.extract_authors(spark, root).toPandas()
+    want: dict[tuple, tuple] = {}
+    for r in sightings.itertuples():
+        key = tuple(None if pd.isna(x) else x for x in (r.id, r.username, r.joindate, r.location))
+        first, n = want.get(key, (r.post_id, 0))
+        want[key] = (min(first, r.post_id), n + 1)
+    got = [tuple(x) for x in XP.distinct_authors(spark, root).collect()]
+    assert _norm(got) == _norm([k + v for k, v in want.items()])
