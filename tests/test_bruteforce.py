@@ -431,3 +431,27 @@ def test_distinct_authors_matches_grouped_sightings(spark, data_dir, store):
         want[key] = (min(first, r.post_id), n + 1)
     got = [tuple(x) for x in XP.distinct_authors(spark, root).collect()]
     assert _norm(got) == _norm([k + v for k, v in want.items()])
+
+
+@pytest.mark.parametrize("store", ["sf0.01", "odd"])
+def test_merge_users_matches_row_rules(spark, data_dir, store):
+    from tapline.plans import jobs
+
+    root = f"{data_dir}/{store}"
+    users = pd.read_parquet(f"{root}/forum_users.parquet")
+    seen = {r.id: r for r in XP.extract_profiles(spark, root).toPandas().itertuples()
+            if not pd.isna(r.id)}
+    want = []
+    for u in users.itertuples():
+        s = seen.get(u.id)
+        complete = not pd.isna(u.username) and not pd.isna(u.joindate)
+        if s is None or complete:
+            want.append((u.id, u.username, u.location, u.region, u.joindate))
+        else:
+            loc = s.location if not pd.isna(s.location) else u.location
+            want.append((u.id, s.username, loc, u.region, s.joindate))
+    stored = set(users.id)
+    want += [(s.id, s.username, s.location, None, s.joindate)
+             for i, s in seen.items() if i not in stored]
+    got = [tuple(x) for x in jobs.merge_users(spark, root).collect()]
+    assert _norm(got) == _norm(want)
