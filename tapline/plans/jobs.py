@@ -115,7 +115,8 @@ def quarantine_pages(spark: SparkSession, root: str, store: str | None = None) -
     ks = _store(spark, "quarantine_pages", store)
     rows = Q.quarantine_pages(Store(spark, root).thread_pages)
     ks.append("errors", rows)
-    return ks.read_appended("errors", ERRORS)
+    # A rerun appends the same rows again; reading drops those copies.
+    return ks.read_appended("errors", ERRORS).distinct()
 
 
 def copy_tables(spark: SparkSession, root: str, target: str | None = None,
