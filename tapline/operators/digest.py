@@ -54,31 +54,56 @@ def render_post_cards(selected: DataFrame, post_html: DataFrame, posts: DataFram
     return j.select("id", card.alias("card"))
 
 
+def card_rows(selected: DataFrame, cards: DataFrame) -> DataFrame:
+    """Each selected post's card with its digest part and sort key.
+
+    ``selected`` has ``selection``, ``thread_name``, ``id``, ``thread_page``
+    and an ``ord`` sort key; ``cards`` has ``id`` and ``card``.
+    """
+    return (selected.join(cards, "id")
+            .select("thread_name", "selection", "thread_page", "ord", "card",
+                    (((F.coalesce("thread_page", F.lit(1)) - 1) / F.lit(PAGES_PER_PART))
+                     .cast("int") + 1).alias("part")))
+
+
 def build_digests(selected: DataFrame, cards: DataFrame, shells: DataFrame) -> DataFrame:
     """Join each selection's cards, in selection order, into the thread shell.
 
-    ``selected`` has ``selection``, ``thread_name``, ``id``, ``thread_page``
-    and an ``ord`` sort key; ``cards`` has ``id`` and ``card``; ``shells``
-    has ``name`` and ``html``.  Each part ends with a footer naming the
-    part and counting its posts.  Parts are built by one aggregation, so
-    the cards (and the markup parse behind them) are computed once.
+    ``shells`` has ``name`` and ``html``.  Each part ends with a footer
+    naming the part and counting its posts.  Parts are built by one
+    aggregation, so the cards (and the markup parse behind them) are
+    computed once; see :func:`assemble_digests` for footers that also count
+    the whole selection.
+    """
+    return assemble_digests(card_rows(selected, cards), shells)
+
+
+def assemble_digests(rows: DataFrame, shells: DataFrame,
+                     totals: DataFrame | None = None) -> DataFrame:
+    """Digest parts from :func:`card_rows` output.
+
+    With ``totals`` (``thread_name``, ``selection``, ``total``) the footer
+    also counts the posts of the whole selection.  Pass totals computed
+    from stored card rows: counting reads two small columns, while counting
+    from a plan would compute the cards a second time.
     """
-    s = (selected.join(cards, "id")
-         .withColumn("part", ((F.coalesce("thread_page", F.lit(1)) - 1)
-                              / F.lit(PAGES_PER_PART)).cast("int") + 1))
-    parts = (s.groupBy("thread_name", "selection", "part")
+    parts = (rows.groupBy("thread_name", "selection", "part")
              .agg(F.expr("listagg(card, '\n<br/>\n') WITHIN GROUP (ORDER BY ord)").alias("body"),
                   F.count(F.lit(1)).alias("posts"),
                   F.min("thread_page").alias("first_page"),
                   F.max("thread_page").alias("last_page")))
+    if totals is not None:
+        parts = parts.join(totals, ["thread_name", "selection"], "left")
     j = parts.join(shells.select(F.col("name").alias("thread_name"), F.col("html").alias("shell")),
                    "thread_name", "left")
     pages = F.when(F.col("first_page").isNull(), F.lit("")).otherwise(F.concat(
         F.lit(", pages "), F.col("first_page").cast("string"), F.lit(" to "),
         F.col("last_page").cast("string")))
+    of_total = (F.concat(F.lit(" of "), F.col("total").cast("string"), F.lit(" in the selection"))
+                if totals is not None else F.lit(""))
     footer = F.concat(F.lit('\n<footer><div id="copyright">Part '), F.col("part").cast("string"),
-                      pages, F.lit(": "), F.col("posts").cast("string"),
-                      F.lit(" posts</div></footer>\n"))
+                      pages, F.lit(": "), F.col("posts").cast("string"), F.lit(" posts"),
+                      of_total, F.lit("</div></footer>\n"))
     filled = F.concat(F.col("body"), footer)
     html = F.when(F.col("shell").isNotNull(), F.replace("shell", F.lit(SHELL_SLOT), filled)) \
         .otherwise(F.concat(F.lit("<html><body><ol>"), filled, F.lit("</ol></body></html>")))

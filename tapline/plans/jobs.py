@@ -224,7 +224,11 @@ def thread_digest_job(spark: SparkSession, root: str, path: str | None = None) -
     s = Store(spark, root)
     sel = digest_selections(s)
     cards = D.render_post_cards(sel, s.post_html, s.forum_posts, s.forum_users)
-    digests = D.build_digests(sel, cards, W.build_page_shells(s.thread_pages))
+    # Cards are stored once, so the per-selection totals in the footers
+    # are counted from two small columns instead of a second parse.
+    rows = _store(spark, "digest_cards", None).write("cards", D.card_rows(sel, cards), 1)
+    totals = rows.groupBy("thread_name", "selection").agg(F.count(F.lit(1)).alias("total"))
+    digests = D.assemble_digests(rows, W.build_page_shells(s.thread_pages), totals)
     out = D.write_digests(digests, path or new_run_dir(spark, "thread_digest_job"))
     return (spark.read.text(out, wholetext=True)
             .select("thread_name", "selection", "part", F.col("value").alias("html")))
