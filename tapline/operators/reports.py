@@ -432,3 +432,39 @@ SELECT p.thread_name, r.region, count(*) AS participants
 FROM participants p LEFT JOIN r ON r.id = p.user_id
 GROUP BY 1, 2
 """
+
+
+def daily_activity(posts: DataFrame, likes: DataFrame) -> DataFrame:
+    """Per thread and forum-clock day: posts, distinct posters and the likes
+    those posts received (to date).
+
+    Likes are reduced to one count per post before meeting the posts, and
+    posters are counted with two grouping levels (day and poster, then
+    day), so every step aggregates partially before its shuffle.  Posts
+    without a time are left out.
+    """
+    # (post, user) is the likes table's key, so each row is one like.
+    per_post = (likes.where(F.col("post_id").isNotNull())
+                .groupBy(F.col("post_id").alias("id")).agg(F.count(F.lit(1)).alias("n_likes")))
+    p = (posts.where(F.col("timestamp").isNotNull())
+         .select("id", "thread_name", "user_id", F.to_date("timestamp").alias("day"))
+         .join(per_post, "id", "left"))
+    per_poster = (p.groupBy("thread_name", "day", "user_id")
+                  .agg(F.count(F.lit(1)).alias("n"),
+                       F.sum(F.coalesce("n_likes", F.lit(0))).alias("l")))
+    return (per_poster.groupBy("thread_name", "day")
+            .agg(F.sum("n").cast("bigint").alias("posts"),
+                 F.count("user_id").cast("bigint").alias("posters"),
+                 F.sum("l").cast("bigint").alias("likes")))
+
+
+DAILY_ACTIVITY_SQL = """
+WITH l AS (SELECT post_id AS id, count(*) AS n_likes
+           FROM (SELECT DISTINCT post_id, user_id FROM forum_likes WHERE post_id IS NOT NULL)
+           GROUP BY 1)
+SELECT p.thread_name, CAST(p.timestamp AS DATE) AS day, count(*) AS posts,
+       count(DISTINCT p.user_id) AS posters, CAST(sum(coalesce(l.n_likes, 0)) AS BIGINT) AS likes
+FROM forum_posts p LEFT JOIN l ON l.id = p.id
+WHERE p.timestamp IS NOT NULL
+GROUP BY 1, 2
+"""

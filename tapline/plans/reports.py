@@ -88,3 +88,9 @@ def region_participation(spark: SparkSession, root: str) -> DataFrame:
     """Participants of each round per region of the member's location."""
     s = Store(spark, root)
     return R.region_participation(s.participants, s.forum_users, s.region_map)
+
+
+def daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per thread and day: posts, distinct posters and likes on those posts."""
+    s = Store(spark, root)
+    return R.daily_activity(s.forum_posts, s.forum_likes)
