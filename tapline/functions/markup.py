@@ -142,6 +142,7 @@ class PostReader(_Reader):
         self.images: list[tuple] = []
         self.embeds: list[tuple] = []
         self.mentions: list[str] = []
+        self.mention_quoted: list[bool] = []
         self.quote_links: list[tuple] = []
         self.thumbs: list[tuple] = []
         self._buf: dict[str, list[str]] = {}
@@ -234,6 +235,7 @@ class PostReader(_Reader):
             cls = _classes(a)
             if "username" in cls and "data-user" in a:
                 self.mentions.append(a["data-user"])
+                self.mention_quoted.append(self.inside("quote"))
             if "AttributionLink" in cls:
                 self.quote_links.append((raw, a.get("href"), self.counts.get("quote", 0)))
         elif tag == "br" and self.inside("body"):
@@ -289,12 +291,13 @@ class PostReader(_Reader):
                 self.time_abbr, self.time_title, "".join(self.own).strip(),
                 "".join(self.out[0]).strip(), self.images, self.embeds,
                 self.mentions, self.quote_links, self.thumbs, self.drop,
-                self.location_link)
+                self.location_link, self.mention_quoted)
 
 
 POST_FIELDS = ("author_href", "author_name", "panel", "number_text", "time_abbr",
                "time_title", "own_text", "quoted_text", "images", "embeds",
-               "mentions", "quote_links", "thumbs", "drop", "location_link")
+               "mentions", "quote_links", "thumbs", "drop", "location_link",
+               "mention_quoted")
 
 
 def _is_card_clutter(tag: str, a: dict, cls: set) -> bool:
@@ -325,7 +328,8 @@ def read_post(html: str | None):
     * embeds: ``(src, provider, quoted, outer_start_tag)`` of content
       iframes; provider is ``data-s9e-mediaembed`` of the outermost of the
       two nearest wrapping spans, the inner span, or the iframe.
-    * mentions: ``data-user`` values of content ``a.username`` links.
+    * mentions: ``data-user`` values of content ``a.username`` links;
+      mention_quoted says, for each, whether it sits inside a quote.
     * quote_links: ``(start_tag, href, depth)`` of ``a.AttributionLink``;
       depth is the number of quote blocks around the link (1 for a quote
       of another post, 2 for a quote inside that quote, ...).

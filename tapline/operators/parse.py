@@ -44,6 +44,7 @@ POST_TYPE = _st(
     ("thumbs", _arr(_st(("source", _S), ("href", _S), ("img_src", _S)))),
     ("drop", _arr(_S)),
     ("location_link", _st(("source", _S), ("text", _S))),
+    ("mention_quoted", _arr(T.BooleanType())),
 )
 
 PAGE_TYPE = _st(

@@ -43,6 +43,12 @@ def flag_hints(spark: SparkSession, root: str) -> DataFrame:
     return E.flag_hints(s.forum_posts, s.post_html, s.participants)
 
 
+def hint_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Enrolled members tagged in the own text of each hint post."""
+    s = Store(spark, root)
+    return E.hint_mentions(s.forum_posts, s.post_html, s.participants)
+
+
 def enrich_posts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Posts with media counts and hint recomputed, written back by id."""
     s = Store(spark, root)

@@ -243,3 +243,19 @@ def test_member_regions(spark):
     assert rows(R.member_regions(users, rmap), "id", "region") == sorted(
         [(1, "West"), (2, "Northeast"), (3, None), (4, None), (5, "Stored"), (6, "West")],
         key=lambda r: r[0])
+
+
+def test_hint_mentions_skip_quotes_and_outsiders(spark):
+    body = ("hint for " + mention(20, "bo") + " and " + mention(21, "cy")
+            + quote("dee", 9, "target " + mention(22, "ed")))
+    h = html_df(spark, [(1, "T", post_li(1, 1, user_id=10, body=body)),
+                        (2, "T", post_li(2, 2, user_id=11, body="hint " + mention(20, "bo"))),
+                        (3, "T", post_li(3, 3, user_id=10, body="thanks " + mention(20, "bo")))])
+    p = posts_df(spark, [(1, 10, "", 1, "T", 0, 0), (2, 11, "", 2, "T", 0, 0),
+                         (3, 10, "", 3, "T", 0, 0)])
+    parts = spark.createDataFrame(
+        [("T", u, f"u{u}", None, None, None, None, None, None, None, None, 1)
+         for u in (10, 20, 22)], T.PARTICIPANTS)
+    got = rows(E.hint_mentions(p, h, parts), "post_id", "user_id", "pos", "mentioned_id",
+               "mentioned_name")
+    assert got == [(1, 10, 1, 20, "bo")]
