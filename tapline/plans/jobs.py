@@ -150,8 +150,13 @@ COPY_TABLES_SQL = "SELECT * FROM thread_pages"
 
 def guess_ledger(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Contest guesses of every post, also written as a headerless CSV:
-    guess, username, time, post id, page, #order."""
-    guesses = G.extract_guesses(Store(spark, root).forum_posts)
+    guess, username, time, post id, page, #order.
+
+    The guesses are extracted once and stored; the ledger is written from
+    the stored rows, so the post texts are read a single time.
+    """
+    guesses = _store(spark, "guesses", None).write(
+        "guesses", G.extract_guesses(Store(spark, root).forum_posts), 1)
     out = path or new_run_dir(spark, "guess_ledger")
     (guesses.select("guess", "username",
                     F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss").alias("time"),

@@ -259,3 +259,17 @@ def test_hint_mentions_skip_quotes_and_outsiders(spark):
     got = rows(E.hint_mentions(p, h, parts), "post_id", "user_id", "pos", "mentioned_id",
                "mentioned_name")
     assert got == [(1, 10, 1, 20, "bo")]
+
+
+def test_guess_ledger_csv_matches_returned_rows(spark, data_dir, scratch):
+    from tapline.plans import jobs
+
+    out = f"{scratch}/ledger"
+    rows_ = jobs.guess_ledger(spark, f"{data_dir}/odd", path=out)
+    csv = spark.read.schema("guess int, username string, time string, post_id long, "
+                            "thread_page int, order string").csv(out)
+    want = rows_.select("guess", "username",
+                        F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss").alias("time"),
+                        "post_id", "thread_page", "order")
+    assert csv.count() == want.count() > 0
+    assert csv.exceptAll(want).count() == 0 and want.exceptAll(csv).count() == 0
