@@ -158,13 +158,17 @@ def refresh_cutoff(as_of: dt.datetime = AS_OF, days: int = REFRESH_DAYS) -> dt.d
 
 
 def like_refresh_batch(posts: DataFrame, threads: DataFrame, as_of: dt.datetime = AS_OF,
-                       days: int = REFRESH_DAYS, limit: int = REFRESH_LIMIT) -> DataFrame:
+                       days: int = REFRESH_DAYS, limit: int = REFRESH_LIMIT,
+                       from_post_id: int | None = None,
+                       since: dt.datetime | None = None) -> DataFrame:
     """Recent posts of ongoing gift-exchange rounds whose likes to fetch again.
 
-    The limit is the feature: one refresh run fetches at most ``limit``
-    posts, lowest ids first.  Spark plans it as a top-k
-    (``TakeOrderedAndProject``), each partition keeping only its own best
-    ``limit`` rows.
+    Posts count from one of three starting points: ``from_post_id`` (that
+    post and later ones), ``since`` (posts at or after that time), or, by
+    default, ``days`` before ``as_of`` cut to midnight.  The limit is the
+    feature: one refresh run fetches at most ``limit`` posts, lowest ids
+    first.  Spark plans it as a top-k (``TakeOrderedAndProject``), each
+    partition keeping only its own best ``limit`` rows.
     """
     lname = F.lower("name")
     words = None
@@ -173,8 +177,11 @@ def like_refresh_batch(posts: DataFrame, threads: DataFrame, as_of: dt.datetime
         words = cond if words is None else words | cond
     rounds = threads.where((F.col("ongoing") == "Y") & words).select(
         F.col("name").alias("thread_name")).distinct()
-    recent = posts.where(F.col("timestamp") >= F.lit(refresh_cutoff(as_of, days))
-                         .cast("timestamp_ntz"))
+    if from_post_id is not None:
+        recent = posts.where(F.col("id") >= F.lit(from_post_id))
+    else:
+        start = since if since is not None else refresh_cutoff(as_of, days)
+        recent = posts.where(F.col("timestamp") >= F.lit(start).cast("timestamp_ntz"))
     return (recent.join(rounds, "thread_name", "left_semi")
             .select("id", "thread_name", "timestamp").orderBy("id").limit(limit))
 

@@ -273,3 +273,21 @@ def test_guess_ledger_csv_matches_returned_rows(spark, data_dir, scratch):
                         "post_id", "thread_page", "order")
     assert csv.count() == want.count() > 0
     assert csv.exceptAll(want).count() == 0 and want.exceptAll(csv).count() == 0
+
+
+def test_like_refresh_batch_starting_points(spark):
+    t = dt.datetime
+    posts = posts_df(spark, [(1, 10, "", 1, "SSF1", 0, 0), (2, 10, "", 2, "SSF1", 0, 0),
+                             (3, 10, "", 3, "Other", 0, 0)])
+    posts = posts.withColumn("timestamp", F.when(F.col("id") == 1, F.lit(t(2019, 5, 1)))
+                             .otherwise(F.lit(t(2019, 5, 20))).cast("timestamp_ntz"))
+    threads = spark.createDataFrame([("SSF1", 1, "u", "t", "Y", None, None, 1, "o"),
+                                     ("Other", 2, "u", "t", "Y", None, None, 1, "o")], T.THREADS)
+
+    def ids(df):
+        return [r["id"] for r in df.collect()]
+
+    assert ids(K.like_refresh_batch(posts, threads)) == [2]
+    assert ids(K.like_refresh_batch(posts, threads, from_post_id=1)) == [1, 2]
+    assert ids(K.like_refresh_batch(posts, threads, since=t(2019, 4, 1))) == [1, 2]
+    assert ids(K.like_refresh_batch(posts, threads, from_post_id=1, limit=1)) == [1]
