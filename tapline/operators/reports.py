@@ -165,7 +165,7 @@ FROM forum_posts p WHERE p.user_id IS NOT NULL
 
 
 def participation_stats(users: DataFrame, posts: DataFrame, likes: DataFrame,
-                        participants: DataFrame) -> DataFrame:
+                        participants: DataFrame, threads: list[str] | None = None) -> DataFrame:
     """Per thread and poster: likes given and received, media, pages, last
     post, and two integer ratios.
 
@@ -177,7 +177,12 @@ def participation_stats(users: DataFrame, posts: DataFrame, likes: DataFrame,
 
     Every input is reduced to one row per (thread, user) or per thread
     before the joins, so the joins only meet small aggregated tables.
+    ``threads`` limits the report to those rounds; the filter reaches the
+    posts and rosters scans, and likes only meet the kept posts.
     """
+    if threads is not None:
+        posts = posts.where(F.col("thread_name").isin(list(threads)))
+        participants = participants.where(F.col("thread_name").isin(list(threads)))
     act = post_activity(posts)
     likes_by_user = like_roles(posts, likes)
     liked = liked_per_thread(posts, likes)

@@ -291,3 +291,17 @@ def test_like_refresh_batch_starting_points(spark):
     assert ids(K.like_refresh_batch(posts, threads, from_post_id=1)) == [1, 2]
     assert ids(K.like_refresh_batch(posts, threads, since=t(2019, 4, 1))) == [1, 2]
     assert ids(K.like_refresh_batch(posts, threads, from_post_id=1, limit=1)) == [1]
+
+
+def test_participation_scoped_to_threads_equals_filtered_report(spark, data_dir):
+    from tapline.sources.tables import Store
+
+    s = Store(spark, f"{data_dir}/sf0.01")
+    full = R.participation_stats(s.forum_users, s.forum_posts, s.forum_likes, s.participants)
+    names = sorted(r[0] for r in full.select("thread_name").distinct().collect())
+    some = names[::2]  # every other round
+    scoped = R.participation_stats(s.forum_users, s.forum_posts, s.forum_likes, s.participants,
+                                   threads=some)
+    want = full.where(F.col("thread_name").isin(some))
+    assert scoped.count() == want.count() > 0
+    assert scoped.exceptAll(want).count() == 0
