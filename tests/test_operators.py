@@ -305,3 +305,20 @@ def test_participation_scoped_to_threads_equals_filtered_report(spark, data_dir)
     want = full.where(F.col("thread_name").isin(some))
     assert scoped.count() == want.count() > 0
     assert scoped.exceptAll(want).count() == 0
+
+
+def test_purge_and_scan_scopes(spark):
+    from tapline.sources.tables import scan_pages
+
+    t0, t1 = dt.datetime(2019, 1, 1), dt.datetime(2019, 1, 2)
+    pages = spark.createDataFrame([
+        ("A", 1, "a1", "<html/>", None, None, t0), ("A", 1, "a1", "<html/>", None, None, t0),
+        ("A", 2, "a2", None, None, None, t0), ("A", 3, "a3", "<p/>", None, None, t1),
+        ("B", 1, "b1", None, None, None, t0), ("B", 0, "b0", "<t/>", None, None, t0)], T.PAGES)
+    urls = spark.createDataFrame([("a2",), ("zz",)], "url string")
+    assert sorted(r["url"] for r in M.purge_empty_pages(pages).collect()) == \
+        ["a1", "a1", "a3", "b0"]
+    assert sorted(r["url"] for r in M.purge_empty_pages(pages, urls).collect()) == \
+        ["a1", "a1", "a3", "b0", "b1"]
+    assert sorted(r["url"] for r in scan_pages(pages).collect()) == ["a1", "a3"]
+    assert [r["url"] for r in scan_pages(pages, thread="A", from_page=2).collect()] == ["a3"]
