@@ -12,14 +12,21 @@ and :mod:`tapline.streaming.ingest`) rather than parsing again per use.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tapline.functions import markup
 
+# The readers and the batch function travel to the executors by value, so
+# Python workers need not have this package on their import path.
+cloudpickle.register_pickle_by_value(markup)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _S = T.StringType()
 
 

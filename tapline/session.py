@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,12 +42,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or write intermediate tables put them here.
-    The setting is read from the session and never invented: a machine-local
-    folder would break as soon as an executor is lost.
+    The setting is read from the session; only a local (single-machine)
+    session without one gets a fresh temporary folder.  On a cluster a
+    machine-local folder would break as soon as an executor is lost, so
+    there the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A local session has one machine, so its temporary folder is shared
+        # by every task; a cluster must name its shared folder instead.
+        path = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; pass an explicit store path or "
