@@ -10,10 +10,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm import packing
+from tapline.llm import packing, secrets, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -30,3 +30,23 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     packed = packing.pack(_table(spark, root, "documents"), word_vocabulary())
     return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "sequence_id", "offset")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets per document: counts by kind, and where they lie."""
+    found = secrets.find_secrets(_table(spark, root, "documents"))
+    base = [r.kind for r in (secrets.ASSIGN, secrets.ACCESS, secrets.HEX)]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    count = [F.size(of(k)).cast("long").alias(f"n_{k}") for k in base]
+    return found.select("doc_id", *count, F.sha2(secrets.listing(of(*base)), 256).alias("base_sha256"),
+                        secrets.listing(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's fingerprint and the smallest id among its near copies."""
+    groups = simhash.near_duplicates(_table(spark, root, "documents"), words=4, bits=4)
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                         "component_id")
