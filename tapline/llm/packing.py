@@ -30,56 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapline.llm.batches import slices, stored, utf8
+from tapline.llm.wordids import WordIds
 
-CACHED_WORDS = 600_000
-END_MARKS = b".,!?;:$*#%&|"
 RANK_BITS = 44
 
 
-class WordIds(dict):
-    """Token ids of words, as little-endian unsigned 32-bit bytes.
-
-    The tokenizer never joins text across white space, nor letters or digits
-    with punctuation, and it ignores case.  So a text's ids are those of its
-    words in a row, and a word's are those of its stem and of the marks that
-    end it; each stem is encoded once per task.
-    """
-
-    def __init__(self, vocabulary: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.parts: dict[bytes, bytes] = {b"": b""}
-
-    def learn(self, texts: list[list[bytes]]) -> None:
-        new = set().union(*texts)
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            self.parts = {b"": b""}
-        split = {w: self.split(w) for w in new if w not in self}
-        self.encode(list({p for pair in split.values() for p in pair if p not in self.parts}))
-        parts = self.parts
-        self.update({w: parts[stem] + parts[marks] for w, (stem, marks) in split.items()})
-
-    @staticmethod
-    def split(word: bytes) -> tuple[bytes, bytes]:
-        if b"<|" in word:  # may hold a special token, which is case-sensitive
-            return word, b""
-        word = word.lower()
-        stem = word.rstrip(END_MARKS)
-        return (stem, word[len(stem):]) if stem and stem.decode()[-1].isalnum() else (word, b"")
-
-    def encode(self, parts: list[bytes]) -> None:
-        for at in range(0, len(parts), 1000):
-            some = parts[at:at + 1000]
-            got = self.tokenizer.encode([p.decode() for p in some], is_pretokenized=True,
-                                        add_special_tokens=False)
-            ids = np.array(got.ids, "<u4").tobytes()
-            ends = np.searchsorted(np.array(got.word_ids, np.int64), np.arange(len(some) + 1)) * 4
-            self.parts.update(zip(some, map(ids.__getitem__, map(
-                slice, ends[:-1].tolist(), ends[1:].tolist()))))
-
-
 def tokenize(docs: DataFrame, vocabulary: str, capacity: int, end_id: int,
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces of at most ``capacity`` tokens: id, ``piece``, ``start``, ``ids``, ``length``.
@@ -97,7 +52,8 @@ def tokenize(docs: DataFrame, vocabulary: str, capacity: int, end_id: int,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, seen = WordIds(vocabulary), TaskContext.get().partitionId(), defaultdict(int)
         for batch in slices(batches):
-            texts = [t.split() for t in utf8(batch.column(1))]
+            # Case does not matter to the tokenizer, except in special tokens such as <|end|>.
+            texts = [(t if b"<|" in t else t.lower()).split() for t in utf8(batch.column(1))]
             words.learn(texts)
             row, piece, start, ids, slot = [], [], [], [], []
             for i, text in enumerate(texts):

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm import packing, secrets, simhash
+from tapline.llm import language, ledger, metric_tree, mixing, nearest, packing, quality, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,6 +25,20 @@ def word_vocabulary() -> str:
     return (Path(os.environ["TOKENIZER_DIR"]) / "word_bpe_49k.json").read_text()
 
 
+def word_pieces() -> list[str]:
+    """The pieces of the public 32k vocabulary that a word of letters can hold."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"))
+    pieces = (model.id_to_piece(i) for i in range(model.get_piece_size()))
+    return [p for p in pieces if p.removeprefix(language.START).isalpha()]
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in the fold that nothing is learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     packed = packing.pack(_table(spark, root, "documents"), word_vocabulary())
@@ -34,15 +48,15 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Secrets per document: counts by kind, and where they lie."""
-    found = secrets.find_secrets(_table(spark, root, "documents"))
-    base = [r.kind for r in (secrets.ASSIGN, secrets.ACCESS, secrets.HEX)]
+    found = ledger.find_secrets(_table(spark, root, "documents"))
+    base = [r.kind for r in (ledger.ASSIGN, ledger.ACCESS, ledger.HEX)]
 
     def of(*kinds: str) -> Column:
         return F.filter("spans", lambda s: s["kind"].isin(*kinds))
 
     count = [F.size(of(k)).cast("long").alias(f"n_{k}") for k in base]
-    return found.select("doc_id", *count, F.sha2(secrets.listing(of(*base)), 256).alias("base_sha256"),
-                        secrets.listing(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *count, F.sha2(ledger.listing(of(*base)), 256).alias("base_sha256"),
+                        ledger.listing(F.col("spans")).alias("spans"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -50,3 +64,34 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     groups = simhash.near_duplicates(_table(spark, root, "documents"), words=4, bits=4)
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                          "component_id")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learned from two thirds of the labelled ones."""
+    docs = _table(spark, root, "documents")
+    model = language.fit(docs.where(~held_out(3, 1)), word_pieces())
+    return language.identify(docs, model).select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labels."""
+    docs = _table(spark, root, "documents")
+    labels = _table(spark, root, "labels").where(~held_out(4, 2)).select("doc_id", "quality")
+    model = quality.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality.score(docs, model).select("doc_id", held_out(4, 2).alias("held_out"), "score",
+                                             (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents repeated so that small sources weigh more, in random order."""
+    return mixing.mix(_table(spark, root, "documents")).select("doc_id", "copy", "source", "lang", "n_chars", "text")
+
+
+def greatest_products(spark: SparkSession, root: str) -> DataFrame:
+    """Exact ten greatest inner products for every hundredth vector."""
+    return metric_tree.greatest_products(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """About the ten nearest vectors of every hundredth vector."""
+    return nearest.neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)

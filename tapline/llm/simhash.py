@@ -97,7 +97,7 @@ def forest(prints: np.ndarray, bits: int) -> list[tuple[np.ndarray, np.ndarray]]
         root, todo = left[0], [left[0]]
         left, near = left[1:], near[1:]
         while todo and len(left):
-            x = np.array([todo.pop()])
+            x = np.array([todo.pop()], np.uint64)
             hit = np.flatnonzero(np.bitwise_count(near ^ embedded(x)) <= bits)
             hit = hit[np.bitwise_count(left[hit] ^ x) <= bits]
             if len(hit):
