@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm import language, ledger, metric_tree, mixing, nearest, packing, quality, simhash
+from tapline.llm import language, ledger, metric_tree, mixing, nearest, packing, quality, repeats, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -95,3 +95,10 @@ def greatest_products(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """About the ten nearest vectors of every hundredth vector."""
     return nearest.neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What stays of each document once all repeated passages of 400 bytes are gone."""
+    cut = repeats.remove_repeats(_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
