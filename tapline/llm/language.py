@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -177,6 +177,33 @@ def fit(docs: DataFrame, pieces: list[str], most_docs: int = 20_000, rounds: int
     return Model(languages, pieces, prob)
 
 
+def reader(model: Model) -> Callable[[pa.Array], tuple[list[str], list[float]]]:
+    """A function from texts to their languages and scores, with a memory for words."""
+    pieces, place, logs = Pieces(model.pieces), {}, np.zeros((0, len(model.languages)), np.float32)
+
+    def read(column: pa.Array) -> tuple[list[str], list[float]]:
+        nonlocal place, logs
+        texts = [LETTERS.findall(t.decode().lower()) for t in utf8(column)]
+        new = list(set().union(*texts).difference(place))
+        if len(place) + len(new) > CACHED_WORDS:
+            place, logs, new = {}, logs[:0], list(set().union(*texts))
+        place.update(zip(new, range(len(logs), len(logs) + len(new))))
+        logs = np.concatenate([logs, model.log_words(pieces, [START + w for w in new])])
+        lang, score = [], []
+        for words in texts:
+            if not words or not model.languages:
+                lang.append(UNDETERMINED)
+                score.append(0.0)
+                continue
+            total = logs[np.fromiter(map(place.__getitem__, words), np.int64, len(words))].sum(0, dtype=float)
+            best = int(total.argmax())
+            lang.append(model.languages[best])
+            score.append(float(1 / np.exp(total - total[best]).sum()))
+        return lang, score
+
+    return read
+
+
 def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``lang_pred`` and its probability ``score`` for every text, read to its end.
 
@@ -187,25 +214,22 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
                            T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, place, logs = Pieces(model.pieces), {}, np.zeros((0, len(model.languages)), np.float32)
+        read = reader(model)
         for batch in slices(batches):
-            texts = [LETTERS.findall(t.decode().lower()) for t in utf8(batch.column(1))]
-            new = list(set().union(*texts).difference(place))
-            if len(place) + len(new) > CACHED_WORDS:
-                place, logs, new = {}, logs[:0], list(set().union(*texts))
-            place.update(zip(new, range(len(logs), len(logs) + len(new))))
-            logs = np.concatenate([logs, model.log_words(pieces, [START + w for w in new])])
-            lang, score = [], []
-            for words in texts:
-                if not words or not model.languages:
-                    lang.append(UNDETERMINED)
-                    score.append(0.0)
-                    continue
-                total = logs[np.fromiter(map(place.__getitem__, words), np.int64, len(words))].sum(0, dtype=float)
-                best = int(total.argmax())
-                lang.append(model.languages[best])
-                score.append(float(1 / np.exp(total - total[best]).sum()))
+            lang, score = read(batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lang, pa.string()),
                                               pa.array(score, pa.float64())], names=schema.names)
 
     return docs.select(id_col, text_col).mapInArrow(run, schema)
+
+
+def in_known_language(docs: DataFrame, model: Model, least: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows, with all columns, whose text is in some language with at least probability ``least``."""
+    at = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = reader(model)
+        for batch in slices(batches, at):
+            yield batch.filter(pa.array([s >= least for s in read(batch.column(at))[1]], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -139,3 +139,15 @@ def redact(text: Column, found: Column, mark: str = "[secret]") -> Column:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     return F.when(F.size(found) > 0, F.aggregate(found, start, cut, lambda done: F.concat(
         done["out"], F.substring(text, done["at"] + 1, F.length(text))))).otherwise(text)
+
+
+def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, path: str = "doc_id",
+                   text: str = "text") -> DataFrame:
+    """All rows and columns, with the secrets in the texts replaced."""
+    hits = (scan(docs, rules, None, path, text).where(F.size("spans") > 0)
+            .select(F.col("blob").alias("content"), F.array_sort("spans").alias("found")))
+    rows = docs.select(F.struct("*").alias("doc"))
+    whole = F.col(f"doc.`{text}`")
+    joined = rows.join(hits, F.sha2(whole, 256) == F.col("content"), "left")
+    clean = F.when(F.col("found").isNotNull(), redact(whole, F.col("found"))).otherwise(whole)
+    return joined.select(*[clean.alias(c) if c == text else F.col(f"doc.`{c}`") for c in docs.columns])

@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm import language, ledger, metric_tree, mixing, nearest, packing, quality, repeats, simhash
+from tapline.llm import language, ledger, maxent, metric_tree, mixing, nearest, packing, quality, repeats, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -102,3 +102,11 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     cut = repeats.remove_repeats(_table(spark, root, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a model of four fifths of them."""
+    docs = _table(spark, root, "documents")
+    model = maxent.fit(docs.where(~held_out(5, 1)))
+    return maxent.score(docs, model).select("doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known",
+                                            F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
