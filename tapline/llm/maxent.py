@@ -25,11 +25,11 @@ from pyspark.sql import types as T
 
 from tapline.llm.batches import slices, stored, utf8
 
-CACHED_WORDS = 400_000
-#: Words are 64-bit hashes whose last bits tell the ending; ending 0 is the end of a text.
+CACHED_WORDS = 600_000
+#: Words are 64-bit codes whose last bits tell the ending; ending 0 is the end of a text.
 ENDINGS = 1 << 10
 END = np.uint64(1 << 20)
-CLASSES = 32
+CLASSES = 16
 FEATURES, SLOTS = 4, 1 << 15
 #: How many words may travel to the tasks, and how many tokens are processed at once.
 COMMON_WORDS = 1 << 19
@@ -40,19 +40,28 @@ PRIOR = 2.0
 
 
 class WordCodes(dict):
-    def __missing__(self, word: bytes) -> bytes:
-        from xxhash import xxh64_intdigest as h
+    """Words to 8 bytes: 2 for the ending, 6 for the word's hash."""
+
+    def __init__(self) -> None:
+        from xxhash import xxh64_digest, xxh64_intdigest
 
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        ending = 1 + h(word[-3:]) % (ENDINGS - 1)
-        value = self[word] = (h(word) & -ENDINGS | ending).to_bytes(8, "little")
+        self.endings: dict[bytes, bytes] = {}
+        self.digest, self.number = xxh64_digest, xxh64_intdigest
+
+    def __missing__(self, word: bytes) -> bytes:
+        last = word[-3:]
+        ending = self.endings.get(last)
+        if ending is None:
+            ending = self.endings[last] = (1 + self.number(last) % (ENDINGS - 1)).to_bytes(2, "little")
+        value = self[word] = ending + self.digest(word)[:6]
         return value
 
 
 def tokens(batch: pa.RecordBatch, words: WordCodes) -> tuple[np.ndarray, np.ndarray]:
     """All words of a batch's texts, each text closed by ``END``, and the texts' lengths."""
     end = END.tobytes()
+    if len(words) > CACHED_WORDS:
+        words.clear()
     texts = [b"".join(map(words.__getitem__, t.lower().split())) + end for t in utf8(batch.column(1))]
     return np.frombuffer(b"".join(texts), "<u8"), np.fromiter(map(len, texts), np.int64, len(texts)) // 8
 
@@ -133,11 +142,10 @@ class Model:
 
 def class_logs(slots: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
     """Natural logarithms of the class probabilities, one row per token."""
-    x = weights[slots[0]] + bias
+    x = weights.take(slots[0], 0) + bias
     for s in slots[1:]:
-        x += weights[s]
-    x -= x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+        x += weights.take(s, 0)
+    return x - np.log(np.einsum("ij->i", np.exp(x)))[:, None]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -181,16 +189,14 @@ def fit(docs: DataFrame, rounds: int = 2, id_col: str = "doc_id", text_col: str
             due = seen.sum(1, keepdims=True) * np.exp(bias)
         else:
             def expect(table: np.ndarray, ids: np.ndarray, lengths: np.ndarray, weights: np.ndarray = weights) -> None:
-                table, slots = table.reshape(rows, CLASSES), features(ids, lengths)
-                for at in range(0, len(ids), AT_ONCE):
-                    some = slots[:, at:at + AT_ONCE]
-                    odds = np.exp(class_logs(some, weights, bias))
-                    for s in some:
-                        order = np.argsort(s)
-                        first = np.flatnonzero(np.r_[True, np.diff(s[order]) != 0])
-                        table[s[order][first]] += np.add.reduceat(odds[order], first, axis=0)
-
-            due = summed(docs, rows * CLASSES, expect).reshape(rows, CLASSES)
+                table, slots = table.reshape(CLASSES, rows), features(ids, lengths)
+                odds = np.concatenate([np.exp(class_logs(slots[:, at:at + AT_ONCE], weights, bias)).T
+                                       for at in range(0, len(ids), AT_ONCE)], axis=1)
+                for c in range(CLASSES):
+                    for s in slots:
+                        table[c] += np.bincount(s, odds[c], rows)
+
+            due = summed(docs, rows * CLASSES, expect).reshape(CLASSES, rows).T
         # The gradient is observed less expected; on a log scale no step overshoots.
         weights = weights + (np.log((seen + PRIOR) / (due + PRIOR)) / FEATURES).astype(np.float32)
     return Model(counts, classes, weights, bias, np.log10(in_class + 0.5 * (kinds_in_class + 1)),
