@@ -81,22 +81,15 @@ def features(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
                      for i, k in enumerate(kinds)])
 
 
-def summed(docs: DataFrame, size: int, add: Callable[[np.ndarray, np.ndarray, np.ndarray], None]) -> np.ndarray:
-    """The sum over all texts of a table of fixed ``size`` that ``add`` fills from tokens and lengths.
+def blocks(table: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The parts of a table that hold anything, and their numbers."""
+    found = [(i, table[at:at + BLOCK].astype(np.float32).tobytes()) for i, at in enumerate(range(0, len(table), BLOCK))
+             if table[at:at + BLOCK].any()]
+    return pa.array([b[0] for b in found], pa.int32()), pa.array([b[1] for b in found], pa.binary())
 
-    Tasks send their tables in blocks; each block is summed as it streams in.
-    """
-    schema = "block int, data binary"
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, table = WordCodes(), np.zeros(size)
-        for batch in slices(batches):
-            add(table, *tokens(batch, words))
-        blocks = [(i, table[at:at + BLOCK].astype(np.float32).tobytes()) for i, at in enumerate(range(0, size, BLOCK))
-                  if table[at:at + BLOCK].any()]
-        yield pa.RecordBatch.from_arrays([pa.array([b[0] for b in blocks], pa.int32()),
-                                          pa.array([b[1] for b in blocks], pa.binary())], names=["block", "data"])
 
+def merged(parts: DataFrame, size: int) -> np.ndarray:
+    """The sum of the tasks' tables, of fixed size; each block is summed as it streams in."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
@@ -106,12 +99,23 @@ def summed(docs: DataFrame, size: int, add: Callable[[np.ndarray, np.ndarray, np
             [t.astype(np.float32).tobytes() for t in total.values()], pa.binary())], names=["block", "data"])
 
     table = np.zeros(size)
-    for row in docs.mapInArrow(fill, schema).repartition("block").mapInArrow(merge, schema).collect():
+    for row in parts.select("block", "data").repartition("block").mapInArrow(merge, "block int, data binary").collect():
         data = np.frombuffer(row["data"], np.float32)
         table[row["block"] * BLOCK:][:len(data)] = data
     return table
 
 
+def summed(docs: DataFrame, size: int, add: Callable[[np.ndarray, np.ndarray, np.ndarray], None]) -> np.ndarray:
+    """The sum over all texts of a table that ``add`` fills from tokens and lengths."""
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, table = WordCodes(), np.zeros(size)
+        for batch in slices(batches):
+            add(table, *tokens(batch, words))
+        yield pa.RecordBatch.from_arrays(list(blocks(table)), names=["block", "data"])
+
+    return merged(docs.mapInArrow(fill, "block int, data binary"), size)
+
+
 def ending_classes(pairs: np.ndarray) -> np.ndarray:
     """The class of every ending, from how often endings follow each other; class 0 is the end alone."""
     seen = pairs.sum(0) + pairs.sum(1)
@@ -148,31 +152,38 @@ def class_logs(slots: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.n
     return x - np.log(np.einsum("ij->i", np.exp(x)))[:, None]
 
 
-def count_words(docs: DataFrame) -> DataFrame:
+def count(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """How often each word occurs, and how often each ending follows each other one."""
+    names = ["word", "n", "block", "data"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordCodes()
+        words, pairs = WordCodes(), np.zeros(ENDINGS * ENDINGS)
         for batch in slices(batches, most=16 << 20):
-            word, n = np.unique(tokens(batch, words)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n)], names=["word", "n"])
+            ids = tokens(batch, words)[0]
+            ending = (ids & np.uint64(ENDINGS - 1)).astype(np.int64)
+            pairs += np.bincount(np.r_[0, ending[:-1]] * ENDINGS + ending, minlength=len(pairs))
+            word, n = np.unique(ids, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n), pa.nulls(len(n), pa.int32()),
+                                              pa.nulls(len(n), pa.binary())], names=names)
+        at, data = blocks(pairs)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(at), pa.int64()), pa.nulls(len(at), pa.int64()), at, data], names=names)
 
-    return docs.mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    made = stored(docs.mapInArrow(run, "word long, n long, block int, data binary"), "maxent")
+    counts = made.where("word is not null").groupBy("word").agg(F.sum("n").alias("n"))
+    return stored(counts, "maxent"), merged(made.where("block is not null"), ENDINGS * ENDINGS)
 
 
 def fit(docs: DataFrame, rounds: int = 2, id_col: str = "doc_id", text_col: str = "text") -> Model:
     """Learn from every text.  A null text is empty; an empty table gives even odds to all classes."""
     docs = docs.select(id_col, text_col)
-    counts = stored(count_words(docs), "maxent")
+    counts, pairs = count(docs)
     low = F.col("word").bitwiseAND(F.lit(ENDINGS - 1))
     by_ending = counts.groupBy(low.alias("ending")).agg(F.sum("n").alias("n"), F.count("n").alias("words")).collect()
     n, kinds = np.zeros(ENDINGS), np.zeros(ENDINGS)
     for r in by_ending:
         n[r["ending"]], kinds[r["ending"]] = r["n"], r["words"]
 
-    def neighbours(table: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
-        e = (ids & np.uint64(ENDINGS - 1)).astype(np.int64)
-        table += np.bincount(np.r_[0, e[:-1]] * ENDINGS + e, minlength=len(table))
-
-    classes = ending_classes(summed(docs, ENDINGS * ENDINGS, neighbours).reshape(ENDINGS, ENDINGS))
+    classes = ending_classes(pairs.reshape(ENDINGS, ENDINGS))
     in_class, kinds_in_class = (np.bincount(classes, x, CLASSES) for x in (n, kinds))
     bias = np.log((in_class + 1) / (in_class.sum() + CLASSES)).astype(np.float32)
     rows = FEATURES * SLOTS
