@@ -29,7 +29,7 @@ from tapline.llm.batches import slices, stored, utf8
 #: Longer runs of letters are read in parts, which keeps the forward pass in range.
 LETTERS = re.compile(r"[^\W\d_]{1,24}")
 START = "▁"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 UNDETERMINED = "und"
 UNKNOWN = -1
 

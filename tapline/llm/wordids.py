@@ -14,7 +14,7 @@ import re
 
 import numpy as np
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 WORD_END = "</w>"
 #: Per line, a lower-case Latin stem and marks that the tokenizer always splits off, or another word.
 PARTS = re.compile(r"([a-zß-öø-ÿ]+)([.,!?;:$*#%&|]*)\n|([^\n]+)\n")
