@@ -31,10 +31,9 @@ def extract_guesses(posts: DataFrame, lo: int = GUESS_MIN, hi: int = GUESS_MAX)
     Done with array functions on each row: no window and no shuffle.
     """
     tokens = F.split(own_lines(F.col("text")), r"(?U)\s+")
-    digits = F.transform(F.filter(tokens, lambda t: t.rlike(r"^\+?[0-9]+$")),
-                         lambda t: F.regexp_replace(t, r"^\+?0*", ""))
-    values = F.transform(F.filter(digits, lambda d: (F.char_length(d) > 0)
-                                  & (F.char_length(d) <= 4)), lambda d: d.cast("int"))
+    # A number beyond 64 bits becomes null and so is never in range.
+    values = F.transform(F.filter(tokens, lambda t: t.rlike(r"^\+?[0-9]+$")),
+                         lambda t: t.try_cast("bigint"))
     guesses = F.filter(values, lambda v: v.between(lo, hi))
     ex = posts.where(F.col("text").isNotNull()).select(
         "id", "username", "timestamp", "thread_page", "thread_name",

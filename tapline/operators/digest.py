@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapline.functions import columns as C
@@ -23,6 +23,13 @@ from tapline.operators.rewrite import SHELL_SLOT, _fold_replace
 PAGES_PER_PART = 25
 
 
+def _escaped(text: Column) -> Column:
+    """Plain text as markup."""
+    for mark, name in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
+        text = F.replace(text, F.lit(mark), F.lit(name))
+    return text
+
+
 def render_post_cards(selected: DataFrame, post_html: DataFrame, posts: DataFrame,
                       users: DataFrame) -> DataFrame:
     """Digest cards for the selected posts.
@@ -39,18 +46,15 @@ def render_post_cards(selected: DataFrame, post_html: DataFrame, posts: DataFram
     drop = F.transform("p.drop", lambda d: F.struct(d.alias("old"), F.lit("").alias("new")))
     loc = F.col("p.location_link")
     unlink = F.when(loc.isNotNull(), F.array(F.struct(
-        loc.source.alias("old"), C.shorten_location(loc.text).alias("new"))))
+        loc.source.alias("old"), _escaped(C.shorten_location(loc.text)).alias("new"))))
     body = _fold_replace(_fold_replace(F.col("html"), drop), unlink)
     pid = F.col("id").cast("string")
-    meta = F.concat(
-        F.lit('<div class="cardMeta">Post ID '), pid,
-        F.lit(' &middot; Page <a class="page_number" target="_blank" href="'),
-        F.coalesce("url", F.lit("")), F.lit('">'),
-        F.coalesce(F.col("thread_page").cast("string"), F.lit("?")), F.lit("</a> &middot; "),
-        F.coalesce(F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss"), F.lit("")),
-        F.lit("</div>\n"))
-    card = F.concat(F.lit('<div class="card" id="'), pid, F.lit('"><a name="'), pid,
-                    F.lit('"></a>\n'), meta, body, F.lit("\n</div>"))
+    page = F.concat(F.lit("page "), F.coalesce(F.col("thread_page").cast("string"), F.lit("unknown")))
+    about = F.concat_ws(", ", F.concat(F.lit("#"), pid),
+                        F.coalesce(F.concat(F.lit('<a href="'), F.col("url"), F.lit('">'), page, F.lit("</a>")), page),
+                        F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss"))
+    card = F.concat(F.lit('<article class="card" id="'), pid, F.lit('"><p class="about">'), about, F.lit("</p>"),
+                    body, F.lit("</article>"))
     return j.select("id", card.alias("card"))
 
 
@@ -88,7 +92,7 @@ def assemble_digests(rows: DataFrame, shells: DataFrame,
     from a plan would compute the cards a second time.
     """
     parts = (rows.groupBy("thread_name", "selection", "part")
-             .agg(F.expr("listagg(card, '\n<br/>\n') WITHIN GROUP (ORDER BY ord)").alias("body"),
+             .agg(F.expr("listagg(card, '\n') WITHIN GROUP (ORDER BY ord)").alias("body"),
                   F.count(F.lit(1)).alias("posts"),
                   F.min("thread_page").alias("first_page"),
                   F.max("thread_page").alias("last_page")))
@@ -101,9 +105,9 @@ def assemble_digests(rows: DataFrame, shells: DataFrame,
         F.col("last_page").cast("string")))
     of_total = (F.concat(F.lit(" of "), F.col("total").cast("string"), F.lit(" in the selection"))
                 if totals is not None else F.lit(""))
-    footer = F.concat(F.lit('\n<footer><div id="copyright">Part '), F.col("part").cast("string"),
+    footer = F.concat(F.lit('<p class="part-summary">Part '), F.col("part").cast("string"),
                       pages, F.lit(": "), F.col("posts").cast("string"), F.lit(" posts"),
-                      of_total, F.lit("</div></footer>\n"))
+                      of_total, F.lit("</p>"))
     filled = F.concat(F.col("body"), footer)
     html = F.when(F.col("shell").isNotNull(), F.replace("shell", F.lit(SHELL_SLOT), filled)) \
         .otherwise(F.concat(F.lit("<html><body><ol>"), filled, F.lit("</ol></body></html>")))

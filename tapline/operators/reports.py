@@ -23,18 +23,16 @@ def int_percent(num: Column, den: Column) -> Column:
 
 
 def liked_posts(posts: DataFrame, likes: DataFrame) -> DataFrame:
-    """Each distinct like with the liked post's thread, author and gif flag.
+    """Each like with the liked post's thread, author and gif flag.
 
-    Copies of a (post, liker) pair are dropped after the join: the join
-    already clusters rows by post id, so the de-duplication needs no shuffle
-    of its own.
+    (post_id, user_id) is the key of ``likes``, so nothing repeats.
     """
     p = posts.where(F.col("id").isNotNull()).select(
         F.col("id").alias("post_id"), "thread_name",
         F.col("user_id").alias("author"), (F.col("gifs") > 0).alias("gif"))
     l = likes.where(F.col("post_id").isNotNull()).select(
         "post_id", F.col("user_id").alias("liker"))
-    return l.join(p, "post_id").dropDuplicates(["post_id", "liker"])
+    return l.join(p, "post_id")
 
 
 def likes_received(posts: DataFrame, likes: DataFrame) -> DataFrame:
@@ -402,14 +400,11 @@ def member_regions(users: DataFrame, region_map: DataFrame) -> DataFrame:
     """Region of each member: the stored region, else the region of the
     state their location names (``North Vale``) or abbreviates at the end
     (``Town, NV``); null when none applies.
-
-    The state table is a fixed lookup (one row per state; it does not grow
-    with the forum), so both lookups are broadcast.
     """
-    by_state = F.broadcast(region_map.groupBy(F.lower("state").alias("loc_key"))
-                           .agg(F.min("region").alias("state_region")))
-    by_abbrev = F.broadcast(region_map.groupBy(F.upper("abbrev").alias("abbrev_key"))
-                            .agg(F.min("region").alias("abbrev_region")))
+    by_state = (region_map.groupBy(F.lower("state").alias("loc_key"))
+                .agg(F.min("region").alias("state_region")))
+    by_abbrev = (region_map.groupBy(F.upper("abbrev").alias("abbrev_key"))
+                 .agg(F.min("region").alias("abbrev_region")))
     loc = F.trim("location")
     u = users.select("id", "region", F.lower(loc).alias("loc_key"),
                      F.upper(F.regexp_extract(loc, r",\s*([A-Za-z]{2})$", 1)).alias("abbrev_key"))

@@ -71,16 +71,34 @@ def localize_quote_links(post_html: DataFrame) -> DataFrame:
     return out.select("id", _fold_replace(F.col("html"), F.col("fixes")).alias("html"))
 
 
+def _bullets(html: Column) -> Column:
+    """Bare ordered lists as bullet lists; lists with attributes stay.
+
+    Walks over the list tags with a stack of open lists (``b`` for bare
+    ones), so each closing tag changes with the tag it closes.
+    """
+    tag = "</?ol(?: [^>]*)?>"
+    parts = F.arrays_zip(F.split(html, tag, -1).alias("text"),
+                         F.regexp_extract_all(html, F.lit(tag), F.lit(0)).alias("tag"))
+
+    def step(done: Column, part: Column) -> Column:
+        found = F.coalesce(part["tag"], F.lit(""))
+        closes, bare = found == "</ol>", found == "<ol>"
+        new = F.when(bare, "<ul>").when(closes & done["open"].startswith("b"), "</ul>").otherwise(found)
+        stack = (F.when(closes, F.substring(done["open"], 2, 1 << 30)).when(bare, F.concat(F.lit("b"), done["open"]))
+                 .when(found != "", F.concat(F.lit("a"), done["open"])).otherwise(done["open"]))
+        return F.struct(stack.alias("open"), F.concat(done["out"], part["text"], new).alias("out"))
+
+    start = F.struct(F.lit("").alias("open"), F.lit("").alias("out"))
+    return F.when(html.contains("<ol"), F.aggregate(parts, start, step, lambda done: done["out"])).otherwise(html)
+
+
 def normalize_post_markup(post_html: DataFrame) -> DataFrame:
     """Bare ``<ol>`` lists become ``<ul>`` and each post is wrapped in a
-    ``div`` with an anchor named after its id."""
+    section that links can address by the post's id."""
     h = F.col("html")
-    lists = F.replace(h, F.lit("<ol>"), F.lit("<ul>"))
-    lists = F.when(h.contains("<ol "), lists).otherwise(
-        F.replace(lists, F.lit("</ol>"), F.lit("</ul>")))
-    pid = F.col("id").cast("string")
-    wrapped = F.concat(F.lit('<div id="'), pid, F.lit('"><a name="'), pid, F.lit('"></a>\n'),
-                       lists, F.lit("\n</div>"))
+    wrapped = F.concat(F.lit('<section class="post" id="'), F.col("id").cast("string"), F.lit('">'),
+                       _bullets(h), F.lit("</section>"))
     return post_html.where(h.isNotNull()).select("id", wrapped.alias("html"))
 
 
@@ -92,7 +110,9 @@ def expand_thumbnails(post_html: DataFrame, base: str = ATTACHMENT_BASE) -> Data
     def full(t: Column) -> Column:
         return F.when(t.href.startswith("http"), t.href).otherwise(F.concat(F.lit(base), t.href))
 
-    pairs = F.transform("p.thumbs", lambda t: F.struct(
+    # A link without a target or without an image inside is no thumbnail.
+    thumbs = F.filter("p.thumbs", lambda t: t.href.isNotNull() & t.img_src.isNotNull())
+    pairs = F.transform(thumbs, lambda t: F.struct(
         t.source.alias("old"),
         F.concat(F.lit('<img src="'), full(t), F.lit('" class="bbCodeImage" data-url="'),
                  full(t), F.lit('" />')).alias("new")))

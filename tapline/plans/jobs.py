@@ -53,7 +53,7 @@ def enrich_posts(spark: SparkSession, root: str, store: str | None = None) -> Da
     """Posts with media counts and hint recomputed, written back by id."""
     s = Store(spark, root)
     out = E.enrich_posts(s.forum_posts, s.post_html, s.participants)
-    written = _store(spark, "enrich_posts", store).write("forum_posts", out, 1)
+    written = _store(spark, "enrich_posts", store).write("forum_posts", out)
     return written.select("id", "thread_name", "user_id", "gifs", "pics", "other_media", "hint")
 
 
@@ -63,9 +63,10 @@ def upsert_pages(spark: SparkSession, root: str, store: str | None = None) -> Da
     ks = _store(spark, "upsert_pages", store)
     snaps = Store(spark, root).thread_pages
     old = ks.read("thread_pages", schema=TABLES["thread_pages"][0])
-    merged = M.upsert_pages(snaps if old is None else old.unionByName(snaps))
-    version = (ks.latest_version("thread_pages") or 0) + 1
-    return ks.write("thread_pages", merged, version)
+    if old is not None:
+        key = ["name", "number", "fetched_at"]
+        snaps = old.unionByName(snaps.join(old.select(*key), key, "left_anti"))
+    return ks.write("thread_pages", M.upsert_pages(snaps))
 
 
 def purge_empty_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +78,7 @@ def merge_users(spark: SparkSession, root: str, store: str | None = None) -> Dat
     """Profile-page records merged into the users table."""
     s = Store(spark, root)
     merged = M.merge_users(s.forum_users, X.extract_profiles(s.profile_pages))
-    return _store(spark, "merge_users", store).write("forum_users", merged, 1)
+    return _store(spark, "merge_users", store).write("forum_users", merged)
 
 
 def user_backfill(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -92,16 +93,17 @@ def user_backfill(spark: SparkSession, root: str, store: str | None = None) -> D
     # Settling reads the sightings several times; write them once (one row
     # per distinct user record) so the pages are parsed once.
     sightings = ks.write("sightings", X.distinct_authors(I.author_sightings(fresh))
-                         .where(F.col("id").isNotNull()), 1)
+                         .where(F.col("id").isNotNull()))
     merged = M.merge_users(s.forum_users, M.settle_sightings(sightings))
-    return ks.write("forum_users", merged, 1)
+    return ks.write("forum_users", merged)
 
 
 def add_participants(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Rosters of first pages added to participants for new pairs."""
     s = Store(spark, root)
     merged = M.add_participants(s.participants, X.detect_rosters(s.thread_pages))
-    return _store(spark, "add_participants", store).write("participants", merged, 1)
+    written = _store(spark, "add_participants", store).write("participants", merged)
+    return written.select("thread_name", "user_id", "username", "my_sender", "haul_id", "list_order")
 
 
 def pair_partners(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +115,7 @@ def pair_partners(spark: SparkSession, root: str) -> DataFrame:
 def conform_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Key and reference violations of the stored tables, written out."""
     tables = {n: read_table(spark, root, n) for n in Q.KEYS}
-    return _store(spark, "conform_tables", store).write("violations", Q.conform_tables(tables), 1)
+    return _store(spark, "conform_tables", store).write("violations", Q.conform_tables(tables))
 
 
 def quarantine_pages(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -156,7 +158,7 @@ def guess_ledger(spark: SparkSession, root: str, path: str | None = None) -> Dat
     the stored rows, so the post texts are read a single time.
     """
     guesses = _store(spark, "guesses", None).write(
-        "guesses", G.extract_guesses(Store(spark, root).forum_posts), 1)
+        "guesses", G.extract_guesses(Store(spark, root).forum_posts))
     out = path or new_run_dir(spark, "guess_ledger")
     (guesses.select("guess", "username",
                     F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss").alias("time"),
@@ -183,12 +185,12 @@ def parse_threads_batch(spark: SparkSession, root: str, store: str | None = None
         F.col("number") >= F.col("start_page")).drop("start_page")
     # Parse once: the parsed posts feed three writes, and re-running the
     # markup parse for each would triple the most expensive step.
-    fresh = ks.write("parsed", I.parse_snapshot_posts(kept), 1)
+    fresh = ks.write("parsed", I.parse_snapshot_posts(kept))
     ks.append("errors", I.bad_time_rows(fresh))
     win = I.winning_parsed(fresh)
     ks.write("post_html", s.post_html.join(win.select("id"), "id", "left_anti").unionByName(
-        win.select("id", "thread_name", "html")), 1)
-    return ks.write("forum_posts", I.merged_posts(posts, fresh), 1)
+        win.select("id", "thread_name", "html")))
+    return ks.write("forum_posts", I.merged_posts(posts, fresh))
 
 
 SELECTIONS = ("all_posts", "known_hauls", "derived_hauls", "candidate_hints")
@@ -237,7 +239,7 @@ def thread_digest_job(spark: SparkSession, root: str, path: str | None = None) -
     cards = D.render_post_cards(sel, s.post_html, s.forum_posts, s.forum_users)
     # Cards are stored once, so the per-selection totals in the footers
     # are counted from two small columns instead of a second parse.
-    rows = _store(spark, "digest_cards", None).write("cards", D.card_rows(sel, cards), 1)
+    rows = _store(spark, "digest_cards", None).write("cards", D.card_rows(sel, cards))
     totals = rows.groupBy("thread_name", "selection").agg(F.count(F.lit(1)).alias("total"))
     digests = D.assemble_digests(rows, W.build_page_shells(s.thread_pages), totals)
     out = D.write_digests(digests, path or new_run_dir(spark, "thread_digest_job"))

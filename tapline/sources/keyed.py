@@ -51,10 +51,9 @@ class KeyedStore:
         return f"{self.root}/{table}/v={version:012d}/a={attempt}"
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_COMMITS).parquet(f"{self.root}/_commits")
-        except Exception:
-            return None
+        """The commit log, or None before the first commit; a log that cannot be read is an error."""
+        path = f"{self.root}/_commits"
+        return self.spark.read.schema(_COMMITS).parquet(path) if self._exists(path) else None
 
     def _committed(self, table: str, version: int | None = None) -> dict[int, str]:
         """Version -> attempt of the committed versions of ``table`` (only
@@ -88,10 +87,13 @@ class KeyedStore:
             reader = reader.schema(schema)
         return reader.parquet(self.folder(table, v, committed[v]))
 
-    def write(self, table: str, df: DataFrame, version: int,
+    def write(self, table: str, df: DataFrame, version: int | None = None,
               partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as ``version`` of ``table``, commit it, and return
-        the written table read back (so later steps start from the file)."""
+        """Write ``df`` as ``version`` of ``table`` (default: the next one),
+        commit it, and return the written table read back (so later steps
+        start from the file)."""
+        if version is None:
+            version = (self.latest_version(table) or 0) + 1
         attempt = uuid.uuid4().hex
         writer = df.write.mode("errorifexists")
         if partition_by:
@@ -138,15 +140,13 @@ class KeyedStore:
         ``table``, version at most ``as_of``; one entry per bucket, so the
         result is bounded by the table's bucket count."""
         if as_of not in self._buckets:
-            try:
-                c = self.spark.read.schema(_BUCKET_COMMITS).parquet(
-                    f"{self.root}/_bucket_commits")
+            path, latest = f"{self.root}/_bucket_commits", []
+            if self._exists(path):
+                c = self.spark.read.schema(_BUCKET_COMMITS).parquet(path)
                 if as_of is not None:
                     c = c.where(F.col("version") <= as_of)
                 latest = (c.groupBy("table", "bucket")
                           .agg(F.max(F.struct("version", "attempt")).alias("m")).collect())
-            except Exception:
-                latest = []
             self._buckets[as_of] = {(r[0], r[1]): (r[2][0], r[2][1]) for r in latest}
         wanted = None if buckets is None else {int(b) for b in buckets}
         return {b: va for (t, b), va in self._buckets[as_of].items()
@@ -177,10 +177,10 @@ class KeyedStore:
         df.write.mode("append").parquet(f"{self.root}/{table}")
 
     def read_appended(self, table: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
-        except Exception:
+        path = f"{self.root}/{table}"
+        if not self._exists(path):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
 
 def upsert_by_key(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:

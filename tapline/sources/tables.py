@@ -40,17 +40,17 @@ class Store:
 
 def scan_pages(pages: DataFrame, thread: str | None = None,
                from_page: int | None = None) -> DataFrame:
-    """Stored pages that can hold posts, each identical row once.
+    """Stored pages that can hold posts; (name, number, fetched_at) is their key.
 
     Page 0 is the thread template and null html has nothing to parse.
     Different snapshots of one page all stay: they differ in ``fetched_at``.
     ``thread`` and ``from_page`` narrow the scan to one thread from a page
-    on.  The filters sit below the distinct, so they reach the Parquet scan.
+    on.
     """
     cond = (F.col("number") >= max(1, from_page or 1)) & F.col("html").isNotNull()
     if thread is not None:
         cond = cond & (F.col("name") == thread)
-    return pages.where(cond).select("name", "number", "url", "html", "fetched_at").distinct()
+    return pages.where(cond).select("name", "number", "url", "html", "fetched_at")
 
 
 # DuckDB SQL of the stored pages that can hold posts, each identical row once.
@@ -63,12 +63,10 @@ WHERE number >= 1 AND html IS NOT NULL
 def latest_snapshots(pages: DataFrame) -> DataFrame:
     """One row per (name, number): the snapshot fetched last.
 
-    ``max_by`` over a struct keeps the whole row and runs as a hash
-    aggregate with a partial phase, so a thread with thousands of pages
-    never gathers its rows in one task.  Ties on ``fetched_at`` are exact
-    copies by the table's promise, so any of them may win.
+    The latest time is found on three narrow columns; the pages are then
+    joined to it, so their html is never sorted in an aggregation.
+    (name, number, fetched_at) is the key of ``pages``.
     """
-    cols = [c for c in pages.columns if c not in ("name", "number")]
-    return (pages.groupBy("name", "number")
-            .agg(F.max_by(F.struct(*cols), F.col("fetched_at")).alias("s"))
-            .select("name", "number", *[F.col("s." + c).alias(c) for c in cols]))
+    key = ["name", "number", "fetched_at"]
+    newest = pages.groupBy("name", "number").agg(F.max("fetched_at").alias("fetched_at"))
+    return pages.join(newest.select(*key), key, "left_semi")

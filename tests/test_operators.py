@@ -68,7 +68,7 @@ def test_participation_ratios(spark):
                          (3, 2, "", 3, "T", 0, 0), (4, 3, "", 4, "T", 0, 0),
                          (5, 3, "", 5, "T", 0, 0), (6, 3, "", 6, "T", 0, 0),
                          (7, 3, "", 7, "T", 0, 0)])
-    likes = spark.createDataFrame([(1, 9, TS), (2, 9, TS), (2, 8, TS), (3, 2, TS), (3, 2, TS),
+    likes = spark.createDataFrame([(1, 9, TS), (2, 9, TS), (2, 8, TS), (3, 2, TS),
                                    (3, 3, TS)], T.LIKES)
     users = spark.createDataFrame([(1, "one", None, None, None)], T.USERS)
     parts = spark.createDataFrame([], T.PARTICIPANTS)
@@ -312,13 +312,13 @@ def test_purge_and_scan_scopes(spark):
 
     t0, t1 = dt.datetime(2019, 1, 1), dt.datetime(2019, 1, 2)
     pages = spark.createDataFrame([
-        ("A", 1, "a1", "<html/>", None, None, t0), ("A", 1, "a1", "<html/>", None, None, t0),
+        ("A", 1, "a1", "<html/>", None, None, t0),
         ("A", 2, "a2", None, None, None, t0), ("A", 3, "a3", "<p/>", None, None, t1),
         ("B", 1, "b1", None, None, None, t0), ("B", 0, "b0", "<t/>", None, None, t0)], T.PAGES)
     urls = spark.createDataFrame([("a2",), ("zz",)], "url string")
     assert sorted(r["url"] for r in M.purge_empty_pages(pages).collect()) == \
-        ["a1", "a1", "a3", "b0"]
+        ["a1", "a3", "b0"]
     assert sorted(r["url"] for r in M.purge_empty_pages(pages, urls).collect()) == \
-        ["a1", "a1", "a3", "b0", "b1"]
+        ["a1", "a3", "b0", "b1"]
     assert sorted(r["url"] for r in scan_pages(pages).collect()) == ["a1", "a3"]
     assert [r["url"] for r in scan_pages(pages, thread="A", from_page=2).collect()] == ["a3"]
