@@ -39,7 +39,8 @@ def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token sequences of 4,096 tokens, one row per piece of a document."""
-    return packing.pack(docs, word_vocabulary())
+    # Python workers still hold memory from the earlier stages, so fewer words are remembered.
+    return packing.pack(docs, word_vocabulary(), cached_words=300_000)
 
 
 STAGES = [

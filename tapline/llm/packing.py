@@ -35,7 +35,7 @@ from tapline.llm.wordids import WordIds
 RANK_BITS = 44
 
 
-def tokenize(docs: DataFrame, vocabulary: str, capacity: int, end_id: int,
+def tokenize(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, cached_words: int,
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces of at most ``capacity`` tokens: id, ``piece``, ``start``, ``ids``, ``length``.
 
@@ -50,7 +50,7 @@ def tokenize(docs: DataFrame, vocabulary: str, capacity: int, end_id: int,
     end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, seen = WordIds(vocabulary), TaskContext.get().partitionId(), defaultdict(int)
+        words, part, seen = WordIds(vocabulary, cached_words), TaskContext.get().partitionId(), defaultdict(int)
         for batch in slices(batches):
             # Case does not matter to the tokenizer, except in special tokens such as <|end|>.
             texts = [(t if b"<|" in t else t.lower()).split() for t in utf8(batch.column(1))]
@@ -132,7 +132,7 @@ def plan_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int
 
 
 def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 1,
-         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+         id_col: str = "doc_id", text_col: str = "text", cached_words: int = 600_000) -> DataFrame:
     """Place every document in sequences of at most ``capacity`` tokens.
 
     ``vocabulary`` is the JSON text of a tokenizer whose pieces never cross
@@ -141,10 +141,13 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 1
     unsigned 32-bit token ids, as in a token file), ``sequence_id`` and
     ``offset``; the pieces of a sequence leave no gap between them.
 
+    Each task remembers the ids of ``cached_words`` words, about 200 bytes
+    each; fewer save memory and cost time.
+
     A null or empty text is the end token alone.  Repeated rows are packed
     each; an empty table gives no rows.  Other columns are not carried.
     """
-    pieces = stored(tokenize(docs, vocabulary, capacity, end_id, id_col, text_col), "packing")
+    pieces = stored(tokenize(docs, vocabulary, capacity, end_id, cached_words, id_col, text_col), "packing")
     counts = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("skip"))

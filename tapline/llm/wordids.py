@@ -14,7 +14,6 @@ import re
 
 import numpy as np
 
-CACHED_WORDS = 300_000
 WORD_END = "</w>"
 #: Per line, a lower-case Latin stem and marks that the tokenizer always splits off, or another word.
 PARTS = re.compile(r"([a-zß-öø-ÿ]+)([.,!?;:$*#%&|]*)\n|([^\n]+)\n")
@@ -30,11 +29,12 @@ def byte_symbols() -> dict[str, int]:
 class WordIds(dict):
     """Words (UTF-8) to their ids as little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, most: int):
         import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.most = most
         self.marks = {"": b""}
         spec, symbols = json.loads(vocabulary), byte_symbols()
         special = {t["content"] for t in spec["added_tokens"]}
@@ -50,7 +50,7 @@ class WordIds(dict):
     def learn(self, texts: list[list[bytes]]) -> None:
         """Look up all words of some texts; forgets earlier ones when it holds too many."""
         new = set().union(*texts)
-        if len(self) + len(new) > CACHED_WORDS:
+        if len(self) + len(new) > self.most:
             self.clear()
         new = list(new.difference(self))
         found = PARTS.findall(b"\n".join([*new, b""]).decode().lower())
