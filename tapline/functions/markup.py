@@ -145,6 +145,8 @@ class PostReader(_Reader):
         self.mention_quoted: list[bool] = []
         self.quote_links: list[tuple] = []
         self.thumbs: list[tuple] = []
+        self.untagged: list[list[str]] = [[]]
+        self._gap = False
         self._buf: dict[str, list[str]] = {}
         self._thumb_img: list = []
 
@@ -181,6 +183,10 @@ class PostReader(_Reader):
                 m.add("abbr")
                 self._buf["abbr"] = []
         elif tag == "a":
+            if ("username" in cls and "data-user" in a and self.inside("body")
+                    and not self.inside("quote")):
+                m.add("tagged")
+                self.untagged.append([])
             if self.inside("usertext") and not self._author_done:
                 self._author_done = True
                 self.author_href = a.get("href")
@@ -213,7 +219,7 @@ class PostReader(_Reader):
         quoted = self.inside("quote")
         if tag == "img":
             if self.inside("body"):
-                self.images.append((a.get("src"), a.get("data-url"), quoted, raw))
+                self.images.append((a.get("src"), a.get("data-url"), quoted, self._pos()))
             if self.inside("thumb"):
                 self._thumb_img.append(a.get("src"))
         elif tag == "iframe":
@@ -227,10 +233,8 @@ class PostReader(_Reader):
                 if w.get("data-s9e-mediaembed"):
                     attr = w["data-s9e-mediaembed"]
                     break
-            outer = raw
-            if wrappers:
-                outer = self.text_of_start(wrappers[0]) or raw
-            self.embeds.append((a.get("src"), attr, quoted, outer))
+            self.embeds.append((a.get("src"), attr, quoted,
+                                wrappers[0][3] if wrappers else self._pos()))
         elif tag == "a":
             cls = _classes(a)
             if "username" in cls and "data-user" in a:
@@ -241,21 +245,24 @@ class PostReader(_Reader):
         elif tag == "br" and self.inside("body"):
             self.out[-1].append("\n")
 
-    def text_of_start(self, entry) -> str | None:
-        return entry[1].get("\0raw")
-
     def handle_starttag(self, tag, attrs):
+        self._gap = True
         super().handle_starttag(tag, attrs)
-        if tag == "span" and self.stack and self.stack[-1][0] == "span":
-            self.stack[-1][1]["\0raw"] = self.get_starttag_text() or ""
+
+    def handle_endtag(self, tag):
+        self._gap = True
+        super().handle_endtag(tag)
+
+    def handle_comment(self, data):
+        self._gap = True
 
     def on_end(self, tag, a, marks, start, end):
         if not marks:
             return
         if "drop" in marks:
-            self.drop.append(self.text[start:end])
+            self.drop.append((start, end))
         if "loc" in marks:
-            self.location_link = (self.text[start:end], "".join(self._buf.pop("loc", [])))
+            self.location_link = (start, end, "".join(self._buf.pop("loc", [])))
         if "author" in marks:
             self.author_name = "".join(self._buf.pop("author", []))
         if "dd" in marks:
@@ -265,7 +272,7 @@ class PostReader(_Reader):
         if "abbr" in marks:
             self.time_abbr = "".join(self._buf.pop("abbr", []))
         if "thumb" in marks:
-            self.thumbs.append((self.text[start:end], a.get("href"),
+            self.thumbs.append((start, end, a.get("href"),
                                 self._thumb_img[0] if self._thumb_img else None))
         if "quote" in marks and self.inside("body") and len(self.out) > 1:
             lines = [ln.strip() for ln in "".join(self.out.pop()).split("\n")]
@@ -280,6 +287,9 @@ class PostReader(_Reader):
             if not self.inside("quote"):
                 self.own.append(data)
                 self.out[-1].append(data)
+                if not self.inside("tagged"):
+                    self.untagged[-1].append(" " + data if self._gap else data)
+                    self._gap = False
             elif not self.inside("expand"):
                 self.out[-1].append(data)
 
@@ -291,13 +301,14 @@ class PostReader(_Reader):
                 self.time_abbr, self.time_title, "".join(self.own).strip(),
                 "".join(self.out[0]).strip(), self.images, self.embeds,
                 self.mentions, self.quote_links, self.thumbs, self.drop,
-                self.location_link, self.mention_quoted)
+                self.location_link, self.mention_quoted,
+                ["".join(part) for part in self.untagged])
 
 
 POST_FIELDS = ("author_href", "author_name", "panel", "number_text", "time_abbr",
                "time_title", "own_text", "quoted_text", "images", "embeds",
                "mentions", "quote_links", "thumbs", "drop", "location_link",
-               "mention_quoted")
+               "mention_quoted", "untagged")
 
 
 def _is_card_clutter(tag: str, a: dict, cls: set) -> bool:
@@ -324,19 +335,22 @@ def read_post(html: str | None):
     * own_text: body text outside quotes, ends stripped.
     * quoted_text: body text with ``<br>`` as newlines, quoted lines
       prefixed ``> `` (once per depth) and expand labels left out.
-    * images: ``(src, data_url, quoted, start_tag)`` of body images.
-    * embeds: ``(src, provider, quoted, outer_start_tag)`` of content
-      iframes; provider is ``data-s9e-mediaembed`` of the outermost of the
+    * images: ``(src, data_url, quoted, at)`` of body images; ``at`` is the
+      0-based offset of the tag in the markup, as are all offsets below.
+    * embeds: ``(src, provider, quoted, at)`` of content iframes, ``at``
+      being that of the outermost of the wrapping spans; provider is ``data-s9e-mediaembed`` of the outermost of the
       two nearest wrapping spans, the inner span, or the iframe.
     * mentions: ``data-user`` values of content ``a.username`` links;
       mention_quoted says, for each, whether it sits inside a quote.
     * quote_links: ``(start_tag, href, depth)`` of ``a.AttributionLink``;
       depth is the number of quote blocks around the link (1 for a quote
       of another post, 2 for a quote inside that quote, ...).
-    * thumbs: ``(element_source, href, img_src)`` of ``a.LbTrigger``.
-    * drop: sources of the elements a digest card leaves out.
-    * location_link: ``(element_source, text)`` of the author's location
-      link, or None.
+    * thumbs: ``(start, end, href, img_src)`` of ``a.LbTrigger``.
+    * drop: ``(start, end)`` of the elements a digest card leaves out.
+    * location_link: ``(start, end, text)`` of the author's location link,
+      or None.
+    * untagged: own text cut at each tagged member, the tags left out; other
+      markup between two pieces of text becomes a space.
     """
     if html is None:
         return None
@@ -422,9 +436,9 @@ class PageReader(_Reader):
             inner_end = close if close >= self._list_inner else end
             self.list_span = (self._list_inner, inner_end)
         if "notice" in marks:
-            self.notices.append(self.text[start:end])
+            self.notices.append((start, end))
         if "chrome" in marks:
-            self.chrome.append(self.text[start:end])
+            self.chrome.append((start, end))
         for key in ("nav", "starter", "sabbr"):
             if key in marks:
                 val = "".join(self._buf.pop(key, []))
@@ -439,7 +453,7 @@ class PageReader(_Reader):
 
 PAGE_FIELDS = ("canonical", "nav", "starter_href", "starter_name", "start_abbr",
                "start_title", "has_title", "has_list", "posts", "notices", "chrome",
-               "list_start", "list_end")
+               "list_start", "list_end", "last_post")
 
 
 def read_page(html: str | None):
@@ -448,9 +462,10 @@ def read_page(html: str | None):
     posts lists ``(id_text, element_source, number_text)`` for each ``li``
     whose id starts with ``post-`` and that sits directly in the first
     ``ol.messageList``; number_text is its first ``a.postNumber`` text.
-    notices and chrome are the sources of the notice panel and of the
-    header, login bar, quick reply and quick navigation; list_start and
-    list_end are the 0-based offsets of the message list's content.
+    notices and chrome are the ``(start, end)`` offsets of the notice panel
+    and of the header, login bar, quick reply and quick navigation;
+    list_start and list_end are those of the message list's content.
+    last_post is ``(id_text, number_text)`` of the last post, or None.
     """
     if html is None:
         return None
@@ -458,7 +473,7 @@ def read_page(html: str | None):
     span = r.list_span or (None, None)
     return (r.canonical, r.nav, r.starter_href, r.starter_name, r.start_abbr,
             r.start_title, r.has_title, r.has_list, r.posts, r.notices, r.chrome,
-            span[0], span[1])
+            span[0], span[1], r.posts[-1][::2] if r.posts else None)
 
 
 # --------------------------------------------------------------------------

@@ -1,7 +1,7 @@
 """Thread digests: selected posts as cards inside an empty page shell.
 
 A digest is one HTML document per thread and selection.  A long thread's
-digest is split into numbered parts by page range (``PAGES_PER_PART``
+digest is split into numbered parts by page range (``pages_per_part``
 pages each), so no document — and no task — grows with the thread: a
 thread holding a third of all posts still yields many bounded parts.
 Within a part the cards follow the selection's order.
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tapline.functions import columns as C
 from tapline.operators.extract import parsed_posts
-from tapline.operators.rewrite import SHELL_SLOT, _fold_replace
+from tapline.operators.rewrite import SHELL_SLOT, cuts, edit, splice
 
 # Thread pages whose posts go into one digest part (at most 500 posts).
 PAGES_PER_PART = 25
@@ -40,14 +40,14 @@ def render_post_cards(selected: DataFrame, post_html: DataFrame, posts: DataFram
     ``selected`` needs ``id``; every other input is joined on the post id.
     """
     ids = selected.select("id").distinct()
-    parsed = parsed_posts(post_html.join(ids, "id", "left_semi"), keep=["id", "html"])
+    parsed = parsed_posts(post_html.join(ids, "id", "left_semi"), keep=["id", "html"],
+                          fields=["drop", "location_link"])
     p = posts.select("id", "thread_page", "timestamp", "url", "user_id")
     j = parsed.join(p, "id", "left")
-    drop = F.transform("p.drop", lambda d: F.struct(d.alias("old"), F.lit("").alias("new")))
     loc = F.col("p.location_link")
-    unlink = F.when(loc.isNotNull(), F.array(F.struct(
-        loc.source.alias("old"), _escaped(C.shorten_location(loc.text)).alias("new"))))
-    body = _fold_replace(_fold_replace(F.col("html"), drop), unlink)
+    place = edit(loc["start"], loc["end"], _escaped(C.shorten_location(loc["text"])))
+    body = splice(F.col("html"), F.concat(cuts("p.drop"), F.filter(
+        F.array(place), lambda e: e["start"].isNotNull())))
     pid = F.col("id").cast("string")
     page = F.concat(F.lit("page "), F.coalesce(F.col("thread_page").cast("string"), F.lit("unknown")))
     about = F.concat_ws(", ", F.concat(F.lit("#"), pid),
@@ -58,7 +58,8 @@ def render_post_cards(selected: DataFrame, post_html: DataFrame, posts: DataFram
     return j.select("id", card.alias("card"))
 
 
-def card_rows(selected: DataFrame, cards: DataFrame) -> DataFrame:
+def card_rows(selected: DataFrame, cards: DataFrame,
+              pages_per_part: int = PAGES_PER_PART) -> DataFrame:
     """Each selected post's card with its digest part and sort key.
 
     ``selected`` has ``selection``, ``thread_name``, ``id``, ``thread_page``
@@ -66,11 +67,12 @@ def card_rows(selected: DataFrame, cards: DataFrame) -> DataFrame:
     """
     return (selected.join(cards, "id")
             .select("thread_name", "selection", "thread_page", "ord", "card",
-                    (((F.coalesce("thread_page", F.lit(1)) - 1) / F.lit(PAGES_PER_PART))
+                    (((F.coalesce("thread_page", F.lit(1)) - 1) / F.lit(pages_per_part))
                      .cast("int") + 1).alias("part")))
 
 
-def build_digests(selected: DataFrame, cards: DataFrame, shells: DataFrame) -> DataFrame:
+def build_digests(selected: DataFrame, cards: DataFrame, shells: DataFrame,
+                  pages_per_part: int = PAGES_PER_PART) -> DataFrame:
     """Join each selection's cards, in selection order, into the thread shell.
 
     ``shells`` has ``name`` and ``html``.  Each part ends with a footer
@@ -79,7 +81,7 @@ def build_digests(selected: DataFrame, cards: DataFrame, shells: DataFrame) -> D
     computed once; see :func:`assemble_digests` for footers that also count
     the whole selection.
     """
-    return assemble_digests(card_rows(selected, cards), shells)
+    return assemble_digests(card_rows(selected, cards, pages_per_part), shells)
 
 
 def assemble_digests(rows: DataFrame, shells: DataFrame,

@@ -9,11 +9,13 @@ job groups rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapline.functions import columns as C
-from tapline.operators.parse import (parse_like_pages, parse_pages, parse_posts,
+from tapline.operators.parse import (parse_like_pages, parse_page_posts, parse_pages, parse_posts,
                                      parse_profiles)
 from tapline.sources.tables import latest_snapshots
 
@@ -31,10 +33,12 @@ PICTURE_PROVIDERS = ("imgur", "instagram")
 ATTACHMENT_PATH = "/community/attachments/"
 
 
-def parsed_posts(post_html: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Rows of ``post_html`` with markup, plus the parsed struct ``p``."""
+def parsed_posts(post_html: DataFrame, keep: list[str] | None = None,
+                 fields: Sequence[str] | None = None) -> DataFrame:
+    """Rows of ``post_html`` with markup, plus the parsed struct ``p`` with
+    the ``fields`` asked for (default: all)."""
     keep = ["id", "thread_name"] if keep is None else keep
-    return parse_posts(post_html.where(F.col("html").isNotNull()), keep=keep)
+    return parse_posts(post_html.where(F.col("html").isNotNull()), keep=keep, fields=fields)
 
 
 def _is_gif(url: Column) -> Column:
@@ -161,6 +165,20 @@ def media_count_columns() -> list[Column]:
             n_kind("other").cast("int").alias("other_media")]
 
 
+def media_lines() -> Column:
+    """A line ``[kind] URL`` for each unquoted image and frame of a parsed post ``p``."""
+    def image(i: Column) -> Column:
+        url = F.coalesce(i.data_url, i.src)
+        return F.concat(F.when(_is_gif(url), "[gif] ").otherwise("[pic] "), url)
+
+    def frame(e: Column) -> Column:
+        _, url, kind = _embed_fields(e)
+        return F.concat(F.lit("["), kind, F.lit("] "), url)
+
+    return F.concat(F.transform(F.filter(_counted_images(F.col("p.images")), lambda i: ~i.quoted), image),
+                    F.transform(F.filter("p.embeds", lambda e: ~e.quoted), frame))
+
+
 def media_counts(parsed: DataFrame) -> DataFrame:
     """Unquoted gifs, pictures and other media of every post with markup."""
     return parsed.select(F.col("id").alias("post_id"), *media_count_columns())
@@ -182,16 +200,17 @@ def extract_mentions(parsed: DataFrame) -> DataFrame:
                      uid.alias("user_id"), name.alias("username"))
 
 
-def page_posts(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def page_posts(pages: DataFrame, keep: list[str], fields: Sequence[str] = (),
+               with_html: bool = True) -> DataFrame:
     """One row per post element of each page: page columns in ``keep`` plus
-    ``post_id``, ``post_html`` and ``number_text``.  Pages with null html or
-    no message list give no rows."""
-    keep = ["name", "number", "url", "fetched_at"] if keep is None else keep
-    parsed = parse_pages(pages.where(F.col("html").isNotNull()), keep=keep)
-    return (parsed.select(*keep, F.explode("pg.posts").alias("e"))
-            .select(*keep, F.col("e.id_text").try_cast("bigint").alias("post_id"),
+    ``post_id``, ``post_html``, ``number_text``, the post's ``place`` on the
+    page and its parsed ``fields`` in ``p``.  Pages with null html or no message list give no rows."""
+    parsed = parse_page_posts(pages.where(F.col("html").isNotNull()), fields or ("number_text",), keep,
+                              with_html=with_html)
+    return (parsed.select(*keep, F.posexplode("posts").alias("place", "e"))
+            .select(*keep, "place", F.col("e.id_text").try_cast("bigint").alias("post_id"),
                     F.col("e.html").alias("post_html"),
-                    F.col("e.number_text").alias("number_text")))
+                    F.col("e.number_text").alias("number_text"), F.col("e.p").alias("p")))
 
 
 def detect_rosters(pages: DataFrame, min_mentions: int = MIN_ROSTER_MENTIONS,
@@ -206,8 +225,7 @@ def detect_rosters(pages: DataFrame, min_mentions: int = MIN_ROSTER_MENTIONS,
     """
     first = latest_snapshots(pages.where(F.col("number") == 1)
                              .select("name", "number", "html", "fetched_at"))
-    posts = page_posts(first, keep=["name"])
-    parsed = parse_posts(posts, html_col="post_html", keep=["name", "post_id"])
+    parsed = page_posts(first, keep=["name"], fields=["mentions"], with_html=False)
     counted = parsed.select("name", "post_id", F.col("p.mentions").alias("m"),
                             F.size("p.mentions").alias("n")).where(F.col("n") >= min_mentions)
     best = (counted.groupBy("name")
@@ -234,8 +252,8 @@ def index_pages(pages: DataFrame) -> DataFrame:
     post is the last post element of the message list.
     """
     src = pages.where((F.col("number") >= 1) & F.col("html").isNotNull())
-    parsed = parse_pages(src, keep=["name", "number", "fetched_at"])
-    last = F.try_element_at("pg.posts", F.lit(-1))
+    parsed = parse_pages(src, keep=["name", "number", "fetched_at"], fields=["nav", "last_post"])
+    last = F.col("pg.last_post")
     y = F.regexp_extract("pg.nav", r"Page\s+\d+\s+of\s+(\d+)", 1).try_cast("int")
     return parsed.select(
         "name", "number", "fetched_at",
@@ -250,7 +268,10 @@ def extract_threads(pages: DataFrame) -> DataFrame:
     Uses the latest-fetched page-1 snapshot that has a title bar.
     """
     src = pages.where((F.col("number") == 1) & F.col("html").isNotNull())
-    parsed = parse_pages(src, keep=["name", "fetched_at"]).where(F.col("pg.has_title"))
+    parsed = parse_pages(
+        src, keep=["name", "fetched_at"],
+        fields=["canonical", "starter_href", "starter_name", "start_abbr", "start_title",
+                "has_title"]).where(F.col("pg.has_title"))
     best = (parsed.groupBy("name")
             .agg(F.max_by(F.struct(F.col("pg.canonical").alias("canonical"),
                                    F.col("pg.starter_href").alias("href"),
@@ -265,8 +286,9 @@ def extract_threads(pages: DataFrame) -> DataFrame:
         C.forum_date("t.d").alias("start_date"))
 
 
-def extract_profiles(profile_pages: DataFrame) -> DataFrame:
-    """User records from member profile pages.
+def read_profiles(profile_pages: DataFrame) -> DataFrame:
+    """Member records of profile pages: ``user_id`` as fetched, ``id`` as in
+    the page's canonical link, name, location and join date.
 
     Join date is the first info-block ``dd`` holding ``, 20`` and no ``:``
     (which skips "Last Activity" times and message counts).
@@ -275,12 +297,23 @@ def extract_profiles(profile_pages: DataFrame) -> DataFrame:
     joined = F.try_element_at(
         F.filter("pr.dds", lambda d: d.contains(", 20") & ~d.contains(":")), F.lit(1))
     return parsed.select(
+        "user_id",
         F.regexp_extract("pr.canonical", r"\.(\d+)/?$", 1).try_cast("bigint").alias("id"),
         F.col("pr.username").alias("username"),
         F.col("pr.address").alias("location"),
         C.forum_date(joined).alias("joindate"))
 
 
+def extract_profiles(profile_pages: DataFrame) -> DataFrame:
+    """Member records of profile pages under the id of their canonical link."""
+    return read_profiles(profile_pages).drop("user_id")
+
+
+def fetched_profiles(profile_pages: DataFrame) -> DataFrame:
+    """Member records of profile pages under the id they were fetched for."""
+    return read_profiles(profile_pages).drop("id").withColumnRenamed("user_id", "id")
+
+
 def extract_likes(like_pages: DataFrame) -> DataFrame:
     """One row per liker of each fetched like page, with the page's time."""
     parsed = parse_like_pages(like_pages, keep=["post_id", "fetched_at"])

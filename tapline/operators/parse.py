@@ -13,7 +13,7 @@ and :mod:`tapline.streaming.ingest`) rather than parsing again per use.
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,7 +27,7 @@ from tapline.functions import markup
 cloudpickle.register_pickle_by_value(markup)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_S = T.StringType()
+_S, _I = T.StringType(), T.IntegerType()
 
 
 def _arr(t: T.DataType) -> T.ArrayType:
@@ -38,20 +38,24 @@ def _st(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+# Where an element starts and ends in its document.
+_SPAN = _st(("start", _I), ("end", _I))
+
 POST_TYPE = _st(
     ("author_href", _S), ("author_name", _S), ("panel", _arr(_S)),
     ("number_text", _S), ("time_abbr", _S), ("time_title", _S),
     ("own_text", _S), ("quoted_text", _S),
     ("images", _arr(_st(("src", _S), ("data_url", _S), ("quoted", T.BooleanType()),
-                        ("tag", _S)))),
+                        ("at", _I)))),
     ("embeds", _arr(_st(("src", _S), ("provider", _S), ("quoted", T.BooleanType()),
-                        ("tag", _S)))),
+                        ("at", _I)))),
     ("mentions", _arr(_S)),
     ("quote_links", _arr(_st(("tag", _S), ("href", _S), ("depth", T.IntegerType())))),
-    ("thumbs", _arr(_st(("source", _S), ("href", _S), ("img_src", _S)))),
-    ("drop", _arr(_S)),
-    ("location_link", _st(("source", _S), ("text", _S))),
+    ("thumbs", _arr(_st(("start", _I), ("end", _I), ("href", _S), ("img_src", _S)))),
+    ("drop", _arr(_SPAN)),
+    ("location_link", _st(("start", _I), ("end", _I), ("text", _S))),
     ("mention_quoted", _arr(T.BooleanType())),
+    ("untagged", _arr(_S)),
 )
 
 PAGE_TYPE = _st(
@@ -59,8 +63,9 @@ PAGE_TYPE = _st(
     ("start_abbr", _S), ("start_title", _S), ("has_title", T.BooleanType()),
     ("has_list", T.BooleanType()),
     ("posts", _arr(_st(("id_text", _S), ("html", _S), ("number_text", _S)))),
-    ("notices", _arr(_S)), ("chrome", _arr(_S)),
-    ("list_start", T.IntegerType()), ("list_end", T.IntegerType()),
+    ("notices", _arr(_SPAN)), ("chrome", _arr(_SPAN)),
+    ("list_start", _I), ("list_end", _I),
+    ("last_post", _st(("id_text", _S), ("number_text", _S))),
 )
 
 LIKES_TYPE = _arr(_st(("member_href", _S), ("time_text", _S)))
@@ -127,16 +132,57 @@ def map_markup(df: DataFrame, html_col: str, out_col: str,
     return src.mapInArrow(run, out_schema)
 
 
+def _only(reader: Callable, full: T.StructType,
+          fields: Sequence[str] | None) -> tuple[Callable, T.StructType]:
+    """``reader`` and its type cut down to ``fields`` (all if None), so only
+    those travel back from Python."""
+    if fields is None:
+        return reader, full
+    at = [full.fieldNames().index(f) for f in fields]
+
+    def read(html: str | None) -> tuple | None:
+        found = reader(html)
+        return None if found is None else tuple(found[i] for i in at)
+
+    return read, T.StructType([full[f] for f in fields])
+
+
 def parse_posts(df: DataFrame, html_col: str = "html", keep: list[str] | None = None,
-                out_col: str = "p") -> DataFrame:
-    """Parse post markup into the ``POST_TYPE`` struct column ``p``."""
-    return map_markup(df, html_col, out_col, markup.read_post, POST_TYPE, keep)
+                out_col: str = "p", fields: Sequence[str] | None = None) -> DataFrame:
+    """Parse post markup into the struct column ``p`` with the ``fields`` of
+    ``POST_TYPE`` asked for."""
+    return map_markup(df, html_col, out_col, *_only(markup.read_post, POST_TYPE, fields), keep)
 
 
 def parse_pages(df: DataFrame, html_col: str = "html", keep: list[str] | None = None,
-                out_col: str = "pg") -> DataFrame:
-    """Parse thread pages into the ``PAGE_TYPE`` struct column ``pg``."""
-    return map_markup(df, html_col, out_col, markup.read_page, PAGE_TYPE, keep)
+                out_col: str = "pg", fields: Sequence[str] | None = None) -> DataFrame:
+    """Parse thread pages into the struct column ``pg`` with the ``fields``
+    of ``PAGE_TYPE`` asked for."""
+    return map_markup(df, html_col, out_col, *_only(markup.read_page, PAGE_TYPE, fields), keep)
+
+
+def parse_page_posts(df: DataFrame, fields: Sequence[str], keep: list[str],
+                     html_col: str = "html", with_html: bool = True) -> DataFrame:
+    """Split pages into posts and read each post in the same pass.
+
+    Adds ``has_list`` and ``posts``, an array of ``(id_text, number_text,
+    html, p)`` where ``p`` has the ``fields`` of ``POST_TYPE``; html is null
+    without ``with_html``.  Both are null for a null page.
+    """
+    read_post, post_type = _only(markup.read_post, POST_TYPE, fields)
+    has_list, posts = (markup.PAGE_FIELDS.index(f) for f in ("has_list", "posts"))
+
+    def read(html: str | None) -> tuple | None:
+        if html is None:
+            return None
+        found = markup.read_page(html)
+        return found[has_list], [(pid, num, li if with_html else None, read_post(li))
+                                 for pid, li, num in found[posts]]
+
+    out = _st(("has_list", T.BooleanType()),
+              ("posts", _arr(_st(("id_text", _S), ("number_text", _S), ("html", _S), ("p", post_type)))))
+    parsed = map_markup(df, html_col, "pg", read, out, keep)
+    return parsed.select(*keep, "pg.has_list", "pg.posts")
 
 
 def parse_like_pages(df: DataFrame, html_col: str = "html",

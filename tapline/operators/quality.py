@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapline.functions import columns as C
-from tapline.operators.parse import parse_pages, parse_posts
+from tapline.operators.parse import parse_page_posts
 
 # Declared keys of the stored tables.
 KEYS = {
@@ -98,6 +98,61 @@ UNION ALL SELECT 'participants', 'thread_name', 'dangling', thread_name, count(*
 """
 
 
+AUDITED = ("thread_name", "num", "user_id", "username", "timestamp")
+
+
+def audit_posts(posts: DataFrame, shown: DataFrame, best: DataFrame) -> DataFrame:
+    """Differences between the posts store and the latest stored pages.
+
+    ``shown`` has every post on a kept page (``src_name``, ``src_number``,
+    ``id``) and ``best`` one parsed post per id.  One row per column that
+    differs; ``id`` stands for posts that are not stored, and for stored
+    posts gone from a page that should show them, because their id lies
+    between those of two of its posts.
+    """
+    def text(c: str) -> Column:
+        return F.date_format(c, "yyyy-MM-dd HH:mm:ss") if c.endswith("timestamp") else F.col(c).cast("string")
+
+    new = best.select("id", *[F.col(c).alias(f"page_{c}") for c in AUDITED], F.lit(True).alias("on_page"))
+    both = posts.select("id", *AUDITED, F.lit(True).alias("in_store")).join(new, "id", "right")
+    missing = F.col("in_store").isNull()
+    checks = [F.when(missing, F.struct(F.lit("id").alias("col"), F.lit(None).cast("string").alias("stored"),
+                                       text("id").alias("shown")))]
+    checks += [F.when(~missing & ~F.col(c).eqNullSafe(F.col(f"page_{c}")),
+                      F.struct(F.lit(c).alias("col"), text(c).alias("stored"), text(f"page_{c}").alias("shown")))
+               for c in AUDITED]
+    differ = (both.withColumn("d", F.explode(F.array_compact(F.array(*checks))))
+              .select("id", "d.col", F.coalesce("thread_name", "page_thread_name").alias("thread_name"),
+                      "d.stored", "d.shown"))
+    gone = covered(posts.join(best, "id", "left_anti"), shown).select(
+        "id", F.lit("id").alias("col"), "thread_name", text("id").alias("stored"),
+        F.lit(None).cast("string").alias("shown"))
+    return differ.unionByName(gone)
+
+
+def covered(posts: DataFrame, shown: DataFrame) -> DataFrame:
+    """Posts whose id lies within the ids of one page of their thread.
+
+    Each page is filed under the one or two blocks that hold its ids, of
+    the smallest power of two as wide as the page; posts look into their
+    block of every width in use.  So they meet by equal keys, and a long
+    thread is spread over many of them.
+    """
+    pages = (shown.groupBy(F.col("src_name").alias("thread_name"), "src_number")
+             .agg(F.min("id").alias("low"), F.max("id").alias("high"))
+             .withColumn("bits", F.when(F.col("low") == F.col("high"), 0)
+                         .otherwise(F.length(F.bin(F.col("high") - F.col("low"))))))
+    blocks = pages.withColumn("block", F.explode(F.expr(
+        "array_distinct(array(shiftright(low, bits), shiftright(high, bits)))")))
+    # At most 64 widths, whatever the number of pages.
+    widths = [r[0] for r in pages.select("bits").distinct().collect()]
+    looks = (posts.select("id", "thread_name", F.explode(F.lit(widths or [0])).alias("bits"))
+             .withColumn("block", F.expr("shiftright(id, bits)")))
+    return (looks.join(blocks, ["thread_name", "bits", "block"])
+            .where(F.col("id").between(F.col("low"), F.col("high")))
+            .select("id", "thread_name").distinct())
+
+
 def quarantine_pages(pages: DataFrame) -> DataFrame:
     """Snapshots and posts that cannot be parsed, each with a reason.
 
@@ -108,16 +163,12 @@ def quarantine_pages(pages: DataFrame) -> DataFrame:
     and the page's posts travel together through an outer explode.
     """
     snaps = pages.where(F.col("number") >= 1).select("url", "fetched_at", "html")
-    parsed = parse_pages(snaps, keep=["url", "fetched_at"])
+    parsed = parse_page_posts(snaps, ["time_abbr", "time_title"], ["url", "fetched_at"], with_html=False)
     rows = parsed.select(
-        "url", "fetched_at", F.col("pg").isNull().alias("no_html"),
-        F.coalesce(F.col("pg.has_list"), F.lit(False)).alias("has_list"),
-        F.explode_outer("pg.posts").alias("e"))
-    rows = rows.select("url", "fetched_at", "no_html", "has_list",
-                       F.col("e.id_text").try_cast("bigint").alias("post_id"),
-                       F.col("e.html").alias("post_html"))
-    times = parse_posts(rows, html_col="post_html",
-                        keep=["url", "fetched_at", "no_html", "has_list", "post_id"])
+        "url", "fetched_at", F.col("has_list").isNull().alias("no_html"),
+        F.coalesce("has_list", F.lit(False)).alias("has_list"), F.explode_outer("posts").alias("e"))
+    times = rows.select("url", "fetched_at", "no_html", "has_list",
+                        F.col("e.id_text").try_cast("bigint").alias("post_id"), F.col("e.p").alias("p"))
     bad_time = (F.col("p").isNotNull()
                 & C.forum_time(F.coalesce("p.time_abbr", "p.time_title")).isNull())
     note = (F.when(F.col("no_html"), F.lit("no_html"))

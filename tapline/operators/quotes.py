@@ -22,7 +22,8 @@ def quote_graph(posts: DataFrame, post_html: DataFrame) -> DataFrame:
     out.  Counting is a partial aggregation, so a member who quotes a lot
     is reduced per task before the shuffle.
     """
-    parsed = parsed_posts(post_html, keep=["id", "thread_name"])
+    parsed = parsed_posts(post_html, keep=["id", "thread_name"],
+                          fields=["author_href", "quote_links"])
     links = (parsed.select("thread_name", C.member_id("p.author_href").alias("user_id"),
                            F.explode("p.quote_links").alias("q"))
              .where(F.col("q.depth") == 1)

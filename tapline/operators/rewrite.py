@@ -1,10 +1,10 @@
 """Markup rewrites for stored pages and posts.
 
-The parse pass (:mod:`tapline.operators.parse`) records the exact source
-text of the elements to change; the rewrites themselves are native string
-functions.  ``aggregate`` folds a post's list of replacements over its
-markup, so every rewrite stays inside one row: no explode and no shuffle
-unless a rewrite needs facts from other rows (quote links).
+The parse pass (:mod:`tapline.operators.parse`) records where the elements
+to change start and end; :func:`splice` then cuts and inserts there with
+native string functions.  Equal elements are told apart by their place, and
+every rewrite stays inside one row: no explode and no shuffle unless a
+rewrite needs facts from other rows (quote links).
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tapline.functions import columns as C
 from tapline.operators.extract import _counted_images, _embed_fields, parsed_posts
 from tapline.operators.parse import parse_pages
+from tapline.sources.tables import latest_snapshots
 
 # Ad switches found in stored pages and what they become: page-level ads
 # are turned off and the ad loader's name is made unrecognisable.
@@ -39,6 +40,34 @@ def _fold_replace(html: Column, pairs: Column) -> Column:
                        lambda acc, r: F.replace(acc, r.old, r.new))
 
 
+def edit(start: Column, end: Column, text: Column) -> Column:
+    """Put ``text`` in place of the characters from ``start`` up to ``end``
+    (0-based; equal offsets insert)."""
+    # The negated end sorts an element before the ones inside it.
+    return F.struct(start.alias("start"), (-end).alias("neg_end"), text.alias("text"))
+
+
+def cuts(spans: str) -> Column:
+    """Edits that remove each ``(start, end)`` of an array column."""
+    return F.transform(spans, lambda s: edit(s["start"], s["end"], F.lit("")))
+
+
+def splice(html: Column, edits: Column) -> Column:
+    """``html`` with an array of :func:`edit` structs applied in one walk.
+
+    An edit inside a part that another one replaced is left out.
+    """
+    def step(done: Column, e: Column) -> Column:
+        put = F.concat(done["out"], F.substring(html, done["at"] + 1, e["start"] - done["at"]),
+                       F.coalesce(e["text"], F.lit("")))
+        return F.when(e["start"] < done["at"], done).otherwise(
+            F.struct(put.alias("out"), (-e["neg_end"]).alias("at")))
+
+    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    return F.aggregate(F.array_sort(edits), start, step, lambda done: F.concat(
+        done["out"], F.substring(html, done["at"] + 1, F.char_length(html))))
+
+
 def collapse_blank_lines(post_html: DataFrame) -> DataFrame:
     """Runs of blank lines and ``<br/>`` lines collapsed in post markup."""
     return (post_html.where(F.col("html").isNotNull())
@@ -53,7 +82,7 @@ def localize_quote_links(post_html: DataFrame) -> DataFrame:
     (thread, id); only the few resolvable links travel back to the post.
     """
     base = post_html.where(F.col("html").isNotNull())
-    parsed = parsed_posts(base)
+    parsed = parsed_posts(base, fields=["quote_links"])
     links = (parsed.select("id", "thread_name", F.explode("p.quote_links").alias("q"))
              .select("id", "thread_name", F.col("q.tag").alias("tag"),
                      F.regexp_extract("q.href", QUOTE_LINK_RE, 1).try_cast("bigint").alias("qid"),
@@ -105,37 +134,31 @@ def normalize_post_markup(post_html: DataFrame) -> DataFrame:
 def expand_thumbnails(post_html: DataFrame, base: str = ATTACHMENT_BASE) -> DataFrame:
     """Each thumbnail link (``a.LbTrigger`` around an ``img``) becomes the
     full-size attachment image it points to."""
-    parsed = parsed_posts(post_html, keep=["id", "html"])
+    parsed = parsed_posts(post_html, keep=["id", "html"], fields=["thumbs"])
 
     def full(t: Column) -> Column:
         return F.when(t.href.startswith("http"), t.href).otherwise(F.concat(F.lit(base), t.href))
 
     # A link without a target or without an image inside is no thumbnail.
     thumbs = F.filter("p.thumbs", lambda t: t.href.isNotNull() & t.img_src.isNotNull())
-    pairs = F.transform(thumbs, lambda t: F.struct(
-        t.source.alias("old"),
-        F.concat(F.lit('<img src="'), full(t), F.lit('" class="bbCodeImage" data-url="'),
-                 full(t), F.lit('" />')).alias("new")))
-    return parsed.select("id", _fold_replace(F.col("html"), pairs).alias("html"))
+    images = F.transform(thumbs, lambda t: edit(t["start"], t["end"], F.concat(
+        F.lit('<img src="'), full(t), F.lit('" class="bbCodeImage" data-url="'), full(t), F.lit('" />'))))
+    return parsed.select("id", splice(F.col("html"), images).alias("html"))
 
 
 def inline_media_links(post_html: DataFrame) -> DataFrame:
     """The URL of each counted image goes on its own line before it, and
     ``[kind] URL`` before each embedded frame (kind as in media counts)."""
-    parsed = parsed_posts(post_html, keep=["id", "html"])
-    imgs = F.transform(_counted_images(F.col("p.images")), lambda i: F.struct(
-        i.tag.alias("old"),
-        F.concat(F.coalesce(i.data_url, i.src), F.lit("\n"), i.tag).alias("new")))
+    parsed = parsed_posts(post_html, keep=["id", "html"], fields=["images", "embeds"])
+    imgs = F.transform(_counted_images(F.col("p.images")), lambda i: edit(
+        i["at"], i["at"], F.concat(F.coalesce(i.data_url, i.src), F.lit("\n"))))
 
-    def embed_pair(e: Column) -> Column:
+    def label(e: Column) -> Column:
         _, url, kind = _embed_fields(e)
-        return F.struct(e.tag.alias("old"),
-                        F.concat(F.lit("["), kind, F.lit("] "), url, F.lit("\n"), e.tag)
-                        .alias("new"))
+        return edit(e["at"], e["at"], F.concat(F.lit("["), kind, F.lit("] "), url, F.lit("\n")))
 
-    embeds = F.transform("p.embeds", embed_pair)
-    pairs = F.array_distinct(F.concat(imgs, embeds))
-    return parsed.select("id", _fold_replace(F.col("html"), pairs).alias("html"))
+    lines = F.concat(imgs, F.transform("p.embeds", label))
+    return parsed.select("id", splice(F.col("html"), lines).alias("html"))
 
 
 def _ad_free(html: Column) -> Column:
@@ -147,15 +170,15 @@ def _ad_free(html: Column) -> Column:
 def clean_pages(pages: DataFrame) -> DataFrame:
     """Stored pages with ad flags off and the notice panel removed."""
     keys = ["name", "number", "url", "last_post_num", "last_post_id", "fetched_at"]
-    parsed = parse_pages(pages, keep=keys + ["html"])
-    drop = F.transform("pg.notices", lambda n: F.struct(n.alias("old"), F.lit("").alias("new")))
-    cleaned = _ad_free(_fold_replace(F.col("html"), drop))
+    parsed = parse_pages(pages, keep=keys + ["html"], fields=["notices"])
+    cleaned = _ad_free(splice(F.col("html"), cuts("pg.notices")))
     return parsed.select("name", "number", "url", cleaned.alias("html"), "last_post_num",
                          "last_post_id", "fetched_at")
 
 
 def build_page_shells(pages: DataFrame) -> DataFrame:
-    """One empty page per thread, from its latest-fetched first page.
+    """One empty page per thread, from its latest-fetched first page with a
+    message list.
 
     The message list is emptied down to a slot for digest posts; the
     header, login bar, quick reply, quick navigation and notice panel are
@@ -164,17 +187,13 @@ def build_page_shells(pages: DataFrame) -> DataFrame:
     """
     stored = pages.where(F.col("number") >= 1).groupBy("name").agg(
         F.max("number").alias("max_page"))
-    first = (pages.where((F.col("number") == 1) & F.col("html").isNotNull())
-             .groupBy("name").agg(F.max_by(F.struct("html", "fetched_at"), "fetched_at")
-                                  .alias("s"))
-             .select("name", F.col("s.html").alias("html")))
-    parsed = parse_pages(first, keep=["name", "html"]).where(F.col("pg.has_list"))
-    h = F.col("html")
-    emptied = F.concat(F.substring(h, 1, F.col("pg.list_start")), F.lit(SHELL_SLOT),
-                       F.expr("substring(html, pg.list_end + 1)"))
-    drop = F.transform(F.concat("pg.chrome", "pg.notices"),
-                       lambda n: F.struct(n.alias("old"), F.lit("").alias("new")))
-    shell = _ad_free(_fold_replace(emptied, drop))
+    # An error page stored later than a good one must not cost the thread its shell.
+    first = latest_snapshots(pages.where((F.col("number") == 1) & F.col("html").contains("messageList"))
+                             .select("name", "number", "html", "fetched_at"))
+    parsed = parse_pages(first, keep=["name", "html"], fields=[
+        "has_list", "notices", "chrome", "list_start", "list_end"]).where(F.col("pg.has_list"))
+    slot = F.array(edit(F.col("pg.list_start"), F.col("pg.list_end"), F.lit(SHELL_SLOT)))
+    shell = _ad_free(splice(F.col("html"), F.concat(slot, cuts("pg.chrome"), cuts("pg.notices"))))
     out = parsed.select("name", shell.alias("html")).join(stored, "name")
     nav = F.regexp_replace("html", r"Page (\d+) of \d+",
                            F.concat(F.lit("Page $1 of "), F.col("max_page").cast("string")))

@@ -10,58 +10,58 @@ from tapline.operators import rewrite as W
 from tapline.sources.tables import Store, scan_pages as scan
 
 
-def _parsed(spark: SparkSession, root: str) -> DataFrame:
-    return X.parsed_posts(Store(spark, root).post_html)
+def _parsed(spark: SparkSession, root: str, *fields: str) -> DataFrame:
+    return X.parsed_posts(Store(spark, root).post_html, fields=fields)
 
 
 def strip_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Own text of every stored post."""
-    return X.strip_quotes(_parsed(spark, root))
+    return X.strip_quotes(_parsed(spark, root, "own_text"))
 
 
 def render_post_text(spark: SparkSession, root: str) -> DataFrame:
     """Plain text of every stored post with quoted lines marked."""
-    return X.render_post_text(_parsed(spark, root))
+    return X.render_post_text(_parsed(spark, root, "quoted_text"))
 
 
 def extract_authors(spark: SparkSession, root: str) -> DataFrame:
     """One author sighting per stored post."""
-    return X.extract_authors(_parsed(spark, root))
+    return X.extract_authors(_parsed(spark, root, "author_href", "author_name", "panel"))
 
 
 def distinct_authors(spark: SparkSession, root: str) -> DataFrame:
     """Distinct author records with their first post and sighting count."""
-    return X.distinct_authors(X.extract_authors(_parsed(spark, root)))
+    return X.distinct_authors(X.extract_authors(_parsed(spark, root, "author_href", "author_name", "panel")))
 
 
 def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
     """Join dates of post author panels as dates."""
-    return X.normalize_dates(_parsed(spark, root))
+    return X.normalize_dates(_parsed(spark, root, "panel"))
 
 
 def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:
     """Post times as timestamps."""
-    return X.normalize_timestamps(_parsed(spark, root))
+    return X.normalize_timestamps(_parsed(spark, root, "time_abbr", "time_title"))
 
 
 def extract_images(spark: SparkSession, root: str) -> DataFrame:
     """Linked and attached images of every stored post."""
-    return X.extract_images(_parsed(spark, root))
+    return X.extract_images(_parsed(spark, root, "images"))
 
 
 def extract_embeds(spark: SparkSession, root: str) -> DataFrame:
     """Embedded frames of every stored post, classified."""
-    return X.extract_embeds(_parsed(spark, root))
+    return X.extract_embeds(_parsed(spark, root, "embeds"))
 
 
 def media_counts(spark: SparkSession, root: str) -> DataFrame:
     """Unquoted gifs, pictures and other media per post."""
-    return X.media_counts(_parsed(spark, root))
+    return X.media_counts(_parsed(spark, root, "images", "embeds"))
 
 
 def extract_mentions(spark: SparkSession, root: str) -> DataFrame:
     """Users tagged in each stored post."""
-    return X.extract_mentions(_parsed(spark, root))
+    return X.extract_mentions(_parsed(spark, root, "mentions"))
 
 
 def detect_rosters(spark: SparkSession, root: str) -> DataFrame:

@@ -22,8 +22,9 @@ from tapline.operators import merges as M
 from tapline.operators import quality as Q
 from tapline.operators import rewrite as W
 from tapline.operators import selections as S
+from tapline.operators import signs as N
 from tapline.operators.catalog import parse_resume_points
-from tapline.schemas import ERRORS, TABLES
+from tapline.schemas import ERRORS, POST_HTML, POSTS, TABLES
 from tapline.session import new_run_dir
 from tapline.sources.keyed import KeyedStore
 from tapline.sources.tables import Store, read_table, table_path
@@ -49,6 +50,38 @@ def hint_mentions(spark: SparkSession, root: str) -> DataFrame:
     return E.hint_mentions(s.forum_posts, s.post_html, s.participants)
 
 
+def hint_names(spark: SparkSession, root: str) -> DataFrame:
+    """Roster members named without a tag in the own text of each hint post."""
+    s = Store(spark, root)
+    return N.hint_names(s.forum_posts, s.post_html, s.round_chat, s.participants)
+
+
+def sender_signs(spark: SparkSession, root: str) -> DataFrame:
+    """Per round, hints, quotes and likes that may tell who sends to whom."""
+    s = Store(spark, root)
+    hints = N.hint_posts(s.forum_posts, s.post_html, s.round_chat, s.participants)
+    return N.sender_signs(s.forum_posts, s.post_html, s.forum_likes, s.participants, hints)
+
+
+def complete_participants(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Participants with their blank sender, target, partner and haul fields
+    filled from rosters, teams and posts, written back by thread and member."""
+    s = Store(spark, root)
+    derived = S.select_derived_hauls(s.forum_posts, s.post_html).select("id")
+    hauls = s.forum_posts.select("id", "thread_name", "user_id").join(derived, "id", "left_semi")
+    filled = M.complete_participants(s.participants, M.pair_partners(s.participants, s.teams), hauls)
+    return _store(spark, "complete_participants", store).write("participants", filled)
+
+
+def audit_posts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Posts that the store and the latest stored pages disagree on."""
+    s = Store(spark, root)
+    parsed = I.parse_snapshot_posts(I.newest_snapshots(s.thread_pages), with_html=False)
+    shown = _store(spark, "audit_posts", store).write("shown", parsed.select(
+        *I.POST_COLUMNS, "src_name", "src_number", "src_fetched_at", "place"))
+    return Q.audit_posts(s.forum_posts, shown, I.winning_parsed(shown))
+
+
 def enrich_posts(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Posts with media counts and hint recomputed, written back by id."""
     s = Store(spark, root)
@@ -77,7 +110,7 @@ def purge_empty_pages(spark: SparkSession, root: str) -> DataFrame:
 def merge_users(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Profile-page records merged into the users table."""
     s = Store(spark, root)
-    merged = M.merge_users(s.forum_users, X.extract_profiles(s.profile_pages))
+    merged = M.merge_users(s.forum_users, X.fetched_profiles(s.profile_pages))
     return _store(spark, "merge_users", store).write("forum_users", merged)
 
 
@@ -89,7 +122,7 @@ def user_backfill(spark: SparkSession, root: str, store: str | None = None) -> D
     """
     s = Store(spark, root)
     ks = _store(spark, "user_backfill", store)
-    fresh = I.parse_snapshot_posts(I.newest_snapshots(s.thread_pages))
+    fresh = I.parse_snapshot_posts(I.newest_snapshots(s.thread_pages), with_html=False)
     # Settling reads the sightings several times; write them once (one row
     # per distinct user record) so the pages are parsed once.
     sightings = ks.write("sightings", X.distinct_authors(I.author_sightings(fresh))
@@ -173,24 +206,28 @@ def parse_threads_batch(spark: SparkSession, root: str, store: str | None = None
     Threads that are new or behind are parsed from their resume page on,
     using the latest snapshot of each page; the parsed posts replace stored
     posts of the same id.  Writes posts, post markup and the errors of
-    posts whose time does not parse.  A rerun with no new pages finds no
-    work and leaves the store as it is.
+    posts whose time does not parse.  A rerun starts from the posts that
+    ``store`` holds; with no new pages it finds no work and writes nothing.
     """
     s = Store(spark, root)
     ks = _store(spark, "parse_threads_batch", store)
-    pages, posts = s.thread_pages, s.forum_posts
+    pages = s.thread_pages
+    posts, html = ks.read("forum_posts", schema=POSTS), ks.read("post_html", schema=POST_HTML)
+    rerun = posts is not None and html is not None
+    if not rerun:
+        posts, html = s.forum_posts, s.post_html
     work = (parse_resume_points(pages, posts, s.forum_threads)
             .where(F.col("status").isin("new", "behind")).select("name", "start_page"))
-    kept = I.newest_snapshots(pages).join(work, "name").where(
-        F.col("number") >= F.col("start_page")).drop("start_page")
+    kept = I.newest_snapshots(pages.join(work, "name").where(F.col("number") >= F.col("start_page")))
     # Parse once: the parsed posts feed three writes, and re-running the
     # markup parse for each would triple the most expensive step.
     fresh = ks.write("parsed", I.parse_snapshot_posts(kept))
+    if rerun and fresh.isEmpty():
+        return posts.select(*I.POST_COLUMNS)
     ks.append("errors", I.bad_time_rows(fresh))
-    win = I.winning_parsed(fresh)
-    ks.write("post_html", s.post_html.join(win.select("id"), "id", "left_anti").unionByName(
-        win.select("id", "thread_name", "html")))
-    return ks.write("forum_posts", I.merged_posts(posts, fresh))
+    ks.write("post_html", I.merged_html(html, fresh))
+    merged = I.merged_posts(posts, fresh, s.participants, I.thread_urls(pages))
+    return ks.write("forum_posts", merged).select(*I.POST_COLUMNS)
 
 
 SELECTIONS = ("all_posts", "known_hauls", "derived_hauls", "candidate_hints")

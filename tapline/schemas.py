@@ -26,6 +26,8 @@ PAGES = _struct(("name", S), ("number", I), ("url", S), ("html", S),
 
 POST_HTML = _struct(("id", L), ("thread_name", S), ("html", S))
 
+ROUND_CHAT = _struct(("id", L), ("thread_name", S), ("user_id", L), ("html", S))
+
 POSTS = _struct(("id", L), ("username", S), ("user_id", L), ("text", S),
                 ("timestamp", TS), ("num", I), ("thread_page", I),
                 ("thread_name", S), ("gifs", I), ("pics", I), ("other_media", I),
@@ -63,6 +65,7 @@ TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "thread_pages": (PAGES, ("name", "number")),
     "post_html": (POST_HTML, ("id",)),
     "forum_posts": (POSTS, ("id",)),
+    "round_chat": (ROUND_CHAT, ("id",)),
     "forum_likes": (LIKES, ("post_id", "user_id")),
     "like_pages": (LIKE_PAGES, ("post_id", "fetched_at")),
     "forum_users": (USERS, ("id",)),

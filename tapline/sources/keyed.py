@@ -33,10 +33,10 @@ _BUCKET_COMMITS = T.StructType([T.StructField("table", T.StringType(), False),
 BUCKET = "bucket"
 
 
-def bucket_of(col: str, buckets: int) -> Column:
+def bucket_of(cols: str | list[str], buckets: int) -> Column:
     """The bucket (0 .. buckets-1) of a key column: a stable hash, so a key
     always lands in the same bucket."""
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+    return F.pmod(F.xxhash64(*([cols] if isinstance(cols, str) else cols)), F.lit(buckets)).cast("int")
 
 
 class KeyedStore:
@@ -99,7 +99,7 @@ class KeyedStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.folder(table, version, attempt))
-        (self.spark.createDataFrame([(table, int(version), attempt)], _COMMITS)
+        (self.spark.createDataFrame([(table, int(version), attempt)], _COMMITS).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
         return self.spark.read.schema(df.schema).parquet(self.folder(table, version, attempt))
 
@@ -116,11 +116,13 @@ class KeyedStore:
         ``buckets`` — as ``version`` of those buckets and commit them.
         A bucket left with no rows is committed empty."""
         attempt = uuid.uuid4().hex
-        (df.write.mode("errorifexists").partitionBy(BUCKET)
+        # Rows of a bucket meet in one task, and large buckets are split by
+        # size, so a small batch leaves about one file per bucket.
+        (df.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET)
          .parquet(self.folder(table, version, attempt)))
         rows = [(table, int(b), int(version), attempt) for b in buckets]
         if rows:
-            (self.spark.createDataFrame(rows, _BUCKET_COMMITS)
+            (self.spark.createDataFrame(rows, _BUCKET_COMMITS).coalesce(1)
              .write.mode("append").parquet(f"{self.root}/_bucket_commits"))
         for as_of, known in self._buckets.items():
             if as_of is None or as_of >= version:

@@ -52,7 +52,8 @@ def test_images_embeds_and_quoted_flags():
     assert [(e[0], e[1], e[2]) for e in p["embeds"]] == [
         ("https://m.test/imgur/z", "imgur", False),
         ("https://www.clips.example.test/v/1", None, False)]
-    assert p["embeds"][0][3].startswith('<span data-s9e-mediaembed="imgur"')
+    source = post_li(pid=4, num=1, body=body)
+    assert source[p["embeds"][0][3]:].startswith('<span data-s9e-mediaembed="imgur"')
 
 
 def test_mentions_in_order_with_repeats_and_quotes():
@@ -71,6 +72,7 @@ def test_page_split_keeps_list_items_inside_posts():
     assert pg["nav"] == "Page 1 of 3"
     assert pg["canonical"].endswith(".1000001/")
     assert pg["starter_name"] == "org" and pg["start_title"].startswith("Oct 27, 2018")
+    assert pg["last_post"] == ("11", "#2")
     assert len(pg["notices"]) == 1 and len(pg["chrome"]) == 4
     assert html[pg["list_start"]:pg["list_end"]] == "".join(posts)
 

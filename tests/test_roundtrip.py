@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapline.operators import extract as X
 from tapline.operators import ingest as I
+from tapline.operators import rewrite as W
 from tapline.plans import catalog, reports
 from tapline.sources.tables import Store
 
@@ -25,8 +26,7 @@ def _plan(df) -> str:
 def test_reports_have_no_python_stage_or_cartesian(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     for df in (reports.participation_stats(spark, root), reports.tenure(spark, root),
-               reports.last_like(spark, root), catalog.resolve_threads_plan(spark, root)
-               if hasattr(catalog, "resolve_threads_plan") else reports.possible_senders(spark, root)):
+               reports.last_like(spark, root), reports.possible_senders(spark, root)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
         assert "Cartesian" not in plan and "NestedLoop" not in plan
@@ -55,5 +55,12 @@ def test_enrichment_and_quarantine_parse_each_document_once(spark, data_dir):
     s = Store(spark, f"{data_dir}/sf0.01")
     assert _plan(E.enrich_posts(s.forum_posts, s.post_html, s.participants)) \
         .count("MapInArrow") == 1
-    # one pass over pages, one over the posts split from them
-    assert _plan(Q.quarantine_pages(s.thread_pages)).count("MapInArrow") == 2
+    # pages are split and their posts read in the same pass
+    assert _plan(Q.quarantine_pages(s.thread_pages)).count("MapInArrow") == 1
+    assert _plan(I.parse_snapshot_posts(s.thread_pages)).count("MapInArrow") == 1
+
+
+def test_latest_snapshots_never_sort_markup(spark, data_dir):
+    s = Store(spark, f"{data_dir}/sf0.01")
+    for df in (I.newest_snapshots(s.thread_pages), W.build_page_shells(s.thread_pages)):
+        assert "SortAggregate" not in _plan(df)
