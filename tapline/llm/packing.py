@@ -138,8 +138,8 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 1
     ``vocabulary`` is the JSON text of a tokenizer whose pieces never cross
     white space.  Returns per piece: the id, ``piece`` (from 0), ``start``
     (tokens of the document before it), ``length``, ``ids`` (little-endian
-    unsigned 32-bit token ids, as in a token file), ``sequence_id`` and
-    ``offset``; the pieces of a sequence leave no gap between them.
+    unsigned 32-bit token ids, as in a token file), their checksum
+    ``ids_crc32``, ``sequence_id`` and ``offset``; the pieces of a sequence leave no gap between them.
 
     Each task remembers the ids of ``cached_words`` words, about 200 bytes
     each; fewer save memory and cost time.
@@ -147,7 +147,9 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 1
     A null or empty text is the end token alone.  Repeated rows are packed
     each; an empty table gives no rows.  Other columns are not carried.
     """
-    pieces = stored(tokenize(docs, vocabulary, capacity, end_id, cached_words, id_col, text_col), "packing")
+    # With the checksum stored, readers that only need places and checksums never move the ids again.
+    pieces = stored(tokenize(docs, vocabulary, capacity, end_id, cached_words, id_col, text_col)
+                    .withColumn("ids_crc32", F.crc32("ids")), "packing")
     counts = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("skip"))
@@ -163,4 +165,5 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 1
         return pd.DataFrame({"sequence_id": runs[run, 3] + number - runs[run, 1], "offset": runs[run, 4]})
 
     placed = pieces.join(offsets, ["length", "part"]).withColumn("place", place("length", F.col("slot") + F.col("skip")))
-    return placed.select(id_col, "piece", "start", F.col("length").cast("long").alias("length"), "ids", "place.*")
+    return placed.select(id_col, "piece", "start", F.col("length").cast("long").alias("length"), "ids", "ids_crc32",
+                         "place.*")

@@ -42,8 +42,7 @@ def held_out(folds: int, fold: int) -> Column:
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     packed = packing.pack(_table(spark, root, "documents"), word_vocabulary())
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"),
-                         "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
