@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,19 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(wide).to_pylist()]
 
 
+def kept_in_worker(key: tuple, make: Callable[[], object]) -> object:
+    """``make()``, or what an earlier task of this Python worker made for ``key``.
+
+    Only the latest object is kept.  Functions sent by value get new globals
+    in every task, so it is held by a module of its own.
+    """
+    shelf = sys.modules.setdefault("_tapline_worker", ModuleType("_tapline_worker"))
+    if getattr(shelf, "key", None) != key:
+        shelf.value = None  # free the old one first
+        shelf.value, shelf.key = make(), key
+    return shelf.value
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new folder of the cluster's shared storage and read it back.
 

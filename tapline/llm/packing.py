@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tapline.llm.batches import slices, stored, utf8
+from tapline.llm.batches import kept_in_worker, slices, stored, utf8
 from tapline.llm.wordids import WordIds
 
 RANK_BITS = 44
@@ -50,7 +50,8 @@ def tokenize(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, cache
     end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, seen = WordIds(vocabulary, cached_words), TaskContext.get().partitionId(), defaultdict(int)
+        words = kept_in_worker(("words", vocabulary, cached_words), lambda: WordIds(vocabulary, cached_words))
+        part, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in slices(batches):
             # Case does not matter to the tokenizer, except in special tokens such as <|end|>.
             texts = [(t if b"<|" in t else t.lower()).split() for t in utf8(batch.column(1))]
@@ -141,7 +142,7 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = 4096, end_id: int = 1
     unsigned 32-bit token ids, as in a token file), their checksum
     ``ids_crc32``, ``sequence_id`` and ``offset``; the pieces of a sequence leave no gap between them.
 
-    Each task remembers the ids of ``cached_words`` words, about 200 bytes
+    Each Python worker remembers the ids of ``cached_words`` words, about 200 bytes
     each; fewer save memory and cost time.
 
     A null or empty text is the end token alone.  Repeated rows are packed

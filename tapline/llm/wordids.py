@@ -3,7 +3,7 @@
 Such a tokenizer splits at white space and between letters and punctuation,
 and ignores case.  So a text's ids are those of its words in a row, and a
 word's are those of its stem and of the marks that end it.  Each word is
-looked up once per task: plain Latin stems go through a fast encoder holding
+looked up once while it is remembered: plain Latin stems go through a fast encoder holding
 the same merges, anything else through the tokenizer itself.
 """
 
