@@ -29,7 +29,7 @@ CACHED_WORDS = 600_000
 #: Words are 64-bit codes whose last bits tell the ending; ending 0 is the end of a text.
 ENDINGS = 1 << 10
 END = np.uint64(1 << 20)
-CLASSES = 16
+CLASSES = 32
 FEATURES, SLOTS = 4, 1 << 15
 #: How many words may travel to the tasks, and how many tokens are processed at once.
 COMMON_WORDS = 1 << 19
@@ -81,6 +81,11 @@ def features(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
                      for i, k in enumerate(kinds)])
 
 
+def kinds_of_slots(slots: np.ndarray) -> np.ndarray:
+    """The slots of each kind of feature, counted from that kind's first."""
+    return slots - np.arange(FEATURES)[:, None] * SLOTS
+
+
 def blocks(table: np.ndarray) -> tuple[pa.Array, pa.Array]:
     """The parts of a table that hold anything, and their numbers."""
     found = [(i, table[at:at + BLOCK].astype(np.float32).tobytes()) for i, at in enumerate(range(0, len(table), BLOCK))
@@ -191,8 +196,8 @@ def fit(docs: DataFrame, rounds: int = 2, id_col: str = "doc_id", text_col: str
 
     def observe(table: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
         of = classes[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)]
-        for slots in features(ids, lengths):
-            table += np.bincount(slots * CLASSES + of, minlength=len(table))
+        for part, slots in zip(table.reshape(FEATURES, -1), kinds_of_slots(features(ids, lengths))):
+            part += np.bincount(slots * CLASSES + of, minlength=len(part))
 
     seen = summed(docs, rows * CLASSES, observe).reshape(rows, CLASSES)
     for r in range(rounds):
@@ -203,9 +208,9 @@ def fit(docs: DataFrame, rounds: int = 2, id_col: str = "doc_id", text_col: str
                 table, slots = table.reshape(CLASSES, rows), features(ids, lengths)
                 odds = np.concatenate([np.exp(class_logs(slots[:, at:at + AT_ONCE], weights, bias)).T
                                        for at in range(0, len(ids), AT_ONCE)], axis=1)
-                for c in range(CLASSES):
-                    for s in slots:
-                        table[c] += np.bincount(s, odds[c], rows)
+                for i, s in enumerate(kinds_of_slots(slots)):
+                    for c in range(CLASSES):
+                        table[c, i * SLOTS:(i + 1) * SLOTS] += np.bincount(s, odds[c], SLOTS)
 
             due = summed(docs, rows * CLASSES, expect).reshape(CLASSES, rows).T
         # The gradient is observed less expected; on a log scale no step overshoots.
