@@ -3,9 +3,16 @@
 A word's probability is that of its class in the context, times that of the
 word within its class.  Classes are groups of word endings that occur next
 to the same endings.  The class model is a softmax over hashed features: the
-last word, skipped words before it, and pairs of endings.  Every round, each
-task compares how often classes follow its features with how often the model
-expects them; the sums over all tasks move the weights.
+last word, skipped words before it, and pairs of endings.
+
+The words of a class are the leaves of a binary tree.  At each fork, the side
+is chosen by the word counts on both sides and by hashed features of the fork
+with the last word and the one before it.  Words that share a leaf share what
+is learned from contexts, and divide its probability by their counts.
+
+Every round, each task compares how often classes and sides follow their
+features with how often the model expects them; the sums over all tasks move
+the weights.
 
 Word counts never reach the driver.  The most frequent words, of bounded
 number, travel to the tasks; the others are looked up by a join.
@@ -31,6 +38,8 @@ ENDINGS = 1 << 10
 END = np.uint64(1 << 20)
 CLASSES = 32
 FEATURES, SLOTS = 4, 1 << 15
+#: Forks above each leaf of a class's tree; the context words and the slots that weigh them.
+FORKS, NEAR, FORK_SLOTS = 10, 2, 1 << 20
 #: How many words may travel to the tasks, and how many tokens are processed at once.
 COMMON_WORDS = 1 << 19
 AT_ONCE = 1 << 14
@@ -66,14 +75,19 @@ def tokens(batch: pa.RecordBatch, words: WordCodes) -> tuple[np.ndarray, np.ndar
     return np.frombuffer(b"".join(texts), "<u8"), np.fromiter(map(len, texts), np.int64, len(texts)) // 8
 
 
-def features(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Slots of every token's context, one row per kind of feature."""
+def earlier(ids: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """The words one, two and three places before every token, 0 where its text has none."""
     before, starts = [], np.cumsum(lengths) - lengths
     place = np.arange(len(ids)) - np.repeat(starts, lengths)
     for back in (1, 2, 3):
         word = np.roll(ids, back)
         word[place < back] = 0
         before.append(word)
+    return before
+
+
+def features(before: list[np.ndarray]) -> np.ndarray:
+    """Slots of every token's context, one row per kind of feature."""
     a, b, c = before
     ending = np.uint64(ENDINGS - 1)
     kinds = (a, b, (a & ending) * np.uint64(ENDINGS) + (b & ending), (a & ending) * np.uint64(ENDINGS) + (c & ending))
@@ -86,6 +100,56 @@ def kinds_of_slots(slots: np.ndarray) -> np.ndarray:
     return slots - np.arange(FEATURES)[:, None] * SLOTS
 
 
+def forks(ids: np.ndarray, of: np.ndarray, before: list[np.ndarray]
+          ) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
+    """From the root of each word's class to its leaf: the forks, the sides taken (0 or 1), and the contexts' slots."""
+    leaf = leaves(ids)
+    keys = [(b + np.uint64(i + 1)) * np.uint64(0x9E3779B97F4A7C15) for i, b in enumerate(before[:NEAR])]
+    for level in range(FORKS):
+        fork = (of << FORKS) + (1 << level | leaf >> FORKS - level)
+        mixed = fork.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        yield fork, leaf >> FORKS - 1 - level & 1, [(k + mixed >> np.uint64(44)).astype(np.int64) for k in keys]
+
+
+def leaves(ids: np.ndarray) -> np.ndarray:
+    return (ids >> np.uint64(16) & np.uint64((1 << FORKS) - 1)).astype(np.int64)
+
+
+def fork_shares(weight: np.ndarray) -> np.ndarray:
+    """The share of side 1 at every fork, from the weight of each leaf, one row per class."""
+    shares = np.zeros((CLASSES, 1 << FORKS))
+    for level in reversed(range(FORKS)):
+        sides = weight.reshape(CLASSES, 1 << level, 2, -1).sum(3)
+        shares[:, 1 << level:2 << level] = sides[:, :, 1] / np.maximum(sides.sum(2), 1e-9)
+    return shares.ravel()
+
+
+def parts(ids: np.ndarray, of: np.ndarray, before: list[np.ndarray]) -> Iterator[tuple]:
+    """The same arrays for ``AT_ONCE`` tokens at a time."""
+    for at in range(0, len(ids), AT_ONCE):
+        some = slice(at, at + AT_ONCE)
+        yield ids[some], of[some], [b[some] for b in before]
+
+
+def side_odds(share: np.ndarray, slots: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """The probability of side 1 in the contexts."""
+    gain = share * np.exp(sum(weights.take(s) for s in slots))
+    return gain / (gain + 1 - share)
+
+
+def word_gains(ids: np.ndarray, of: np.ndarray, before: list[np.ndarray], shares: np.ndarray,
+               weights: np.ndarray) -> np.ndarray:
+    """Natural logarithms of how much likelier the contexts make each word within its class."""
+    out = []
+    for part in parts(ids, of, before):
+        total = np.zeros(len(part[0]))
+        for fork, side, slots in forks(*part):
+            share, x = shares.take(fork), sum(weights.take(s) for s in slots)
+            total += x * side - np.log(share * np.exp(x) + 1 - share)
+        out.append(total)
+    return np.concatenate(out)
+
+
 def blocks(table: np.ndarray) -> tuple[pa.Array, pa.Array]:
     """The parts of a table that hold anything, and their numbers."""
     found = [(i, table[at:at + BLOCK].astype(np.float32).tobytes()) for i, at in enumerate(range(0, len(table), BLOCK))
@@ -138,13 +202,18 @@ def ending_classes(pairs: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """``counts`` has ``word`` and ``n``; ``within`` is the log10 of each class's total in it."""
+    """``counts`` has ``word`` and ``n``; ``within`` is the log10 of each class's total in it.
+
+    ``shares`` and ``fork_weights`` choose the word within its class.
+    """
 
     counts: DataFrame
     classes: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
     within: np.ndarray
+    shares: np.ndarray
+    fork_weights: np.ndarray
     words: int
     total: int
 
@@ -182,41 +251,66 @@ def fit(docs: DataFrame, rounds: int = 2, id_col: str = "doc_id", text_col: str
     """Learn from every text.  A null text is empty; an empty table gives even odds to all classes."""
     docs = docs.select(id_col, text_col)
     counts, pairs = count(docs)
-    low = F.col("word").bitwiseAND(F.lit(ENDINGS - 1))
-    by_ending = counts.groupBy(low.alias("ending")).agg(F.sum("n").alias("n"), F.count("n").alias("words")).collect()
-    n, kinds = np.zeros(ENDINGS), np.zeros(ENDINGS)
-    for r in by_ending:
-        n[r["ending"]], kinds[r["ending"]] = r["n"], r["words"]
-
     classes = ending_classes(pairs.reshape(ENDINGS, ENDINGS))
-    in_class, kinds_in_class = (np.bincount(classes, x, CLASSES) for x in (n, kinds))
+    ending = F.col("word").bitwiseAND(F.lit(ENDINGS - 1)).cast("int")
+    leaf = F.shiftright("word", 16).bitwiseAND(F.lit((1 << FORKS) - 1)).cast("int")
+    of_ending = F.array(*[F.lit(int(c)) for c in classes])
+    # At most one row per leaf of the trees.
+    by_leaf = (counts.groupBy(F.get(of_ending, ending).alias("class"), leaf.alias("leaf"))
+               .agg(F.sum("n").alias("n"), F.count("n").alias("words")).toPandas())
+    n, kinds = np.zeros((CLASSES, 1 << FORKS)), np.zeros((CLASSES, 1 << FORKS))
+    n[by_leaf["class"], by_leaf["leaf"]], kinds[by_leaf["class"], by_leaf["leaf"]] = by_leaf["n"], by_leaf["words"]
+
+    in_class, kinds_in_class, shares = n.sum(1), kinds.sum(1), fork_shares(n + 0.5 * kinds)
     bias = np.log((in_class + 1) / (in_class.sum() + CLASSES)).astype(np.float32)
     rows = FEATURES * SLOTS
     weights = np.zeros((rows, CLASSES), np.float32)
 
+    fork_weights = np.zeros(FORK_SLOTS)
+    of_classes = rows * CLASSES
+
     def observe(table: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
-        of = classes[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)]
-        for part, slots in zip(table.reshape(FEATURES, -1), kinds_of_slots(features(ids, lengths))):
+        of, before = classes[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)], earlier(ids, lengths)
+        for part, slots in zip(table[:of_classes].reshape(FEATURES, -1), kinds_of_slots(features(before))):
             part += np.bincount(slots * CLASSES + of, minlength=len(part))
-
-    seen = summed(docs, rows * CLASSES, observe).reshape(rows, CLASSES)
+        sides, due = table[of_classes:-FORK_SLOTS], table[-FORK_SLOTS:]
+        for part in parts(ids, of, before):
+            for fork, side, slots in forks(*part):
+                share = shares.take(fork)
+                for s in slots:
+                    np.add.at(sides, 2 * s + side, 1.0)
+                    np.add.at(due, s, share)
+
+    table = summed(docs, of_classes + 3 * FORK_SLOTS, observe)
+    seen, sides = table[:of_classes].reshape(rows, CLASSES), table[of_classes:-FORK_SLOTS].reshape(-1, 2)
     for r in range(rounds):
-        if r == 0:  # without weights, every context expects the classes' overall shares
-            due = seen.sum(1, keepdims=True) * np.exp(bias)
+        if r == 0:  # without weights, every context expects the overall shares
+            due, due_side = seen.sum(1, keepdims=True) * np.exp(bias), table[-FORK_SLOTS:]
         else:
-            def expect(table: np.ndarray, ids: np.ndarray, lengths: np.ndarray, weights: np.ndarray = weights) -> None:
-                table, slots = table.reshape(CLASSES, rows), features(ids, lengths)
+            def expect(table: np.ndarray, ids: np.ndarray, lengths: np.ndarray, weights: np.ndarray = weights,
+                       fork_weights: np.ndarray = fork_weights) -> None:
+                of, before = classes[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)], earlier(ids, lengths)
+                by_class, slots = table[:of_classes].reshape(CLASSES, rows), features(before)
                 odds = np.concatenate([np.exp(class_logs(slots[:, at:at + AT_ONCE], weights, bias)).T
                                        for at in range(0, len(ids), AT_ONCE)], axis=1)
                 for i, s in enumerate(kinds_of_slots(slots)):
                     for c in range(CLASSES):
-                        table[c, i * SLOTS:(i + 1) * SLOTS] += np.bincount(s, odds[c], SLOTS)
-
-            due = summed(docs, rows * CLASSES, expect).reshape(CLASSES, rows).T
+                        by_class[c, i * SLOTS:(i + 1) * SLOTS] += np.bincount(s, odds[c], SLOTS)
+                for part in parts(ids, of, before):
+                    for fork, _, slots in forks(*part):
+                        side = side_odds(shares.take(fork), slots, fork_weights)
+                        for s in slots:
+                            np.add.at(table[of_classes:], s, side)
+
+            table = summed(docs, of_classes + FORK_SLOTS, expect)
+            due, due_side = table[:of_classes].reshape(CLASSES, rows).T, table[of_classes:]
         # The gradient is observed less expected; on a log scale no step overshoots.
         weights = weights + (np.log((seen + PRIOR) / (due + PRIOR)) / FEATURES).astype(np.float32)
+        other = np.maximum(sides.sum(1) - due_side, 0)
+        fork_weights = fork_weights + (np.log((sides[:, 1] + PRIOR) / (due_side + PRIOR))
+                                       - np.log((sides[:, 0] + PRIOR) / (other + PRIOR))) / NEAR
     return Model(counts, classes, weights, bias, np.log10(in_class + 0.5 * (kinds_in_class + 1)),
-                 int(kinds.sum()), int(n.sum()))
+                 shares, fork_weights, int(kinds.sum()), int(n.sum()))
 
 
 def common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -244,16 +338,19 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     """
     schema = T.StructType([T.StructField(n, t) for n, t in (
         ("row", T.LongType()), (id_col, docs.schema[id_col].dataType), ("n_tokens", T.LongType()), ("known", T.LongType()),
-        ("seen", T.DoubleType()), ("odds", T.DoubleType()), ("rare", T.ArrayType(T.LongType())))])
+        ("seen", T.DoubleType()), ("odds", T.DoubleType()), ("rare", T.ArrayType(T.LongType())),
+        ("gains", T.ArrayType(T.DoubleType())))])
     common, often = common_words(model.counts)
     logs = np.log10(often + 0.5)
     classes, weights, bias, within = model.classes, model.weights, model.bias, model.within
+    shares, fork_weights = model.shares, model.fork_weights
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, row = WordCodes(), TaskContext.get().partitionId() << 33
         for batch in slices(batches):
             ids, lengths = tokens(batch, words)
-            slots, of = features(ids, lengths), classes[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)]
+            of, before = classes[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)], earlier(ids, lengths)
+            slots, gains = features(before), word_gains(ids, of, before, shares, fork_weights) / np.log(10)
             odds = np.concatenate([np.take_along_axis(class_logs(slots[:, at:at + AT_ONCE], weights, bias),
                                                       of[at:at + AT_ONCE, None], 1)[:, 0]
                                    for at in range(0, len(ids), AT_ONCE)]).astype(float) / np.log(10) - within[of]
@@ -261,20 +358,26 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
             at = np.minimum(np.searchsorted(common, ids), max(len(common) - 1, 0))
             known = common[at] == ids if len(common) else np.zeros(len(ids), bool)
             seen = np.where(known, logs[at], 0.0) if len(common) else np.zeros(len(ids))
+            odds += np.where(known, gains, 0.0)
             starts = np.cumsum(lengths) - lengths
             rare = np.add.reduceat((~known).astype(np.int64), starts)
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.arange(row, row + len(lengths))), batch.column(0), pa.array(lengths),
                 pa.array(lengths - rare), pa.array(np.add.reduceat(seen, starts)), pa.array(np.add.reduceat(odds, starts)),
-                pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(rare)], pa.int32()), pa.array(ids[~known]))],
+                *(pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(rare)], pa.int32()), pa.array(x[~known]))
+                  for x in (ids, gains))],
                 names=schema.names)
             row += len(lengths)
 
     made = stored(docs.select(id_col, text_col).mapInArrow(run, schema), "maxent")
-    rare = (made.select("row", F.explode("rare").alias("word")).join(model.counts, "word", "left").groupBy("row")
-            .agg(F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_seen")))
+    # Contexts say nothing of a word that was never learned, so its gain does not count.
+    rare = (made.select("row", F.inline(F.arrays_zip("rare", "gains")).alias("word", "gain"))
+            .join(model.counts, "word", "left").groupBy("row")
+            .agg(F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_seen"),
+                 F.sum(F.when(F.col("n").isNotNull(), F.col("gain"))).alias("rare_gain")))
     seen = F.col("seen") + F.coalesce("rare_seen", F.lit(0.0))
     each = float(np.log10(model.total + 0.5 * (model.words + 1)))
-    return made.drop("rare").join(rare, "row", "left").select(
+    return made.drop("rare", "gains").join(rare, "row", "left").select(
         id_col, "n_tokens", (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (seen - F.col("n_tokens") * each).alias("base_score"), (seen + F.col("odds")).alias("score"))
+        (seen - F.col("n_tokens") * each).alias("base_score"),
+        (seen + F.col("odds") + F.coalesce("rare_gain", F.lit(0.0))).alias("score"))
