@@ -38,10 +38,18 @@ ASSIGN = Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20
               r"([A-Za-z0-9+/_.=-]+)", 2, 8)
 ACCESS = Rule("access", r"AKIA[A-Z0-9]{12,}")
 HEX = Rule("hex", r"[0-9a-f]{32,}")
+#: Line breaks, real or escaped, and the marks that quoting, comments and patches put around them.
+GAP = r"""(?:\\++[nrt]|[\s"'>|#*,;+-])"""
+KEY_END = "-----END [A-Z ]{0,30}PRIVATE KEY-----"
+#: From the first line of a key to its last; without that, to the end of the base64 lines.
+PRIVATE_KEY = Rule("private_key", "-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+                   rf"(?:{GAP}++(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+                   rf"(?:[^-]*+{KEY_END}|(?:{GAP}++[A-Za-z0-9+/=]{{16,}}+)++"
+                   rf"(?:(?:{GAP}++[A-Za-z0-9+/=]++)?{GAP}{{0,99}}?{KEY_END}"
+                   rf"|{GAP}++[A-Za-z0-9+/=]++(?=[\r\n\\\"',;]|\z))?)?")
 #: Credentials with a public, unmistakable form.
 RULES = (
-    ASSIGN, ACCESS, HEX,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    ASSIGN, ACCESS, HEX, PRIVATE_KEY,
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{20,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
