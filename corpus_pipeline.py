@@ -16,7 +16,7 @@ from tapline.llm.queries import word_pieces, word_vocabulary
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose text is in one of the labelled languages."""
+    """Documents whose text has a language; those without a letter have none."""
     return language.in_known_language(docs, language.fit(docs, word_pieces()))
 
 

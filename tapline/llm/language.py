@@ -223,13 +223,19 @@ def identify(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: st
     return docs.select(id_col, text_col).mapInArrow(run, schema)
 
 
-def in_known_language(docs: DataFrame, model: Model, least: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows, with all columns, whose text is in some language with at least probability ``least``."""
+def in_known_language(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
+    """The rows, with all columns, whose text has a language: all but those without a letter.
+
+    A text that fits several languages alike stays.  If the model knows no
+    language, nothing can be told of any text, and all rows stay.
+    """
+    if not model.languages:
+        return docs
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = reader(model)
         for batch in slices(batches, at):
-            yield batch.filter(pa.array([s >= least for s in read(batch.column(at))[1]], pa.bool_()))
+            yield batch.filter(pa.array([s > 0 for s in read(batch.column(at))[1]], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
