@@ -128,10 +128,21 @@ def expected(pieces: Pieces, words: list[str], counts: np.ndarray, prob: np.ndar
     return total
 
 
+def even_share(counts: list[int], total: int) -> float:
+    """The most that each may keep of its count so that all together keep at most ``total``."""
+    for i, n in enumerate(sorted(counts)):
+        share = total / (len(counts) - i)
+        if n > share:
+            return share
+        total -= n
+    return max(counts)
+
+
 def fit(docs: DataFrame, pieces: list[str], most_docs: int = 20_000, rounds: int = 3,
         id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> Model:
     """Learn from at most about ``most_docs`` labelled texts, picked by a hash of their ids.
 
+    Rare languages keep all their texts; the others share what is left evenly.
     The word counts stay distributed; only a table of pieces by languages
     reaches the driver.  Rows without a text or language are skipped.  With
     no labelled row at all the model knows no language.
@@ -142,8 +153,9 @@ def fit(docs: DataFrame, pieces: list[str], most_docs: int = 20_000, rounds: int
     languages = sorted(by_lang)
     if not languages:
         return Model([], pieces, np.ones((len(pieces) + 1, 0)))
-    keep = min(1.0, most_docs / sum(by_lang.values()))
-    sample = labelled.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < int(keep * 1_000_000) + 1)
+    most = even_share(list(by_lang.values()), most_docs)
+    below = F.create_map(*[F.lit(x) for lang, n in by_lang.items() for x in (lang, int(min(1.0, most / n) * 1_000_000) + 1)])
+    sample = labelled.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) < below[F.col(lang_col)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
