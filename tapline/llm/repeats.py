@@ -2,13 +2,13 @@
 
 Every start position of every text is a suffix, of which only the first
 ``LENGTH`` bytes matter: two suffixes that agree on them are a repeated
-passage.  Sorting all suffixes is a radix sort from the most significant
-part on, in which whatever stands alone leaves after each pass:
+passage.  Suffixes are grouped by hashes, never put in order, and whatever
+stands alone leaves after each pass:
 
-1. The first digit is a gram of 145 bytes: among those inside a suffix's
+1. The first key is a gram of 145 bytes: among those inside a suffix's
    first 400 bytes, the one with the least hash.  Neighbouring suffixes
    mostly share it, so a run of them is one row.
-2. The second digit is the whole text under such a run.  Runs that agree on
+2. The second key is the whole text under such a run.  Runs that agree on
    it are repeated throughout.
 3. Where runs agree on the gram only, their suffixes are compared one by one
    on all 400 bytes.
