@@ -21,10 +21,13 @@ def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs, words=4, bits=4)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi")
+    """One row of each group of near copies: of those with the smallest id, the first."""
+    # Ids may be missing or repeated, so rows are numbered; written, the numbers stay as they are.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
+    rows = stored(docs.withColumn("row_key", key), "pipeline")
+    groups = simhash.near_duplicates(rows, words=4, bits=4, id_col="row_key")
+    first = groups.where("row_key.row = component_id.row").select(F.col("row_key.row").alias("first"))
+    return rows.join(first, F.col("row_key.row") == F.col("first"), "left_semi").select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
