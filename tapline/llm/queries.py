@@ -13,7 +13,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapline.llm import language, ledger, maxent, metric_tree, mixing, nearest, packing, quality, repeats, simhash
+from tapline.llm import (covertree, language, ledger, maxent, metric_tree, mixing, nearest, packing, pagetext, prefixtree,
+                         quality, repeats, simhash)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -109,3 +110,24 @@ def document_scores(spark: SparkSession, root: str) -> DataFrame:
     model = maxent.fit(docs.where(~held_out(5, 1)))
     return maxent.score(docs, model).select("doc_id", held_out(5, 1).alias("held_out"), "n_tokens", "n_known",
                                             F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """For every fiftieth vector, rows of other labels that score close below rows of its own.
+
+    A seventh of the labels are moved on by one, as noise that mining has to cope with.
+    """
+    vectors = _table(spark, root, "embeddings")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return covertree.hard_negatives(vectors.withColumn("label", noisy), F.col("vec_id") % 50 == 0)
+
+
+def conversation_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Shared beginnings of all conversations, once their first turns were exchanged."""
+    return prefixtree.conversation_tree(_table(spark, root, "conversations"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = pagetext.extract_main_text(_table(spark, root, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -44,15 +44,16 @@ def search(rows: DataFrame, is_query: Column, find: Search, k: int, score_type:
 
     left = asked.select("query", "id", "v", "dim", F.pmod("query", F.lit(blocks)).cast("int").alias("block"),
                         each(parts).alias("slice"))
-    right = vectors.select("id", "v", "dim", each(blocks).alias("block"),
+    # Both sides have columns of their own: Spark mixes up cogrouped sides that share some.
+    right = vectors.select(F.col("id").alias("row_id"), F.col("v").alias("row_v"), "dim", each(blocks).alias("block"),
                            F.pmod(F.xxhash64(F.lit("slice"), "id"), F.lit(parts)).cast("int").alias("slice"))
     keys = ["dim", "block", "slice"]
 
     def meet(queries: pd.DataFrame, some: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(queries) and len(some):
-            ids, asked_ids = some["id"].to_numpy(), queries["id"].to_numpy()
-            found = find(np.stack(some["v"]), ids, np.stack(queries["v"]), asked_ids)
+            ids, asked_ids = some["row_id"].to_numpy(), queries["id"].to_numpy()
+            found = find(np.stack(some["row_v"]), ids, np.stack(queries["v"]), asked_ids)
             out = [pd.DataFrame({"query": queries["query"].iat[q], "query_id": asked_ids[q], "vec_id": i, "score": s})
                    for q, i, s in found if len(i)]
         return pd.concat(out) if out else pd.DataFrame(columns=["query", "query_id", "vec_id", "score"])
