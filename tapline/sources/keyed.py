@@ -1,42 +1,29 @@
-"""Keyed tables on plain Parquet: whole-version writes plus a commit log.
+"""Versioned tables on plain Parquet: whole-version writes and commit markers.
 
 Parquet cannot update rows in place, so a merge computes the new table as
 a DataFrame and writes it as a new version of the table.  Every write goes
 to a folder of its own, ``<table>/v=<n>/a=<attempt>``, that did not exist
 before; nothing is ever overwritten or deleted.  Only after the write
-succeeds is ``(table, n, attempt)`` appended to ``_commits``; readers take
-the highest committed version.  A job that dies mid-write leaves an
-uncommitted folder that readers never see, and replaying a batch writes the
-same version again under a new attempt, so merges are safe to repeat.
-Writing the new version also cuts the lineage of the merge, so iterating
-batches never grows the plan.
+succeeds is the empty marker ``_commits/<table>/<n>-<attempt>`` made; readers
+take the highest version with a marker, so they list names and read no log.
+A job that dies mid-write leaves an uncommitted folder that readers never
+see, and replaying a batch writes the same version again under a new
+attempt, so merges are safe to repeat.  Writing the new version also cuts
+the lineage of the merge, so iterating batches never grows the plan.
+
+Tables that change a little at a time are kept in layers instead
+(:mod:`tapline.sources.layers`).
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-_COMMITS = T.StructType([T.StructField("table", T.StringType(), False),
-                         T.StructField("version", T.LongType(), False),
-                         T.StructField("attempt", T.StringType(), False)])
-
-_BUCKET_COMMITS = T.StructType([T.StructField("table", T.StringType(), False),
-                                T.StructField("bucket", T.IntegerType(), False),
-                                T.StructField("version", T.LongType(), False),
-                                T.StructField("attempt", T.StringType(), False)])
-
-# Partition column of bucketed tables.
-BUCKET = "bucket"
-
-
-def bucket_of(cols: str | list[str], buckets: int) -> Column:
-    """The bucket (0 .. buckets-1) of a key column: a stable hash, so a key
-    always lands in the same bucket."""
-    return F.pmod(F.xxhash64(*([cols] if isinstance(cols, str) else cols)), F.lit(buckets)).cast("int")
+from tapline.sources import files
 
 
 class KeyedStore:
@@ -44,42 +31,28 @@ class KeyedStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        # Bucket versions per as_of, read once and kept in step with writes.
-        self._buckets: dict[int | None, dict[tuple[str, int], tuple[int, str]]] = {}
 
     def folder(self, table: str, version: int, attempt: str) -> str:
         return f"{self.root}/{table}/v={version:012d}/a={attempt}"
 
-    def _commits(self) -> DataFrame | None:
-        """The commit log, or None before the first commit; a log that cannot be read is an error."""
-        path = f"{self.root}/_commits"
-        return self.spark.read.schema(_COMMITS).parquet(path) if self._exists(path) else None
-
-    def _committed(self, table: str, version: int | None = None) -> dict[int, str]:
-        """Version -> attempt of the committed versions of ``table`` (only
-        ``version`` if given); one attempt per version, as replays of a
-        version hold the same rows."""
-        commits = self._commits()
-        if commits is None:
-            return {}
-        c = commits.where(F.col("table") == table)
-        if version is not None:
-            c = c.where(F.col("version") == version)
-        return {r[0]: r[1] for r in c.groupBy("version").agg(F.max("attempt")).collect()}
+    def _committed(self, table: str) -> dict[int, str]:
+        """Version -> attempt of the committed versions of ``table``; one
+        attempt per version, as replays of a version hold the same rows."""
+        tables = files.names(self.spark, f"{self.root}/_commits")
+        marks = files.names(self.spark, f"{self.root}/_commits/{table}") if f"{table}/" in tables else []
+        found = [re.fullmatch(r"(\d+)-([0-9a-f]+)", m) for m in marks]
+        if not all(found) or not all(t.endswith("/") for t in tables):
+            raise ValueError(f"{self.root}/_commits holds files that are no commit markers")
+        return {int(m[1]): m[2] for m in found}
 
     def latest_version(self, table: str) -> int | None:
-        commits = self._commits()
-        if commits is None:
-            return None
-        return commits.where(F.col("table") == table).agg(F.max("version")).first()[0]
+        return max(self._committed(table), default=None)
 
     def read(self, table: str, version: int | None = None,
              schema: T.StructType | None = None) -> DataFrame | None:
         """The table at ``version`` (default: latest committed), or None."""
-        v = self.latest_version(table) if version is None else version
-        if v is None:
-            return None
-        committed = self._committed(table, v)
+        committed = self._committed(table)
+        v = max(committed, default=None) if version is None else version
         if v not in committed:
             return None
         reader = self.spark.read
@@ -99,88 +72,16 @@ class KeyedStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.folder(table, version, attempt))
-        (self.spark.createDataFrame([(table, int(version), attempt)], _COMMITS).coalesce(1)
-         .write.mode("append").parquet(f"{self.root}/_commits"))
+        files.write_text(self.spark, f"{self.root}/_commits/{table}/{version:012d}-{attempt}", "")
         return self.spark.read.schema(df.schema).parquet(self.folder(table, version, attempt))
 
-    # -- bucketed tables ---------------------------------------------------
-    # A bucketed table is split by ``bucket_of(key)`` into a fixed number of
-    # buckets, each with its own version.  A batch that touches a few keys
-    # writes new versions of their buckets only, so the cost of a merge
-    # follows the batch, not the table.  The bucket count is fixed when the
-    # table is created, which bounds the commit rows read per table.
-
-    def write_buckets(self, table: str, df: DataFrame, version: int,
-                      buckets: list[int]) -> None:
-        """Write ``df`` — whose ``bucket`` column holds only values in
-        ``buckets`` — as ``version`` of those buckets and commit them.
-        A bucket left with no rows is committed empty."""
-        attempt = uuid.uuid4().hex
-        # Rows of a bucket meet in one task, and large buckets are split by
-        # size, so a small batch leaves about one file per bucket.
-        (df.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET)
-         .parquet(self.folder(table, version, attempt)))
-        rows = [(table, int(b), int(version), attempt) for b in buckets]
-        if rows:
-            (self.spark.createDataFrame(rows, _BUCKET_COMMITS).coalesce(1)
-             .write.mode("append").parquet(f"{self.root}/_bucket_commits"))
-        for as_of, known in self._buckets.items():
-            if as_of is None or as_of >= version:
-                for b in buckets:
-                    key = (table, int(b))
-                    if key not in known or known[key][0] <= version:
-                        known[key] = (int(version), attempt)
-
-    def refresh(self) -> None:
-        """Forget the bucket versions read so far (call when another writer
-        may have committed since)."""
-        self._buckets.clear()
-
-    def bucket_versions(self, table: str, as_of: int | None = None,
-                        buckets: list[int] | None = None) -> dict[int, tuple[int, str]]:
-        """Latest committed ``(version, attempt)`` of each bucket of
-        ``table``, version at most ``as_of``; one entry per bucket, so the
-        result is bounded by the table's bucket count."""
-        if as_of not in self._buckets:
-            path, latest = f"{self.root}/_bucket_commits", []
-            if self._exists(path):
-                c = self.spark.read.schema(_BUCKET_COMMITS).parquet(path)
-                if as_of is not None:
-                    c = c.where(F.col("version") <= as_of)
-                latest = (c.groupBy("table", "bucket")
-                          .agg(F.max(F.struct("version", "attempt")).alias("m")).collect())
-            self._buckets[as_of] = {(r[0], r[1]): (r[2][0], r[2][1]) for r in latest}
-        wanted = None if buckets is None else {int(b) for b in buckets}
-        return {b: va for (t, b), va in self._buckets[as_of].items()
-                if t == table and (wanted is None or b in wanted)}
-
-    def read_buckets(self, tables: list[str], schema: T.StructType, as_of: int | None = None,
-                     buckets: list[int] | None = None) -> DataFrame:
-        """Rows of the latest version of each bucket.  For each bucket the
-        first of ``tables`` with a commit for it is used, so a table of
-        changed buckets can be laid over a base table."""
-        chosen: dict[int, str] = {}
-        for t in tables:
-            for b, (v, a) in self.bucket_versions(t, as_of, buckets).items():
-                chosen.setdefault(b, self.folder(t, v, a))
-        paths = [f"{p}/{BUCKET}={b}" for b, p in sorted(chosen.items())]
-        paths = [p for p in paths if self._exists(p)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
     def append(self, table: str, df: DataFrame) -> None:
         """Append rows to an append-only table such as the error log."""
         df.write.mode("append").parquet(f"{self.root}/{table}")
 
     def read_appended(self, table: str, schema: T.StructType) -> DataFrame:
         path = f"{self.root}/{table}"
-        if not self._exists(path):
+        if not files.exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
 

@@ -1,11 +1,9 @@
-"""Versioned keyed tables: writes never replace earlier files, replays are
-harmless and buckets keep their own versions."""
+"""Versioned keyed tables: writes never replace earlier files and replays are
+harmless."""
 
 import os
 
-from pyspark.sql import functions as F
-
-from tapline.sources.keyed import BUCKET, KeyedStore, bucket_of
+from tapline.sources.keyed import KeyedStore
 
 
 def _files(folder):
@@ -26,17 +24,3 @@ def test_versions_and_replays_keep_earlier_files(spark, scratch):
     assert sorted(r["id"] for r in ks.read("t").collect()) == [1]
     assert sorted(r["id"] for r in ks.read("t", version=1).collect()) == [1, 2]
     assert ks.read("missing") is None
-
-
-def test_buckets_keep_their_own_versions(spark, scratch):
-    ks = KeyedStore(spark, f"{scratch}/st")
-    rows = spark.createDataFrame([(i, f"k{i}") for i in range(40)], "id long, k string")
-    ks.write_buckets("b", rows.withColumn(BUCKET, bucket_of("k", 4)), 0, [0, 1, 2, 3])
-    first = ks.bucket_versions("b")
-    one = rows.where(bucket_of("k", 4) == 1).withColumn("id", F.col("id") + 100)
-    ks.write_buckets("b", one.withColumn(BUCKET, bucket_of("k", 4)), 1, [1])
-    later = KeyedStore(spark, f"{scratch}/st").bucket_versions("b")
-    assert {b for b in later if later[b] != first[b]} == {1}
-    got = KeyedStore(spark, f"{scratch}/st").read_buckets(["b"], rows.schema)
-    want = rows.where(bucket_of("k", 4) != 1).unionByName(one)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
