@@ -181,16 +181,21 @@ def participation_stats(users: DataFrame, posts: DataFrame, likes: DataFrame,
     if threads is not None:
         posts = posts.where(F.col("thread_name").isin(list(threads)))
         participants = participants.where(F.col("thread_name").isin(list(threads)))
-    act = post_activity(posts)
-    likes_by_user = like_roles(posts, likes)
-    liked = liked_per_thread(posts, likes)
+    keys = ["thread_name", "user_id"]
+    standings = post_activity(posts).join(like_roles(posts, likes), keys, "left")
+    return report_rows(standings, liked_per_thread(posts, likes), users, participants)
+
+
+def report_rows(standings: DataFrame, liked: DataFrame, users: DataFrame, participants: DataFrame) -> DataFrame:
+    """The participation report from its parts: per thread and poster the
+    columns of :func:`post_activity` and :func:`like_roles`, and per thread
+    those of :func:`liked_per_thread`."""
     names = users.where(F.col("id").isNotNull()).select(
         F.col("id").alias("user_id"), F.col("username").alias("member_name"))
     # A (thread, user) pair is enrolled at most once, so this join keeps rows.
     enrolled = participants.select("thread_name", "user_id", F.lit(True).alias("participant"))
-    keys = ["thread_name", "user_id"]
-    j = (act.join(likes_by_user, keys, "left").join(liked, "thread_name", "left")
-         .join(names, "user_id", "left").join(enrolled, keys, "left"))
+    j = (standings.join(liked, "thread_name", "left").join(names, "user_id", "left")
+         .join(enrolled, ["thread_name", "user_id"], "left"))
 
     def z(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
@@ -249,6 +254,21 @@ ORDER BY thread_name, like_rate_pct DESC, gif_like_pct, username
 """
 
 
+def report_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row per thread, member and column whose values differ between two
+    participation reports, names aside; a member missing from a report has
+    null values there."""
+    keys = ["thread_name", "user_id"]
+    figures = [c for c in before.columns if c not in (*keys, "username")]
+
+    def side(report: DataFrame, name: str) -> DataFrame:
+        return report.select(*keys, F.explode(F.array(*[
+            F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias(name)) for c in figures])).alias("f")).select(*keys, "f.*")
+
+    return (side(before, "before").join(side(after, "after"), [*keys, "col"], "full_outer")
+            .where(~F.col("before").eqNullSafe(F.col("after"))))
+
+
 def latest_round(participants: DataFrame) -> DataFrame:
     """The greatest thread name among participants, in binary string order."""
     return participants.agg(F.max("thread_name").alias("thread_name"))

@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _at(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def names(spark: SparkSession, folder: str) -> list[str]:
     """What a folder holds, by name and sorted, folders with a slash at the
     end; nothing if it does not exist.  Hidden files are left out."""
