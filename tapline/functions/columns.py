@@ -117,3 +117,10 @@ def collapse_blank_lines(c: ColumnOrName) -> Column:
 def member_slug(name: ColumnOrName) -> Column:
     """Profile slug of a member name: lower case, spaces as hyphens."""
     return F.replace(F.lower(_col(name)), F.lit(" "), F.lit("-"))
+
+
+def escaped(text: Column) -> Column:
+    """Plain text as markup, also between double quotes."""
+    for mark, name in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
+        text = F.replace(text, F.lit(mark), F.lit(name))
+    return text

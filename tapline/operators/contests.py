@@ -29,7 +29,10 @@ def extract_guesses(posts: DataFrame, lo: int = GUESS_MIN, hi: int = GUESS_MAX)
     optional leading ``+``, so ``500!`` and ``1,000`` are not guesses.
     Repeats are kept; ``order`` numbers the guesses of a post from ``#1``.
     Done with array functions on each row: no window and no shuffle.
+    Guesses are 32-bit numbers, so ``hi`` may be 2,147,483,647 at most.
     """
+    if hi > 2**31 - 1:
+        raise ValueError(f"hi is {hi}; guesses go up to {2**31 - 1}")
     tokens = F.split(own_lines(F.col("text")), r"(?U)\s+")
     # A number beyond 64 bits becomes null and so is never in range.
     values = F.transform(F.filter(tokens, lambda t: t.rlike(r"^\+?[0-9]+$")),

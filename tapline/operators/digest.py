@@ -23,11 +23,9 @@ from tapline.operators.rewrite import SHELL_SLOT, cuts, edit, splice
 PAGES_PER_PART = 25
 
 
-def _escaped(text: Column) -> Column:
-    """Plain text as markup."""
-    for mark, name in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
-        text = F.replace(text, F.lit(mark), F.lit(name))
-    return text
+def part_of(pages_per_part: int = PAGES_PER_PART) -> Column:
+    """The digest part that a post's ``thread_page`` belongs to."""
+    return ((F.coalesce("thread_page", F.lit(1)) - 1) / F.lit(pages_per_part)).cast("int") + 1
 
 
 def render_post_cards(selected: DataFrame, post_html: DataFrame, posts: DataFrame,
@@ -45,13 +43,13 @@ def render_post_cards(selected: DataFrame, post_html: DataFrame, posts: DataFram
     p = posts.select("id", "thread_page", "timestamp", "url", "user_id")
     j = parsed.join(p, "id", "left")
     loc = F.col("p.location_link")
-    place = edit(loc["start"], loc["end"], _escaped(C.shorten_location(loc["text"])))
+    place = edit(loc["start"], loc["end"], C.escaped(C.shorten_location(loc["text"])))
     body = splice(F.col("html"), F.concat(cuts("p.drop"), F.filter(
         F.array(place), lambda e: e["start"].isNotNull())))
     pid = F.col("id").cast("string")
     page = F.concat(F.lit("page "), F.coalesce(F.col("thread_page").cast("string"), F.lit("unknown")))
     about = F.concat_ws(", ", F.concat(F.lit("#"), pid),
-                        F.coalesce(F.concat(F.lit('<a href="'), F.col("url"), F.lit('">'), page, F.lit("</a>")), page),
+                        F.coalesce(F.concat(F.lit('<a href="'), C.escaped(F.col("url")), F.lit('">'), page, F.lit("</a>")), page),
                         F.date_format("timestamp", "yyyy-MM-dd HH:mm:ss"))
     card = F.concat(F.lit('<article class="card" id="'), pid, F.lit('"><p class="about">'), about, F.lit("</p>"),
                     body, F.lit("</article>"))
@@ -67,8 +65,7 @@ def card_rows(selected: DataFrame, cards: DataFrame,
     """
     return (selected.join(cards, "id")
             .select("thread_name", "selection", "thread_page", "ord", "card",
-                    (((F.coalesce("thread_page", F.lit(1)) - 1) / F.lit(pages_per_part))
-                     .cast("int") + 1).alias("part")))
+                    part_of(pages_per_part).alias("part")))
 
 
 def build_digests(selected: DataFrame, cards: DataFrame, shells: DataFrame,

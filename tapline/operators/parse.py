@@ -185,6 +185,21 @@ def parse_page_posts(df: DataFrame, fields: Sequence[str], keep: list[str],
     return parsed.select(*keep, "pg.has_list", "pg.posts")
 
 
+def parse_page_summaries(df: DataFrame, html_col: str, keep: list[str]) -> DataFrame:
+    """Add each page's canonical link, its number of posts, and the id and
+    number texts of its last post as the struct ``pg``."""
+    canonical, posts, last = (markup.PAGE_FIELDS.index(f) for f in ("canonical", "posts", "last_post"))
+
+    def read(html: str | None) -> tuple | None:
+        if html is None:
+            return None
+        found = markup.read_page(html)
+        return found[canonical], len(found[posts]), found[last]
+
+    out = _st(("canonical", _S), ("posts", _I), ("last", _st(("id_text", _S), ("number_text", _S))))
+    return map_markup(df, html_col, "pg", read, out, keep)
+
+
 def parse_like_pages(df: DataFrame, html_col: str = "html",
                      keep: list[str] | None = None, out_col: str = "items") -> DataFrame:
     return map_markup(df, html_col, out_col, markup.read_likes, LIKES_TYPE, keep)

@@ -142,7 +142,7 @@ def expand_thumbnails(post_html: DataFrame, base: str = ATTACHMENT_BASE) -> Data
     # A link without a target or without an image inside is no thumbnail.
     thumbs = F.filter("p.thumbs", lambda t: t.href.isNotNull() & t.img_src.isNotNull())
     images = F.transform(thumbs, lambda t: edit(t["start"], t["end"], F.concat(
-        F.lit('<img src="'), full(t), F.lit('" class="bbCodeImage" data-url="'), full(t), F.lit('" />'))))
+        F.lit('<img src="'), C.escaped(full(t)), F.lit('" class="bbCodeImage" data-url="'), C.escaped(full(t)), F.lit('" />'))))
     return parsed.select("id", splice(F.col("html"), images).alias("html"))
 
 
@@ -151,11 +151,11 @@ def inline_media_links(post_html: DataFrame) -> DataFrame:
     ``[kind] URL`` before each embedded frame (kind as in media counts)."""
     parsed = parsed_posts(post_html, keep=["id", "html"], fields=["images", "embeds"])
     imgs = F.transform(_counted_images(F.col("p.images")), lambda i: edit(
-        i["at"], i["at"], F.concat(F.coalesce(i.data_url, i.src), F.lit("\n"))))
+        i["at"], i["at"], F.concat(C.escaped(F.coalesce(i.data_url, i.src)), F.lit("\n"))))
 
     def label(e: Column) -> Column:
         _, url, kind = _embed_fields(e)
-        return edit(e["at"], e["at"], F.concat(F.lit("["), kind, F.lit("] "), url, F.lit("\n")))
+        return edit(e["at"], e["at"], F.concat(F.lit("["), kind, F.lit("] "), C.escaped(url), F.lit("\n")))
 
     lines = F.concat(imgs, F.transform("p.embeds", label))
     return parsed.select("id", splice(F.col("html"), lines).alias("html"))

@@ -7,7 +7,9 @@ digest order is by thread, then as documented per selection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SELECTION_COLUMNS = ["thread_name", "id", "html", "username", "timestamp", "thread_page"]
@@ -70,6 +72,20 @@ def select_candidate_hints(posts: DataFrame, post_html: DataFrame, participants:
             .select(*SELECTION_COLUMNS))
 
 
+def standard_selections(posts: DataFrame, post_html: DataFrame, participants: DataFrame) -> DataFrame:
+    """The four standard selections: ``selection``, ``thread_name``, ``id``,
+    ``thread_page``, the sort key ``ord`` and ``markup``, a hash of the post's html."""
+    def rows(name: str, df: DataFrame, by: Column) -> DataFrame:
+        return df.select(F.lit(name).alias("selection"), "thread_name", "id", "thread_page",
+                         F.struct(by.alias("k"), F.col("id").alias("id")).alias("ord"), F.xxhash64("html").alias("markup"))
+
+    return reduce(DataFrame.unionByName, [
+        rows("all_posts", select_all_posts(posts, post_html), F.lit("")),
+        rows("known_hauls", select_known_hauls(posts, post_html, participants), F.lit("")),
+        rows("derived_hauls", select_derived_hauls(posts, post_html), F.lit("")),
+        rows("candidate_hints", select_candidate_hints(posts, post_html, participants), F.coalesce("username", F.lit("")))])
+
+
 def select_by_sql(spark: SparkSession, sql: str, tables: dict[str, DataFrame],
                   args: dict | None = None) -> DataFrame:
     """A user-written selection: ``tables`` become temporary views and the

@@ -8,11 +8,10 @@ table it wrote, read back from storage.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapline.operators import chains as H
 from tapline.operators import contests as G
 from tapline.operators import digest as D
 from tapline.operators import enrich as E
@@ -23,9 +22,13 @@ from tapline.operators import quality as Q
 from tapline.operators import rewrite as W
 from tapline.operators import selections as S
 from tapline.operators import signs as N
+from tapline.operators import typed as Y
 from tapline.operators.catalog import parse_resume_points
+from tapline.operators.edits import post_edits as post_edits_of
+from tapline.operators.matching import match_senders as match
 from tapline.schemas import ERRORS, POST_HTML, POSTS, TABLES
 from tapline.session import new_run_dir
+from tapline.sources import saved_pages as P
 from tapline.sources.keyed import KeyedStore
 from tapline.sources.tables import Store, read_table, table_path
 
@@ -230,26 +233,9 @@ def parse_threads_batch(spark: SparkSession, root: str, store: str | None = None
     return ks.write("forum_posts", merged).select(*I.POST_COLUMNS)
 
 
-SELECTIONS = ("all_posts", "known_hauls", "derived_hauls", "candidate_hints")
-
-
 def digest_selections(s: Store) -> DataFrame:
     """The four standard digest selections with their sort keys."""
-    posts, html, parts = s.forum_posts, s.post_html, s.participants
-
-    def by_id(df: DataFrame, sel: str) -> DataFrame:
-        return df.select(F.lit(sel).alias("selection"), "thread_name", "id", "thread_page",
-                         F.struct(F.lit("").alias("k"), F.col("id").alias("id")).alias("ord"))
-
-    hints = S.select_candidate_hints(posts, html, parts).select(
-        F.lit("candidate_hints").alias("selection"), "thread_name", "id", "thread_page",
-        F.struct(F.coalesce("username", F.lit("")).alias("k"), F.col("id").alias("id"))
-        .alias("ord"))
-    return reduce(DataFrame.unionByName, [
-        by_id(S.select_all_posts(posts, html), "all_posts"),
-        by_id(S.select_known_hauls(posts, html, parts), "known_hauls"),
-        by_id(S.select_derived_hauls(posts, html), "derived_hauls"),
-        hints])
+    return S.standard_selections(s.forum_posts, s.post_html, s.participants).drop("markup")
 
 
 def render_post_cards(spark: SparkSession, root: str) -> DataFrame:
@@ -290,3 +276,52 @@ def write_digests(spark: SparkSession, root: str, path: str | None = None) -> Da
     out = D.write_digests(digests, path or new_run_dir(spark, "write_digests"))
     return (spark.read.text(out, wholetext=True)
             .select("thread_name", "selection", "part", F.length("value").alias("chars")))
+
+
+def reply_trees(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every post's place in the conversation that its quotes lead back to."""
+    s = Store(spark, root)
+    return H.reply_trees(s.forum_posts, s.post_html, _store(spark, "reply_trees", store))
+
+
+def gift_chains(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every participant's place in the chain of givers of their round."""
+    return H.gift_chains(Store(spark, root).participants, _store(spark, "gift_chains", store))
+
+
+def post_edits(spark: SparkSession, root: str) -> DataFrame:
+    """What members changed in their posts between two snapshots of a page."""
+    s, columns = Store(spark, root), ["name", "number", "html", "fetched_at"]
+    return post_edits_of(s.thread_pages.select(*columns).unionByName(s.page_archive.select(*columns)))
+
+
+def match_senders(spark: SparkSession, root: str) -> DataFrame:
+    """One likely sender for each member without a known one, by all signs of a round at once."""
+    return match(sender_signs(spark, root))
+
+
+def migrate_store(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Move an older, untyped store into typed tables, and judge each value.
+
+    Writes the tables under their names and ``misfits``, the values that do
+    not fit their column; returns all values.
+    """
+    ks = _store(spark, "migrate_store", store)
+    typed = ks.write("typed", Y.type_records(Store(spark, root).old_store, Y.OLD_TABLES))
+    for table in Y.OLD_TABLES:
+        ks.write(table, Y.typed_table(typed, table))
+    cells = Y.typed_cells(typed)
+    ks.write("misfits", cells.where(~F.col("fits")))
+    return cells
+
+
+def import_saved_pages(spark: SparkSession, folder: str, threads: DataFrame, store: str | None = None) -> DataFrame:
+    """Load page files saved under ``folder`` into a pages table keyed by thread and page.
+
+    Thread and page are read from the files.  Files that are no thread page
+    or hold no posts go to ``rejected``, with the reason.
+    """
+    ks = _store(spark, "import_saved_pages", store)
+    found = ks.write("files", P.summarize_saved_pages(P.read_saved_pages(spark, folder)))
+    ks.write("rejected", found.where(F.col("problem").isNotNull()).select("file", "problem"))
+    return ks.write("pages", P.newest_saved_pages(found, threads))

@@ -53,6 +53,12 @@ REGION_MAP = _struct(("state", S), ("abbrev", S), ("region", S))
 
 ERRORS = _struct(("post_id", L), ("url", S), ("notes", S), ("fetched_at", TS))
 
+PAGE_ARCHIVE = _struct(("name", S), ("number", I), ("html", S), ("fetched_at", TS))
+
+DIGEST_REQUESTS = _struct(("id", L), ("thread", S), ("selection", S), ("query", S))
+
+OLD_STORE = _struct(("id", L), ("tbl", S), ("record", S))
+
 # Thread catalog as exchanged in JSON: the id travels as thread_id and the
 # title as thread_name_full.
 CATALOG_JSON = _struct(("name", S), ("thread_id", L), ("thread_name_full", S),
@@ -73,4 +79,7 @@ TABLES: dict[str, tuple[T.StructType, tuple[str, ...]]] = {
     "participants": (PARTICIPANTS, ("thread_name", "user_id")),
     "teams": (TEAMS, ("thread_name", "user_id")),
     "region_map": (REGION_MAP, ("state",)),
+    "page_archive": (PAGE_ARCHIVE, ("name", "number", "fetched_at")),
+    "digest_requests": (DIGEST_REQUESTS, ("id",)),
+    "old_store": (OLD_STORE, ("id",)),
 }

@@ -17,6 +17,17 @@ def test_guesses_follow_the_given_range(spark):
     assert [r["guess"] for r in found.orderBy("order").collect()] == [5, 9999, 12345, 40000, 7]
 
 
+def test_guesses_are_32_bit_numbers(spark):
+    with pytest.raises(ValueError):
+        contests.extract_guesses(spark.createDataFrame([], T.POSTS), hi=10**10)
+
+
+def test_urls_are_escaped_in_markup(spark):
+    html = '<div class="messageContent"><blockquote class="messageText"><img src="x" data-url="http://h.test/a.png?x=1&amp;copy=2"/></blockquote></div>'
+    got = rewrite.inline_media_links(spark.createDataFrame([(1, html)], "id long, html string")).first()["html"]
+    assert "http://h.test/a.png?x=1&amp;copy=2\n<img" in got and "&copy" not in got
+
+
 def test_each_list_keeps_matching_tags(spark):
     html = '<ol><li>a<ol class="x"><li>b</li></ol></li></ol><ol>c</ol>'
     got = rewrite.normalize_post_markup(spark.createDataFrame([(1, html)], "id long, html string")).first()["html"]
