@@ -5,12 +5,12 @@ word within its class.  Classes are groups of word endings that occur next
 to the same endings.  The class model is a softmax over hashed features: the
 last word, skipped words before it, and pairs of endings.
 
-The words of a class are the leaves of a binary tree.  At each fork, the side
-is chosen by the word counts on both sides and by hashed features of the fork
-with the last word and the one before it.  Words that share a leaf share what
-is learned from contexts, and divide its probability by their counts.
+The words of a class are dealt to subclasses by their hashes.  A second
+softmax chooses the subclass by the word counts and by hashed features of the
+class with the last word and the one before it.  Words that share a subclass
+share what is learned from contexts, and divide its probability by their counts.
 
-Every round, each task compares how often classes and sides follow their
+Every round, each task compares how often classes and subclasses follow their
 features with how often the model expects them; the sums over all tasks move
 the weights.
 
@@ -32,17 +32,17 @@ from pyspark.sql import types as T
 
 from tapline.llm.batches import slices, stored, utf8
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 #: Words are 64-bit codes whose last bits tell the ending; ending 0 is the end of a text.
 ENDINGS = 1 << 10
 END = np.uint64(1 << 20)
 CLASSES = 32
 FEATURES, SLOTS = 4, 1 << 15
-#: Forks above each leaf of a class's tree; the context words and the slots that weigh them.
-FORKS, NEAR, FORK_SLOTS = 10, 2, 1 << 20
+#: Subclasses of each class, and the number of context words that choose among them.
+SUBCLASSES, NEAR = 32, 2
 #: How many words may travel to the tasks, and how many tokens are processed at once.
 COMMON_WORDS = 1 << 19
-AT_ONCE = 1 << 14
+AT_ONCE = 1 << 16
 BLOCK = 1 << 15
 #: Counts are compared as if each had been seen this often more.
 PRIOR = 2.0
@@ -100,28 +100,16 @@ def kinds_of_slots(slots: np.ndarray) -> np.ndarray:
     return slots - np.arange(FEATURES)[:, None] * SLOTS
 
 
-def forks(ids: np.ndarray, of: np.ndarray, before: list[np.ndarray]
-          ) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """From the root of each word's class to its leaf: the forks, the sides taken (0 or 1), and the contexts' slots."""
-    leaf = leaves(ids)
-    keys = [(b + np.uint64(i + 1)) * np.uint64(0x9E3779B97F4A7C15) for i, b in enumerate(before[:NEAR])]
-    for level in range(FORKS):
-        fork = (of << FORKS) + (1 << level | leaf >> FORKS - level)
-        mixed = fork.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        yield fork, leaf >> FORKS - 1 - level & 1, [(k + mixed >> np.uint64(44)).astype(np.int64) for k in keys]
+def subclasses(ids: np.ndarray) -> np.ndarray:
+    return (ids >> np.uint64(16) & np.uint64(SUBCLASSES - 1)).astype(np.int64)
 
 
-def leaves(ids: np.ndarray) -> np.ndarray:
-    return (ids >> np.uint64(16) & np.uint64((1 << FORKS) - 1)).astype(np.int64)
-
-
-def fork_shares(weight: np.ndarray) -> np.ndarray:
-    """The share of side 1 at every fork, from the weight of each leaf, one row per class."""
-    shares = np.zeros((CLASSES, 1 << FORKS))
-    for level in reversed(range(FORKS)):
-        sides = weight.reshape(CLASSES, 1 << level, 2, -1).sum(3)
-        shares[:, 1 << level:2 << level] = sides[:, :, 1] / np.maximum(sides.sum(2), 1e-9)
-    return shares.ravel()
+def near_features(before: list[np.ndarray], of: np.ndarray) -> np.ndarray:
+    """Slots of every token's class with the words before it, one row per word."""
+    mixed = of.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    return np.stack([(((b + np.uint64(i + 1)) * np.uint64(0x9E3779B97F4A7C15) + mixed >> np.uint64(32))
+                      * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(49)).astype(np.int64) + i * SLOTS
+                     for i, b in enumerate(before[:NEAR])])
 
 
 def parts(ids: np.ndarray, of: np.ndarray, before: list[np.ndarray]) -> Iterator[tuple]:
@@ -131,22 +119,22 @@ def parts(ids: np.ndarray, of: np.ndarray, before: list[np.ndarray]) -> Iterator
         yield ids[some], of[some], [b[some] for b in before]
 
 
-def side_odds(share: np.ndarray, slots: list[np.ndarray], weights: np.ndarray) -> np.ndarray:
-    """The probability of side 1 in the contexts."""
-    gain = share * np.exp(sum(weights.take(s) for s in slots))
-    return gain / (gain + 1 - share)
+def add_odds(table: np.ndarray, slots: np.ndarray, odds: np.ndarray) -> None:
+    """Add every token's odds to the slots of its features; the table has a row per class."""
+    odds = np.ascontiguousarray(odds.T, float)
+    for i, s in enumerate(slots - np.arange(len(slots))[:, None] * SLOTS):
+        for row, weight in zip(table, odds):
+            row[i * SLOTS:(i + 1) * SLOTS] += np.bincount(s, weight, SLOTS)
 
 
 def word_gains(ids: np.ndarray, of: np.ndarray, before: list[np.ndarray], shares: np.ndarray,
                weights: np.ndarray) -> np.ndarray:
     """Natural logarithms of how much likelier the contexts make each word within its class."""
-    out = []
-    for part in parts(ids, of, before):
-        total = np.zeros(len(part[0]))
-        for fork, side, slots in forks(*part):
-            share, x = shares.take(fork), sum(weights.take(s) for s in slots)
-            total += x * side - np.log(share * np.exp(x) + 1 - share)
-        out.append(total)
+    out = [np.zeros(0)]
+    for some, kinds, near in parts(ids, of, before):
+        logs = softmax_logs(near_features(near, kinds), weights, shares[kinds])
+        at = np.arange(len(some)), subclasses(some)
+        out.append(logs[at] - shares[kinds, at[1]])
     return np.concatenate(out)
 
 
@@ -204,7 +192,8 @@ def ending_classes(pairs: np.ndarray) -> np.ndarray:
 class Model:
     """``counts`` has ``word`` and ``n``; ``within`` is the log10 of each class's total in it.
 
-    ``shares`` and ``fork_weights`` choose the word within its class.
+    ``shares`` has the natural logarithm of each subclass's share of its
+    class, and ``near_weights`` what contexts add to it.
     """
 
     counts: DataFrame
@@ -213,13 +202,13 @@ class Model:
     bias: np.ndarray
     within: np.ndarray
     shares: np.ndarray
-    fork_weights: np.ndarray
+    near_weights: np.ndarray
     words: int
     total: int
 
 
-def class_logs(slots: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Natural logarithms of the class probabilities, one row per token."""
+def softmax_logs(slots: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Natural logarithms of a softmax over the summed weights, one row per token."""
     x = weights.take(slots[0], 0) + bias
     for s in slots[1:]:
         x += weights.take(s, 0)
@@ -253,64 +242,58 @@ def fit(docs: DataFrame, rounds: int = 2, id_col: str = "doc_id", text_col: str
     counts, pairs = count(docs)
     classes = ending_classes(pairs.reshape(ENDINGS, ENDINGS))
     ending = F.col("word").bitwiseAND(F.lit(ENDINGS - 1)).cast("int")
-    leaf = F.shiftright("word", 16).bitwiseAND(F.lit((1 << FORKS) - 1)).cast("int")
+    sub = F.shiftright("word", 16).bitwiseAND(F.lit(SUBCLASSES - 1)).cast("int")
     of_ending = F.array(*[F.lit(int(c)) for c in classes])
-    # At most one row per leaf of the trees.
-    by_leaf = (counts.groupBy(F.get(of_ending, ending).alias("class"), leaf.alias("leaf"))
-               .agg(F.sum("n").alias("n"), F.count("n").alias("words")).toPandas())
-    n, kinds = np.zeros((CLASSES, 1 << FORKS)), np.zeros((CLASSES, 1 << FORKS))
-    n[by_leaf["class"], by_leaf["leaf"]], kinds[by_leaf["class"], by_leaf["leaf"]] = by_leaf["n"], by_leaf["words"]
-
-    in_class, kinds_in_class, shares = n.sum(1), kinds.sum(1), fork_shares(n + 0.5 * kinds)
+    # At most one row per subclass.
+    by_sub = (counts.groupBy(F.get(of_ending, ending).alias("class"), sub.alias("sub"))
+              .agg(F.sum("n").alias("n"), F.count("n").alias("words")).toPandas())
+    n, kinds = np.zeros((CLASSES, SUBCLASSES)), np.zeros((CLASSES, SUBCLASSES))
+    n[by_sub["class"], by_sub["sub"]], kinds[by_sub["class"], by_sub["sub"]] = by_sub["n"], by_sub["words"]
+
+    in_class, kinds_in_class = n.sum(1), kinds.sum(1)
+    share = np.maximum(n + 0.5 * kinds, 1e-6)
+    share /= share.sum(1, keepdims=True)
+    shares = np.log(share).astype(np.float32)
     bias = np.log((in_class + 1) / (in_class.sum() + CLASSES)).astype(np.float32)
     rows = FEATURES * SLOTS
     weights = np.zeros((rows, CLASSES), np.float32)
 
-    fork_weights = np.zeros(FORK_SLOTS)
-    of_classes = rows * CLASSES
+    near_weights = np.zeros((NEAR * SLOTS, SUBCLASSES), np.float32)
+    of_classes, of_subclasses = rows * CLASSES, NEAR * SLOTS * SUBCLASSES
 
     def observe(table: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
         of, before = classes[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)], earlier(ids, lengths)
+        near, sub = near_features(before, of), subclasses(ids)
         for part, slots in zip(table[:of_classes].reshape(FEATURES, -1), kinds_of_slots(features(before))):
             part += np.bincount(slots * CLASSES + of, minlength=len(part))
-        sides, due = table[of_classes:-FORK_SLOTS], table[-FORK_SLOTS:]
-        for part in parts(ids, of, before):
-            for fork, side, slots in forks(*part):
-                share = shares.take(fork)
-                for s in slots:
-                    np.add.at(sides, 2 * s + side, 1.0)
-                    np.add.at(due, s, share)
-
-    table = summed(docs, of_classes + 3 * FORK_SLOTS, observe)
-    seen, sides = table[:of_classes].reshape(rows, CLASSES), table[of_classes:-FORK_SLOTS].reshape(-1, 2)
+        chosen, beside = table[of_classes:][:of_subclasses].reshape(NEAR, -1), table[of_classes + of_subclasses:].reshape(NEAR, -1)
+        for i, slots in enumerate(near - np.arange(NEAR)[:, None] * SLOTS):
+            chosen[i] += np.bincount(slots * SUBCLASSES + sub, minlength=chosen.shape[1])
+            beside[i] += np.bincount(slots * CLASSES + of, minlength=beside.shape[1])
+
+    table = summed(docs, of_classes + of_subclasses + NEAR * SLOTS * CLASSES, observe)
+    seen, chosen = table[:of_classes].reshape(rows, CLASSES), table[of_classes:][:of_subclasses].reshape(-1, SUBCLASSES)
     for r in range(rounds):
         if r == 0:  # without weights, every context expects the overall shares
-            due, due_side = seen.sum(1, keepdims=True) * np.exp(bias), table[-FORK_SLOTS:]
+            due = seen.sum(1, keepdims=True) * np.exp(bias)
+            due_near = table[of_classes + of_subclasses:].reshape(-1, CLASSES) @ share
         else:
             def expect(table: np.ndarray, ids: np.ndarray, lengths: np.ndarray, weights: np.ndarray = weights,
-                       fork_weights: np.ndarray = fork_weights) -> None:
+                       near_weights: np.ndarray = near_weights) -> None:
                 of, before = classes[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)], earlier(ids, lengths)
-                by_class, slots = table[:of_classes].reshape(CLASSES, rows), features(before)
-                odds = np.concatenate([np.exp(class_logs(slots[:, at:at + AT_ONCE], weights, bias)).T
-                                       for at in range(0, len(ids), AT_ONCE)], axis=1)
-                for i, s in enumerate(kinds_of_slots(slots)):
-                    for c in range(CLASSES):
-                        by_class[c, i * SLOTS:(i + 1) * SLOTS] += np.bincount(s, odds[c], SLOTS)
-                for part in parts(ids, of, before):
-                    for fork, _, slots in forks(*part):
-                        side = side_odds(shares.take(fork), slots, fork_weights)
-                        for s in slots:
-                            np.add.at(table[of_classes:], s, side)
-
-            table = summed(docs, of_classes + FORK_SLOTS, expect)
-            due, due_side = table[:of_classes].reshape(CLASSES, rows).T, table[of_classes:]
+                by_class, by_sub = table[:of_classes].reshape(CLASSES, -1), table[of_classes:].reshape(SUBCLASSES, -1)
+                for _, kinds, some in parts(ids, of, before):
+                    for to, slots, odds in ((by_class, features(some), (weights, bias)),
+                                            (by_sub, near_features(some, kinds), (near_weights, shares[kinds]))):
+                        add_odds(to, slots, np.exp(softmax_logs(slots, *odds)))
+
+            table = summed(docs, of_classes + of_subclasses, expect)
+            due, due_near = table[:of_classes].reshape(CLASSES, -1).T, table[of_classes:].reshape(SUBCLASSES, -1).T
         # The gradient is observed less expected; on a log scale no step overshoots.
         weights = weights + (np.log((seen + PRIOR) / (due + PRIOR)) / FEATURES).astype(np.float32)
-        other = np.maximum(sides.sum(1) - due_side, 0)
-        fork_weights = fork_weights + (np.log((sides[:, 1] + PRIOR) / (due_side + PRIOR))
-                                       - np.log((sides[:, 0] + PRIOR) / (other + PRIOR))) / NEAR
+        near_weights = near_weights + (np.log((chosen + PRIOR) / (due_near + PRIOR)) / NEAR).astype(np.float32)
     return Model(counts, classes, weights, bias, np.log10(in_class + 0.5 * (kinds_in_class + 1)),
-                 shares, fork_weights, int(kinds.sum()), int(n.sum()))
+                 shares, near_weights, int(kinds.sum()), int(n.sum()))
 
 
 def common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -343,15 +326,15 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
     common, often = common_words(model.counts)
     logs = np.log10(often + 0.5)
     classes, weights, bias, within = model.classes, model.weights, model.bias, model.within
-    shares, fork_weights = model.shares, model.fork_weights
+    shares, near_weights = model.shares, model.near_weights
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, row = WordCodes(), TaskContext.get().partitionId() << 33
         for batch in slices(batches):
             ids, lengths = tokens(batch, words)
             of, before = classes[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)], earlier(ids, lengths)
-            slots, gains = features(before), word_gains(ids, of, before, shares, fork_weights) / np.log(10)
-            odds = np.concatenate([np.take_along_axis(class_logs(slots[:, at:at + AT_ONCE], weights, bias),
+            slots, gains = features(before), word_gains(ids, of, before, shares, near_weights) / np.log(10)
+            odds = np.concatenate([np.take_along_axis(softmax_logs(slots[:, at:at + AT_ONCE], weights, bias),
                                                       of[at:at + AT_ONCE, None], 1)[:, 0]
                                    for at in range(0, len(ids), AT_ONCE)]).astype(float) / np.log(10) - within[of]
             ids = ids.view(np.int64)
