@@ -7,7 +7,8 @@ stands alone leaves after each pass:
 
 1. The first key is a gram of 145 bytes: among those inside a suffix's
    first 400 bytes, the one with the least hash.  Neighbouring suffixes
-   mostly share it, so a run of them is one row.
+   mostly share it, so a run of them is one row.  A text that holds the same
+   run many times, such as a line repeated all over, has one row for all.
 2. The second key is the whole text under such a run.  Runs that agree on
    it are repeated throughout.
 3. Where runs agree on the gram only, their suffixes are compared one by one
@@ -95,21 +96,31 @@ def pack(texts: DataFrame, carry: str) -> DataFrame:
 
 
 def text_runs(texts: DataFrame) -> DataFrame:
+    """One row per text and distinct run in it, with all places where it starts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in slices(batches):
             rows = []
             for key, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-                data = np.frombuffer(text, np.uint8)
+                data, found = np.frombuffer(text, np.uint8), []
                 for at in range(0, len(data) - LENGTH + 1, BLOCK):
                     start, count, gram, whole = hasher.runs(data[at:at + BLOCK + LENGTH - 1])
-                    rows.append((gram.view(np.int64), whole.view(np.int64), np.full(len(start), key), start + at, count))
+                    found.append((gram, whole, start + at, count))
+                if not found:
+                    continue
+                gram, whole, start, count = (np.concatenate(c) for c in zip(*found))
+                order = np.lexsort((start, whole, gram))
+                gram, whole, start, count = gram[order], whole[order], start[order], count[order]
+                first = np.flatnonzero(np.r_[True, (gram[1:] != gram[:-1]) | (whole[1:] != whole[:-1])])
+                rows.append((gram[first].view(np.int64), whole[first].view(np.int64), np.full(len(first), key), count[first],
+                             np.diff(np.r_[first, len(start)]), start))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), t) for c, t in zip(
-                    zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32()))],
-                    names=["gram", "whole", "key", "start", "count"])
+                gram, whole, key, count, times, start = (np.concatenate(c) for c in zip(*rows))
+                starts = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(times)], pa.int32()), pa.array(start, pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array(gram), pa.array(whole), pa.array(key, pa.int64()), starts,
+                                                  pa.array(count, pa.int32())], names=["gram", "whole", "key", "starts", "count"])
 
-    return texts.select("key", "text").mapInArrow(run, "gram long, whole long, key long, start long, count int")
+    return texts.select("key", "text").mapInArrow(run, "gram long, whole long, key long, starts array<long>, count int")
 
 
 def compare_runs(runs: DataFrame) -> DataFrame:
@@ -118,26 +129,26 @@ def compare_runs(runs: DataFrame) -> DataFrame:
     Reads rows in order of gram and text and holds one batch at a time,
     however many rows share a gram.
     """
-    names = ["key", "start", "count", "gram", "repeated"]
+    names = ["key", "starts", "count", "gram", "repeated"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None  # the final row so far: its columns, whether it repeats and whether its gram has other texts
 
-        def out(c: list[np.ndarray], pick: np.ndarray, repeated: bool) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c[i][pick], t) for i, t in (
-                (2, pa.int64()), (3, pa.int64()), (4, pa.int32()), (0, pa.int64()))]
-                + [pa.array(np.full(int(pick.sum()), repeated))], names=names)
+        def out(c: list[pa.Array], pick: np.ndarray, repeated: bool) -> pa.RecordBatch:
+            pick = pa.array(pick)
+            some = [c[i].filter(pick) for i in (2, 3, 4, 0)]
+            return pa.RecordBatch.from_arrays([*some, pa.array(np.full(len(some[0]), repeated))], names=names)
 
         for batch in batches:
             if not batch.num_rows:
                 continue
-            c = [x.to_numpy() for x in batch.columns]
-            before = (False, False)
+            c, before = batch.columns, (False, False)
             if last:
-                c, before = [np.concatenate([a, b]) for a, b in zip(last[0], c)], last[1:]
-            same_gram = c[0][1:] == c[0][:-1]
-            same_text = same_gram & (c[1][1:] == c[1][:-1])
-            again = np.r_[before[0], same_text] | np.r_[same_text, False]
+                c, before = [pa.concat_arrays([a, b]) for a, b in zip(last[0], c)], last[1:]
+            gram, whole, times = c[0].to_numpy(), c[1].to_numpy(), c[3].value_lengths().to_numpy()
+            same_gram = gram[1:] == gram[:-1]
+            same_text = same_gram & (whole[1:] == whole[:-1])
+            again = np.r_[before[0], same_text] | np.r_[same_text, False] | (times > 1)
             # The last row of each text stands for it; its gram has other texts before or after.
             ends, starts = np.r_[~same_text, False], np.r_[True, ~same_text]
             other = np.r_[before[1], same_gram & ~same_text]
@@ -154,7 +165,7 @@ def compare_runs(runs: DataFrame) -> DataFrame:
             yield out(last[0], np.array([last[2]]), False)
 
     return (runs.repartition("gram").sortWithinPartitions("gram", "whole")
-            .mapInArrow(run, "key long, start long, count int, gram long, repeated boolean"))
+            .mapInArrow(run, "key long, starts array<long>, count int, gram long, repeated boolean"))
 
 
 def compare_suffixes(texts: DataFrame, todo: DataFrame) -> DataFrame:
@@ -236,6 +247,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(id_col, text.alias("text"), F.xxhash64(id_col, text).alias("key"))
     runs = stored(compare_runs(text_runs(texts)), "repeats")
-    whole = runs.where("repeated").select("key", "start", (F.col("start") + F.col("count") + LENGTH - 1).alias("end"))
-    single = compare_suffixes(texts, runs.where("not repeated")).select("key", "start", (F.col("start") + LENGTH).alias("end"))
+    whole = runs.where("repeated").select("key", "count", F.explode("starts").alias("start"))
+    whole = whole.select("key", "start", (F.col("start") + F.col("count") + LENGTH - 1).alias("end"))
+    single = compare_suffixes(texts, runs.where("not repeated").select(
+        "key", F.get("starts", 0).alias("start"), "count", "gram")).select("key", "start", (F.col("start") + LENGTH).alias("end"))
     return cut(texts, whole.union(single), docs.schema[id_col].dataType, id_col)
