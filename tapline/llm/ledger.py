@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPANS = "array<struct<start: int, rank: int, end: int, kind: string>>"
+SPANS = "array<struct<start: int, rank: int, end: int, kind: string, version: string>>"
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,7 @@ def spans(text: Column, rule: Rule, rank: int) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                        F.lit(rule.kind).alias("kind"))
+                        F.lit(rule.kind).alias("kind"), F.lit(rule.version).alias("version"))
         found = F.when(F.length(part["value"]) >= rule.least, F.concat(done["found"], F.array(span))
                        ).otherwise(done["found"])
         return F.struct(end.alias("at"), found.cast(SPANS).alias("found"))
@@ -120,12 +120,12 @@ def find_secrets(versions: DataFrame, rules: tuple[Rule, ...] = RULES, ledger: D
     """
     rows = scan(versions, rules, ledger, path, text)
     if ledger is not None:
-        current = [r.kind for r in rules]
-        # Findings of rules that are no longer in use stay in the ledger only.
+        current = [r.version for r in rules]
+        # Findings of rules that are no longer in use, or were changed, stay in the ledger only.
         old = ledger.where(F.arrays_overlap("rules", F.array(*[F.lit(r.version) for r in rules])))
         rows = (rows.unionByName(old.select(rows.columns)).groupBy("blob")
                 .agg(F.flatten(F.collect_list("spans")).alias("spans"))
-                .withColumn("spans", F.filter("spans", lambda s: s["kind"].isin(current))))
+                .withColumn("spans", F.filter("spans", lambda s: s["version"].isin(current))))
     hits = rows.where(F.size("spans") > 0).select("blob", F.array_sort("spans").alias("spans"))
     return (_contents(versions, path, text).select("path", "blob").join(hits, "blob", "left")
             .select(F.col("path").alias(path), F.coalesce("spans", F.array().cast(SPANS)).alias("spans")))

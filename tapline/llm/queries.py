@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tapline.llm import (covertree, language, ledger, maxent, metric_tree, mixing, nearest, packing, pagetext, prefixtree,
                          quality, repeats, simhash)
+from tapline.sources.keyed import KeyedStore
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -46,9 +47,18 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
-def document_secrets(spark: SparkSession, root: str) -> DataFrame:
-    """Secrets per document: counts by kind, and where they lie."""
-    found = ledger.find_secrets(_table(spark, root, "documents"))
+def document_secrets(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Secrets per document: counts by kind, and where they lie.
+
+    With ``store``, findings are kept there, and a later run scans only
+    contents and rules that are new.
+    """
+    docs, known = _table(spark, root, "documents"), None
+    if store:
+        ks, schema = KeyedStore(spark, store), ledger.scan(docs.limit(0)).schema
+        ks.append("ledger", ledger.scan(docs, ledger=ks.read_appended("ledger", schema)))
+        known = ks.read_appended("ledger", schema)
+    found = ledger.find_secrets(docs, ledger=known)
     base = [r.kind for r in (ledger.ASSIGN, ledger.ACCESS, ledger.HEX)]
 
     def of(*kinds: str) -> Column:
