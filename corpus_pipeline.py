@@ -23,11 +23,12 @@ def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 def one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One row of each group of near copies: of those with the smallest id, the first."""
     # Ids may be missing or repeated, so rows are numbered; written, the numbers stay as they are.
+    # The document stays in a struct, so no column of it can clash with those used here.
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("row"))
-    rows = stored(docs.withColumn("row_key", key), "pipeline")
-    groups = simhash.near_duplicates(rows, words=4, bits=4, id_col="row_key")
-    first = groups.where("row_key.row = component_id.row").select(F.col("row_key.row").alias("first"))
-    return rows.join(first, F.col("row_key.row") == F.col("first"), "left_semi").select(docs.columns)
+    rows = stored(docs.select(F.struct("*").alias("doc"), key.alias("key")), "pipeline")
+    groups = simhash.near_duplicates(rows.select("key", "doc.text"), words=4, bits=4, id_col="key")
+    first = groups.where("key.row = component_id.row").select(F.col("key.row").alias("first"))
+    return rows.join(first, F.col("key.row") == F.col("first"), "left_semi").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
