@@ -44,6 +44,8 @@ SUBCLASSES, NEAR = 32, 2
 COMMON_WORDS = 1 << 19
 AT_ONCE = 1 << 16
 BLOCK = 1 << 15
+#: Tokens that a task should read at least, as its tables are large however little it reads.
+TOKENS_PER_TASK = 1 << 21
 #: Counts are compared as if each had been seen this often more.
 PRIOR = 2.0
 
@@ -271,6 +273,8 @@ def fit(docs: DataFrame, rounds: int = 2, id_col: str = "doc_id", text_col: str
             chosen[i] += np.bincount(slots * SUBCLASSES + sub, minlength=chosen.shape[1])
             beside[i] += np.bincount(slots * CLASSES + of, minlength=beside.shape[1])
 
+    # Joining small partitions keeps the tables that are shuffled in proportion to the texts.
+    docs = docs.coalesce(1 + int(n.sum()) // TOKENS_PER_TASK)
     table = summed(docs, of_classes + of_subclasses + NEAR * SLOTS * CLASSES, observe)
     seen, chosen = table[:of_classes].reshape(rows, CLASSES), table[of_classes:][:of_subclasses].reshape(-1, SUBCLASSES)
     for r in range(rounds):
