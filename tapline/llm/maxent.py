@@ -157,7 +157,7 @@ def merged(parts: DataFrame, size: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(
             [t.astype(np.float32).tobytes() for t in total.values()], pa.binary())], names=["block", "data"])
 
-    table = np.zeros(size)
+    table = np.zeros(size, np.float32)
     for row in parts.select("block", "data").repartition("block").mapInArrow(merge, "block int, data binary").collect():
         data = np.frombuffer(row["data"], np.float32)
         table[row["block"] * BLOCK:][:len(data)] = data
@@ -280,7 +280,7 @@ def fit(docs: DataFrame, rounds: int = 2, id_col: str = "doc_id", text_col: str
     for r in range(rounds):
         if r == 0:  # without weights, every context expects the overall shares
             due = seen.sum(1, keepdims=True) * np.exp(bias)
-            due_near = table[of_classes + of_subclasses:].reshape(-1, CLASSES) @ share
+            due_near = table[of_classes + of_subclasses:].reshape(-1, CLASSES) @ share.astype(np.float32)
         else:
             def expect(table: np.ndarray, ids: np.ndarray, lengths: np.ndarray, weights: np.ndarray = weights,
                        near_weights: np.ndarray = near_weights) -> None:
