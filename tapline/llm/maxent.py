@@ -238,6 +238,16 @@ def count(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     return stored(counts, "maxent"), merged(made.where("block is not null"), ENDINGS * ENDINGS)
 
 
+def move(weights: np.ndarray, seen: np.ndarray, due: Callable[[slice], np.ndarray], kinds: int) -> None:
+    """One gradient step, observed less expected; on a log scale no step overshoots.
+
+    The weights change in place, some slots at a time, as the tables are large.
+    """
+    for at in range(0, len(weights), BLOCK // 8):
+        part = slice(at, at + BLOCK // 8)
+        weights[part] += np.log((seen[part] + PRIOR) / (due(part) + PRIOR)) / kinds
+
+
 def fit(docs: DataFrame, rounds: int = 2, id_col: str = "doc_id", text_col: str = "text") -> Model:
     """Learn from every text.  A null text is empty; an empty table gives even odds to all classes."""
     docs = docs.select(id_col, text_col)
@@ -277,10 +287,10 @@ def fit(docs: DataFrame, rounds: int = 2, id_col: str = "doc_id", text_col: str
     docs = docs.coalesce(1 + int(n.sum()) // TOKENS_PER_TASK)
     table = summed(docs, of_classes + of_subclasses + NEAR * SLOTS * CLASSES, observe)
     seen, chosen = table[:of_classes].reshape(rows, CLASSES), table[of_classes:][:of_subclasses].reshape(-1, SUBCLASSES)
+    beside = table[of_classes + of_subclasses:].reshape(-1, CLASSES)
     for r in range(rounds):
         if r == 0:  # without weights, every context expects the overall shares
-            due = seen.sum(1, keepdims=True) * np.exp(bias)
-            due_near = table[of_classes + of_subclasses:].reshape(-1, CLASSES) @ share.astype(np.float32)
+            due, due_near = (lambda p: seen[p].sum(1, keepdims=True) * np.exp(bias)), (lambda p: beside[p] @ share.astype(np.float32))
         else:
             def expect(table: np.ndarray, ids: np.ndarray, lengths: np.ndarray, weights: np.ndarray = weights,
                        near_weights: np.ndarray = near_weights) -> None:
@@ -292,10 +302,10 @@ def fit(docs: DataFrame, rounds: int = 2, id_col: str = "doc_id", text_col: str
                         add_odds(to, slots, np.exp(softmax_logs(slots, *odds)))
 
             table = summed(docs, of_classes + of_subclasses, expect)
-            due, due_near = table[:of_classes].reshape(CLASSES, -1).T, table[of_classes:].reshape(SUBCLASSES, -1).T
-        # The gradient is observed less expected; on a log scale no step overshoots.
-        weights = weights + (np.log((seen + PRIOR) / (due + PRIOR)) / FEATURES).astype(np.float32)
-        near_weights = near_weights + (np.log((chosen + PRIOR) / (due_near + PRIOR)) / NEAR).astype(np.float32)
+            by_class, by_sub = table[:of_classes].reshape(CLASSES, -1), table[of_classes:].reshape(SUBCLASSES, -1)
+            due, due_near = (lambda p: by_class[:, p].T), (lambda p: by_sub[:, p].T)
+        move(weights, seen, due, FEATURES)
+        move(near_weights, chosen, due_near, NEAR)
     return Model(counts, classes, weights, bias, np.log10(in_class + 0.5 * (kinds_in_class + 1)),
                  shares, near_weights, int(kinds.sum()), int(n.sum()))
 
