@@ -20,8 +20,9 @@ number, travel to the tasks; the others are looked up by a join.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,18 +32,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tapline.llm.batches import slices, stored, utf8
+from tapline.llm.hashing import LONG, short_hashes
 
 CACHED_WORDS = 300_000
 #: Words are 64-bit codes whose last bits tell the ending; ending 0 is the end of a text.
 ENDINGS = 1 << 10
 END = np.uint64(1 << 20)
 CLASSES = 32
-FEATURES, SLOTS = 4, 1 << 15
+FEATURES, SLOTS, SLOT_BITS = 4, 1 << 15, np.uint64(15)
 #: Subclasses of each class, and the number of context words that choose among them.
 SUBCLASSES, NEAR = 32, 2
 #: How many words may travel to the tasks, and how many tokens are processed at once.
 COMMON_WORDS = 1 << 19
-AT_ONCE = 1 << 16
+AT_ONCE = 1 << 17
+#: The weights of so many tokens fit into a processor's cache.
+IN_CACHE = 1 << 12
+#: Slices of texts whose equal contexts are found together.
+SLICES_TOGETHER = 4
 BLOCK = 1 << 15
 #: Tokens that a task should read at least, as its tables are large however little it reads.
 TOKENS_PER_TASK = 1 << 21
@@ -57,6 +63,8 @@ class WordCodes(dict):
         from xxhash import xxh64_digest, xxh64_intdigest
 
         self.endings: dict[bytes, bytes] = {}
+        #: Endings by the last one to three bytes as a number, with their count above it; 0 is not known yet.
+        self.by_tail = np.zeros(4 << 24, np.uint16)
         self.digest, self.number = xxh64_digest, xxh64_intdigest
 
     def __missing__(self, word: bytes) -> bytes:
@@ -68,13 +76,38 @@ class WordCodes(dict):
         return value
 
 
+def word_endings(data: np.ndarray, end: np.ndarray, size: np.ndarray, by_tail: np.ndarray) -> np.ndarray:
+    """Endings of the words whose last ``size`` bytes, three at most, stop at ``end``; new ones go to ``by_tail``."""
+    four = np.ndarray(len(data) - 3, "<u4", data, strides=(1,))
+    tail = (four[end - size] & np.array([0, 0xFF, 0xFFFF, 0xFFFFFF], np.uint32)[size]) + (size << 24)
+    found = by_tail[tail]
+    new = np.flatnonzero(found == 0)
+    found[new] = by_tail[tail[new]] = 1 + short_hashes(data, end[new] - size[new], size[new]) % np.uint64(ENDINGS - 1)
+    return found.astype(np.uint64)
+
+
 def tokens(batch: pa.RecordBatch, words: WordCodes) -> tuple[np.ndarray, np.ndarray]:
-    """All words of a batch's texts, each text closed by ``END``, and the texts' lengths."""
-    end = END.tobytes()
+    """All words of a batch's texts, each text closed by ``END``, and the texts' lengths.
+
+    Words have the codes that ``words`` gives, which is asked for long ones only.
+    """
+    texts = utf8(batch.column(1))
+    raw = b" ".join([*texts, bytes(8)]).lower()
+    data = np.frombuffer(raw, np.uint8)
+    inside = (data != 32) & (data - np.uint8(9) > 4)
+    inside[-9:] = False
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    edges = np.r_[0, edges] if inside[0] else edges
+    start, end = edges[::2], edges[1::2]
+    size = end - start
+    code = word_endings(data, end, np.minimum(size, 3), words.by_tail)
+    code |= short_hashes(data, start, size).byteswap() << np.uint64(16)
     if len(words) > CACHED_WORDS:
         words.clear()
-    texts = [b"".join(map(words.__getitem__, t.lower().split())) + end for t in utf8(batch.column(1))]
-    return np.frombuffer(b"".join(texts), "<u8"), np.fromiter(map(len, texts), np.int64, len(texts)) // 8
+    for i in np.flatnonzero(size >= LONG).tolist():
+        code[i] = int.from_bytes(words[raw[start[i]:end[i]]], "little")
+    after = np.searchsorted(start, np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1))
+    return np.insert(code, after, END), np.diff(after, prepend=0) + 1
 
 
 def earlier(ids: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
@@ -99,7 +132,7 @@ def features(before: list[np.ndarray]) -> np.ndarray:
 
 def kinds_of_slots(slots: np.ndarray) -> np.ndarray:
     """The slots of each kind of feature, counted from that kind's first."""
-    return slots - np.arange(FEATURES)[:, None] * SLOTS
+    return slots - np.arange(len(slots))[:, None] * SLOTS
 
 
 def subclasses(ids: np.ndarray) -> np.ndarray:
@@ -115,18 +148,65 @@ def near_features(before: list[np.ndarray], of: np.ndarray) -> np.ndarray:
 
 
 def parts(ids: np.ndarray, of: np.ndarray, before: list[np.ndarray]) -> Iterator[tuple]:
-    """The same arrays for ``AT_ONCE`` tokens at a time."""
-    for at in range(0, len(ids), AT_ONCE):
-        some = slice(at, at + AT_ONCE)
+    """The same arrays for ``IN_CACHE`` tokens at a time."""
+    for at in range(0, len(ids), IN_CACHE):
+        some = slice(at, at + IN_CACHE)
         yield ids[some], of[some], [b[some] for b in before]
 
 
-def add_odds(table: np.ndarray, slots: np.ndarray, odds: np.ndarray) -> None:
-    """Add every token's odds to the slots of its features; the table has a row per class."""
-    odds = np.ascontiguousarray(odds.T, float)
-    for i, s in enumerate(slots - np.arange(len(slots))[:, None] * SLOTS):
-        for row, weight in zip(table, odds):
-            row[i * SLOTS:(i + 1) * SLOTS] += np.bincount(s, weight, SLOTS)
+def summed_weights(slots: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    x = weights.take(slots[0], 0)
+    x += bias
+    for s in slots[1:]:
+        x += weights.take(s, 0)
+    return x
+
+
+def softmax_logs(slots: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Natural logarithm of each token's chosen class under a softmax over the summed weights."""
+    x = summed_weights(slots, weights, bias)
+    picked = x[np.arange(len(x)), chosen]
+    return picked - np.log(np.einsum("ij->i", np.exp(x, out=x)))
+
+
+def packed(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """Up to four columns of numbers below ``SLOTS`` as one."""
+    key = np.uint64(0)
+    for c in columns:
+        key = key << SLOT_BITS | c.astype(np.uint64)
+    return key
+
+
+def add_odds(table: np.ndarray, contexts: list[np.ndarray], weights: np.ndarray, base: np.ndarray) -> None:
+    """Add every token's softmax to the slots of its features; the table has a row per class.
+
+    ``contexts`` are packed slots.  If ``base`` has several rows of biases, the
+    number of the token's row comes last.  Equal contexts are computed once.
+    """
+    keys = np.sort(np.concatenate(contexts))
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    times, keys, kinds = np.diff(np.r_[first, len(keys)]), keys[first], len(weights) // SLOTS
+    room = np.empty((len(table), min(AT_ONCE, len(keys))))
+    for at in range(0, len(keys), AT_ONCE):
+        key, n = keys[at:at + AT_ONCE], times[at:at + AT_ONCE]
+        columns = [(key >> SLOT_BITS * np.uint64(i) & np.uint64(SLOTS - 1)).astype(np.int64)
+                   for i in reversed(range(kinds + base.ndim - 1))]
+        slots, bias = columns[:kinds], base
+        odds = room[:, :len(key)]
+        for a in range(0, len(key), IN_CACHE):
+            some = slice(a, a + IN_CACHE)
+            if base.ndim == 2:
+                bias = base.take(columns[-1][some], 0)
+            x = summed_weights([s[some] + i * SLOTS for i, s in enumerate(slots)], weights, bias)
+            np.exp(x, out=x)
+            x *= (n[some] / np.einsum("ij->i", x)).astype(np.float32)[:, None]
+            odds[:, some] = x.T
+        # Contexts are in the order of their first slots.
+        starts = np.flatnonzero(np.r_[True, slots[0][1:] != slots[0][:-1]])
+        table[:, slots[0][starts]] += np.add.reduceat(odds, starts, axis=1)
+        for i, s in enumerate(slots[1:], 1):
+            for row, weight in zip(table, odds):
+                row[i * SLOTS:(i + 1) * SLOTS] += np.bincount(s, weight, SLOTS)
 
 
 def word_gains(ids: np.ndarray, of: np.ndarray, before: list[np.ndarray], shares: np.ndarray,
@@ -134,9 +214,8 @@ def word_gains(ids: np.ndarray, of: np.ndarray, before: list[np.ndarray], shares
     """Natural logarithms of how much likelier the contexts make each word within its class."""
     out = [np.zeros(0)]
     for some, kinds, near in parts(ids, of, before):
-        logs = softmax_logs(near_features(near, kinds), weights, shares[kinds])
-        at = np.arange(len(some)), subclasses(some)
-        out.append(logs[at] - shares[kinds, at[1]])
+        sub = subclasses(some)
+        out.append(softmax_logs(near_features(near, kinds), weights, shares.take(kinds, 0), sub) - shares[kinds, sub])
     return np.concatenate(out)
 
 
@@ -158,18 +237,19 @@ def merged(parts: DataFrame, size: int) -> np.ndarray:
             [t.astype(np.float32).tobytes() for t in total.values()], pa.binary())], names=["block", "data"])
 
     table = np.zeros(size, np.float32)
-    for row in parts.select("block", "data").repartition("block").mapInArrow(merge, "block int, data binary").collect():
-        data = np.frombuffer(row["data"], np.float32)
-        table[row["block"] * BLOCK:][:len(data)] = data
+    # As Arrow batches, blocks pass the driver's JVM without being taken apart.
+    found = parts.select("block", "data").repartition("block").mapInArrow(merge, "block int, data binary").toArrow()
+    for block, data in zip(*found.columns):
+        data = np.frombuffer(data.as_buffer(), np.float32)
+        table[block.as_py() * BLOCK:][:len(data)] = data
     return table
 
 
-def summed(docs: DataFrame, size: int, add: Callable[[np.ndarray, np.ndarray, np.ndarray], None]) -> np.ndarray:
-    """The sum over all texts of a table that ``add`` fills from tokens and lengths."""
+def summed(docs: DataFrame, size: int, add: Callable[[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]], None]) -> np.ndarray:
+    """The sum over all texts of a table that ``add`` fills from slices of tokens and texts' lengths."""
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, table = WordCodes(), np.zeros(size)
-        for batch in slices(batches):
-            add(table, *tokens(batch, words))
+        add(table, (tokens(batch, words) for batch in slices(batches)))
         yield pa.RecordBatch.from_arrays(list(blocks(table)), names=["block", "data"])
 
     return merged(docs.mapInArrow(fill, "block int, data binary"), size)
@@ -209,14 +289,6 @@ class Model:
     total: int
 
 
-def softmax_logs(slots: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Natural logarithms of a softmax over the summed weights, one row per token."""
-    x = weights.take(slots[0], 0) + bias
-    for s in slots[1:]:
-        x += weights.take(s, 0)
-    return x - np.log(np.einsum("ij->i", np.exp(x)))[:, None]
-
-
 def count(docs: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """How often each word occurs, and how often each ending follows each other one."""
     names = ["word", "n", "block", "data"]
@@ -273,15 +345,16 @@ def fit(docs: DataFrame, rounds: int = 2, id_col: str = "doc_id", text_col: str
     near_weights = np.zeros((NEAR * SLOTS, SUBCLASSES), np.float32)
     of_classes, of_subclasses = rows * CLASSES, NEAR * SLOTS * SUBCLASSES
 
-    def observe(table: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> None:
-        of, before = classes[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)], earlier(ids, lengths)
-        near, sub = near_features(before, of), subclasses(ids)
-        for part, slots in zip(table[:of_classes].reshape(FEATURES, -1), kinds_of_slots(features(before))):
-            part += np.bincount(slots * CLASSES + of, minlength=len(part))
+    def observe(table: np.ndarray, texts: Iterator[tuple[np.ndarray, np.ndarray]]) -> None:
         chosen, beside = table[of_classes:][:of_subclasses].reshape(NEAR, -1), table[of_classes + of_subclasses:].reshape(NEAR, -1)
-        for i, slots in enumerate(near - np.arange(NEAR)[:, None] * SLOTS):
-            chosen[i] += np.bincount(slots * SUBCLASSES + sub, minlength=chosen.shape[1])
-            beside[i] += np.bincount(slots * CLASSES + of, minlength=beside.shape[1])
+        for ids, lengths in texts:
+            of, before = classes[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)], earlier(ids, lengths)
+            near, sub = near_features(before, of), subclasses(ids)
+            for part, slots in zip(table[:of_classes].reshape(FEATURES, -1), kinds_of_slots(features(before))):
+                part += np.bincount(slots * CLASSES + of, minlength=len(part))
+            for i, slots in enumerate(kinds_of_slots(near)):
+                chosen[i] += np.bincount(slots * SUBCLASSES + sub, minlength=chosen.shape[1])
+                beside[i] += np.bincount(slots * CLASSES + of, minlength=beside.shape[1])
 
     # Joining small partitions keeps the tables that are shuffled in proportion to the texts.
     docs = docs.coalesce(1 + int(n.sum()) // TOKENS_PER_TASK)
@@ -292,14 +365,18 @@ def fit(docs: DataFrame, rounds: int = 2, id_col: str = "doc_id", text_col: str
         if r == 0:  # without weights, every context expects the overall shares
             due, due_near = (lambda p: seen[p].sum(1, keepdims=True) * np.exp(bias)), (lambda p: beside[p] @ share.astype(np.float32))
         else:
-            def expect(table: np.ndarray, ids: np.ndarray, lengths: np.ndarray, weights: np.ndarray = weights,
+            def expect(table: np.ndarray, texts: Iterator[tuple[np.ndarray, np.ndarray]], weights: np.ndarray = weights,
                        near_weights: np.ndarray = near_weights) -> None:
-                of, before = classes[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)], earlier(ids, lengths)
                 by_class, by_sub = table[:of_classes].reshape(CLASSES, -1), table[of_classes:].reshape(SUBCLASSES, -1)
-                for _, kinds, some in parts(ids, of, before):
-                    for to, slots, odds in ((by_class, features(some), (weights, bias)),
-                                            (by_sub, near_features(some, kinds), (near_weights, shares[kinds]))):
-                        add_odds(to, slots, np.exp(softmax_logs(slots, *odds)))
+                while some := list(islice(texts, SLICES_TOGETHER)):
+                    contexts, near = [], []
+                    while some:
+                        ids, lengths = some.pop()
+                        of, before = classes[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)], earlier(ids, lengths)
+                        contexts.append(packed(kinds_of_slots(features(before))))
+                        near.append(packed([*kinds_of_slots(near_features(before, of)), of]))
+                    add_odds(by_class, contexts, weights, bias)
+                    add_odds(by_sub, near, near_weights, shares)
 
             table = summed(docs, of_classes + of_subclasses, expect)
             by_class, by_sub = table[:of_classes].reshape(CLASSES, -1), table[of_classes:].reshape(SUBCLASSES, -1)
@@ -347,10 +424,9 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
         for batch in slices(batches):
             ids, lengths = tokens(batch, words)
             of, before = classes[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)], earlier(ids, lengths)
-            slots, gains = features(before), word_gains(ids, of, before, shares, near_weights) / np.log(10)
-            odds = np.concatenate([np.take_along_axis(softmax_logs(slots[:, at:at + AT_ONCE], weights, bias),
-                                                      of[at:at + AT_ONCE, None], 1)[:, 0]
-                                   for at in range(0, len(ids), AT_ONCE)]).astype(float) / np.log(10) - within[of]
+            gains = word_gains(ids, of, before, shares, near_weights) / np.log(10)
+            odds = np.concatenate([softmax_logs(features(some), weights, bias, kinds)
+                                   for _, kinds, some in parts(ids, of, before)]).astype(float) / np.log(10) - within[of]
             ids = ids.view(np.int64)
             at = np.minimum(np.searchsorted(common, ids), max(len(common) - 1, 0))
             known = common[at] == ids if len(common) else np.zeros(len(ids), bool)
