@@ -26,7 +26,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -365,8 +365,10 @@ def fit(docs: DataFrame, rounds: int = 2, id_col: str = "doc_id", text_col: str
         if r == 0:  # without weights, every context expects the overall shares
             due, due_near = (lambda p: seen[p].sum(1, keepdims=True) * np.exp(bias)), (lambda p: beside[p] @ share.astype(np.float32))
         else:
-            def expect(table: np.ndarray, texts: Iterator[tuple[np.ndarray, np.ndarray]], weights: np.ndarray = weights,
-                       near_weights: np.ndarray = near_weights) -> None:
+            sent = docs.sparkSession.sparkContext.broadcast((weights, near_weights))
+
+            def expect(table: np.ndarray, texts: Iterator[tuple[np.ndarray, np.ndarray]], sent: Broadcast = sent) -> None:
+                weights, near_weights = sent.value
                 by_class, by_sub = table[:of_classes].reshape(CLASSES, -1), table[of_classes:].reshape(SUBCLASSES, -1)
                 while some := list(islice(texts, SLICES_TOGETHER)):
                     contexts, near = [], []
@@ -379,6 +381,7 @@ def fit(docs: DataFrame, rounds: int = 2, id_col: str = "doc_id", text_col: str
                     add_odds(by_sub, near, near_weights, shares)
 
             table = summed(docs, of_classes + of_subclasses, expect)
+            sent.destroy()  # as the driver keeps a copy until then
             by_class, by_sub = table[:of_classes].reshape(CLASSES, -1), table[of_classes:].reshape(SUBCLASSES, -1)
             due, due_near = (lambda p: by_class[:, p].T), (lambda p: by_sub[:, p].T)
         move(weights, seen, due, FEATURES)
@@ -416,11 +419,13 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
         ("gains", T.ArrayType(T.DoubleType())))])
     common, often = common_words(model.counts)
     logs = np.log10(often + 0.5)
-    classes, weights, bias, within = model.classes, model.weights, model.bias, model.within
-    shares, near_weights = model.shares, model.near_weights
+    classes, bias, within, shares = model.classes, model.bias, model.within, model.shares
+    sent = docs.sparkSession.sparkContext.broadcast((model.weights, model.near_weights, common, logs))
+    del common, logs
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, row = WordCodes(), TaskContext.get().partitionId() << 33
+        weights, near_weights, common, logs = sent.value
         for batch in slices(batches):
             ids, lengths = tokens(batch, words)
             of, before = classes[(ids & np.uint64(ENDINGS - 1)).astype(np.int64)], earlier(ids, lengths)
@@ -443,6 +448,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
             row += len(lengths)
 
     made = stored(docs.select(id_col, text_col).mapInArrow(run, schema), "maxent")
+    sent.destroy()
     # Contexts say nothing of a word that was never learned, so its gain does not count.
     rare = (made.select("row", F.inline(F.arrays_zip("rare", "gains")).alias("word", "gain"))
             .join(model.counts, "word", "left").groupBy("row")
